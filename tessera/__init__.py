@@ -5,4 +5,12 @@ Every operator is a plain function from DataFrame to DataFrame (or Column to Col
 so it composes with ``df.transform`` and stays inside Catalyst's optimiser.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python callbacks (grid region search, stream state functions) are shipped to
+# executors by value, so Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,60 @@
+"""Compare a Spark result with a DuckDB statement over the same parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["grids", "ticks", "number_lines", "outbound_messages", "events", "part"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, places: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, places) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, dict):
+        return tuple(_norm(x, places) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x, places) for x in v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist(), places)
+    return v
+
+
+def rows_of_spark(df, places: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, places) for v in r) for r in df.collect())
+
+
+def rows_of_sql(con, sql: str, places: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, places) for v in r) for r in con.sql(sql).fetchall())
+
+
+def assert_matches(df, sql: str, data_dir: str, places: int = 6) -> None:
+    con = duck(data_dir)
+    got = rows_of_spark(df, places)
+    want = rows_of_sql(con, sql, places)
+    assert list(df.columns) == [c for c in con.sql(sql).columns], (df.columns, con.sql(sql).columns)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
