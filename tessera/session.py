@@ -76,3 +76,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a named parquet table under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def session_from_environment(app: str = "tessera") -> SparkSession:
+    """The session configured by spark-submit or the cluster, with UTC as session time."""
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    if not spark.conf.get("spark.sql.session.timeZone", None):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
