@@ -218,3 +218,28 @@ def approx_cell_value_quantiles(
     est = cells.agg(F.percentile_approx("value", qs, accuracy).alias("_v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("double"))
+
+
+def publish_positive_cells(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "grid-cells",
+    bootstrap_servers: str = "localhost:9092",
+    fmt: str = "parquet",
+    path: str | None = None,
+) -> DataFrame:
+    """Publish the positive cells of each grid's newest revision as messages keyed by
+    the grid id; the value is JSON of rev, row label, column label and cell value (NULL
+    labels as null, doubles in a spelling that reads back exactly). Returns the records
+    handed to the topic writer; with ``fmt="kafka"`` they go to the broker."""
+    from tessera.operators.messages import json_text, kv_messages
+    from tessera.sinks.topics import publish
+
+    cells = G.filter_above(G.grid_to_cells(newest_revisions(_grids(spark, data_dir))), "value", 0.0)
+    messages = kv_messages(cells, "id", json_text("rev", "yAxis", "xAxis", "value"))
+    if fmt == "kafka":
+        publish(messages, topic, bootstrap_servers)
+        return messages
+    path = path or fresh_dir(spark, f"topic-{topic}")
+    publish(messages, topic, bootstrap_servers, fmt=fmt, path=path)
+    return spark.read.format(fmt).load(path)

@@ -80,6 +80,7 @@ def csv_stream(
     schema: T.StructType | str,
     max_files_per_trigger: int | None = 1,
     file_column: str | None = "source_file",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A stream of the CSV files landing under ``path``, with a declared schema.
 
@@ -96,7 +97,7 @@ def csv_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.csv(path)
+    df = reader.options(**(options or {})).csv(path)
     if file_column:
         df = df.withColumn(file_column, F.col("_metadata.file_name"))
     return df
