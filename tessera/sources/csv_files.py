@@ -45,13 +45,22 @@ def read_upload_files(spark: SparkSession, path: str, max_columns: int | None =
     )
     width = max_columns or header_width(files)
     lines = F.filter(F.split(F.col("_text"), r"\r?\n", -1), lambda s: s != F.lit(""))
-    return files.select(
-        "source_file",
-        F.slice(_fields(lines[0], width), 1, F.size(F.split(lines[0], ",", -1))).alias("header"),
-        F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda s: _fields(s, width)).alias(
-            "rows"
-        ),
-    )
+    split = _pinned(files, "source_file", lines=lines)
+    first = F.col("lines")[0]
+    header = F.slice(_fields(first, width), 1, F.size(F.split(first, ",", -1)))
+    rows = F.transform(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda s: _fields(s, width))
+    return _pinned(split, "source_file", header=header, rows=rows)
+
+
+def _pinned(df: DataFrame, *keep: str, **values: Column) -> DataFrame:
+    """``df`` with ``values`` computed once per row.
+
+    The values pass through a one-row generator, so later expressions (including
+    lambdas over a file's lines) read them as columns instead of having the optimiser
+    inline, and so repeat, the expressions that compute them.
+    """
+    packed = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
+    return df.select(*keep, F.inline(packed))
 
 
 def column_index(header: Column, name: str) -> Column:
