@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import canonical_symbol
+from tessera.operators.chunked import chunked_frame
 from tessera.operators.records import bind_record
 
 TICK_RECORD = T.StructType(
@@ -64,11 +65,22 @@ def moving_average(
     value: str = "price",
     frame: int = 50,
     alias: str = "movingAverage",
+    chunk_us: int | None = 600_000_000,
 ) -> DataFrame:
     """Append the mean of the non-NULL ``value`` over each row and the ``frame - 1`` rows
-    before it in its key's order (fewer at the start; NULL if all are NULL)."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(-(frame - 1), Window.currentRow)
-    return df.withColumn(alias, F.avg(F.col(value).cast("double")).over(w))
+    before it in its key's order (fewer at the start; NULL if all are NULL).
+
+    With ``chunk_us`` the key's rows are windowed in time chunks of that width (see
+    ``chunked_frame``), so a hot key is spread over many tasks; None windows each key
+    whole.
+    """
+
+    def avg(w: Window) -> dict[str, Column]:
+        return {alias: F.avg(F.col(value).cast("double")).over(w.rowsBetween(-(frame - 1), Window.currentRow))}
+
+    if chunk_us is None:
+        return df.withColumns(avg(Window.partitionBy(key).orderBy(*order)))
+    return chunked_frame(df, key, order, frame, avg, chunk_us)
 
 
 def latest_per_key(df: DataFrame, k: int, key: str = "stock", order: tuple[str, ...] = ("timestamp", "tick_id")) -> DataFrame:
@@ -81,11 +93,24 @@ def latest_per_key(df: DataFrame, k: int, key: str = "stock", order: tuple[str,
     return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def price_changes(ticks: DataFrame, key: str = "stock", order: tuple[str, ...] = ("timestamp", "tick_id")) -> DataFrame:
-    """Each tick with the previous tick's price in its key's order and the change."""
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag("price").over(w)
-    return ticks.withColumn("prev_price", prev).withColumn("change", F.col("price") - F.col("prev_price"))
+def price_changes(
+    ticks: DataFrame,
+    key: str = "stock",
+    order: tuple[str, ...] = ("timestamp", "tick_id"),
+    chunk_us: int | None = 600_000_000,
+) -> DataFrame:
+    """Each tick with the previous tick's price in its key's order and the change.
+
+    With ``chunk_us`` the key's rows are windowed in time chunks (``chunked_frame``)."""
+
+    def lag(w: Window) -> dict[str, Column]:
+        return {"prev_price": F.lag("price").over(w)}
+
+    if chunk_us is None:
+        out = ticks.withColumns(lag(Window.partitionBy(key).orderBy(*order)))
+    else:
+        out = chunked_frame(ticks, key, order, 2, lag, chunk_us)
+    return out.withColumn("change", F.col("price") - F.col("prev_price"))
 
 
 def day_bounds(ticks: DataFrame) -> tuple:
