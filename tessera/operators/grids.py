@@ -104,6 +104,12 @@ def explode_indexed(df: DataFrame, array_col: str = "value", index_col: str = "i
     return df.select("*", F.posexplode(array_col).alias(index_col, item_col))
 
 
+def explode_array(df: DataFrame, array_col: str, item_col: str) -> DataFrame:
+    """One row per array element, keeping every input column; structs can then be lifted
+    to columns with ``item_col + ".*"``."""
+    return df.select("*", F.explode(array_col).alias(item_col))
+
+
 def matrix_rows(grids: DataFrame) -> DataFrame:
     """One row per matrix row: all grid columns, ``idx`` and the row itself as ``value2``."""
     return explode_indexed(grids, "value", "idx", "value2")

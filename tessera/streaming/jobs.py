@@ -277,3 +277,28 @@ def latest_prices(
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=TRIGGER_EVERY)
     )
+
+
+def rate_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """Spark's rate source: ``timestamp`` and a rising ``value``, at wall-clock rate."""
+    return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+
+
+def named_sink(
+    stream: DataFrame,
+    name: str,
+    fmt: str = "console",
+    mode: str = "update",
+    every: str | None = TRIGGER_EVERY,
+    checkpoint: str | None = None,
+    **options: str,
+) -> DataStreamWriter:
+    """A named stream writer: ``fmt`` (console by default), output ``mode`` and a
+    processing-time trigger; start it and wait with ``awaitTermination``. Console and
+    memory sinks gather rows on the driver and suit only small streams."""
+    writer = stream.writeStream.queryName(name).format(fmt).outputMode(mode).options(**options)
+    if every:
+        writer = writer.trigger(processingTime=every)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer

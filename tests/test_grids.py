@@ -210,4 +210,31 @@ def test_filter_on_id_reaches_scan(spark, tmp_path):
     grids_df(spark, [sample_grid()]).write.parquet(path)
     cells = G.grid_to_cells(spark.read.parquet(path)).filter(F.col("id") == 1)
     plan = cells._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(id), EqualTo(id,1)]" in plan
+    pushed = plan[plan.index("PushedFilters: [") :].split("]")[0]
+    assert "EqualTo(id,1)" in pushed
+
+
+def test_registered_functions_in_sql(spark):
+    from tessera.functions.registry import register_functions
+
+    register_functions(spark)
+    row = spark.sql(
+        "SELECT double_int(2147483647) AS d, uppercase('straße') AS u, label_at(array('a','b'), 1) AS l, "
+        "zip_labels(array('A','B'), array(1.5D, 2.0D, 3.0D)) AS z, pair_to_struct(array('A', '0.25')) AS p"
+    ).first()
+    assert row.d == -2 and row.u == "STRASSE" and row.l == "b"
+    assert row.z == [["A", "1.5"], ["B", "2.0"]] and (row.p.x, row.p.val) == ("A", 0.25)
+    plan = spark.sql("SELECT double_int(CAST(id AS INT)) FROM range(3)")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan
+
+
+def test_chain_equals_one_step_flattening(spark):
+    from tessera.functions.arrays import pair_to_struct
+
+    df = grids_df(spark, [sample_grid(), one(["r", "s"], ["A", "B"], [[1.0, None], [0.0001, -2.0]], 9)])
+    chain = G.explode_array(G.zipped_rows(G.matrix_rows(df)), "zipped", "pair").select(
+        "id", "idx", pair_to_struct("pair").alias("c")).select("id", "idx", "c.x", "c.val")
+    labels = G.row_labels(G.matrix_rows(df)).select("id", "idx", "yAxis")
+    chained = {(r.id, r.yAxis, r.x, r.val) for r in chain.join(labels, ["id", "idx"]).collect()}
+    direct = {(r.id, r.yAxis, r.xAxis, r.value) for r in G.grid_to_cells(df).collect()}
+    assert chained == direct

@@ -51,7 +51,7 @@ def test_cell_value_quantiles_rank_error(spark, odd_dir):
 
 def test_heavy_hitters_report_every_hot_stock(spark, odd_dir):
     con = duck(odd_dir)
-    total = con.sql("SELECT count(*) FROM ticks").fetchone()[0]
+    total = con.sql("SELECT count(*) FROM ticks").fetchall()[0][0]
     counts = dict(con.sql("SELECT stock, count(*) FROM ticks WHERE stock IS NOT NULL GROUP BY 1").fetchall())
     got = {r.stock: r.rows for r in tick_jobs.heavy_hitter_stocks(spark, odd_dir).collect()}
     for s, c in counts.items():
@@ -63,7 +63,7 @@ def test_heavy_hitters_report_every_hot_stock(spark, odd_dir):
 
 def test_activity_grids_share_axes(spark, odd_dir):
     grids = tick_jobs.tick_activity_grids(spark, odd_dir).collect()
-    stocks = duck(odd_dir).sql("SELECT count(DISTINCT stock) FROM ticks WHERE stock IS NOT NULL").fetchone()[0]
+    stocks = duck(odd_dir).sql("SELECT count(DISTINCT stock) FROM ticks WHERE stock IS NOT NULL").fetchall()[0][0]
     assert len(grids) == stocks
     first = grids[0]
     assert first.xAxis == [f"{h:02d}" for h in range(24)]
