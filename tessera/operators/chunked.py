@@ -19,10 +19,11 @@ Finding those rows uses only bounded equi-joins:
 
 No step pairs all chunks or rows of a key, and the largest task holds one chunk.
 
-Only hot keys are chunked: keys holding at least ``hot_share`` of all rows, so there are
-at most ``1 / hot_share`` of them and their list is a bounded, driver-side constant. Every
-other key is one chunk, windowed whole, with nothing carried (chunking a sparse key would
-copy up to ``frame - 1`` rows into chunks that hold one row each).
+Only hot keys are chunked: keys holding at least ``hot_share`` of all rows and more than
+``rows_per_chunk`` rows, so there are at most ``1 / hot_share`` of them and their list is
+a bounded, driver-side constant. A hot key's chunk width follows its density, so chunks
+hold about ``rows_per_chunk`` rows and the carried rows are a vanishing share. Every other
+key is one chunk, windowed whole, with nothing carried.
 """
 
 from __future__ import annotations
@@ -50,30 +51,32 @@ def chunked_frame(
     order: tuple[str, ...],
     frame: int,
     apply: Callable[[Window], dict[str, Column]],
-    chunk_us: int = 600_000_000,
+    chunk_us: int | None = None,
     hot_share: float | None = 0.001,
+    rows_per_chunk: int = 5_000_000,
 ) -> DataFrame:
     """``df`` with the columns ``apply(w)`` returns, where ``w`` is a window partitioned
     by key and chunk, ordered by ``order``; results are those of the same window
     partitioned by key alone, for frames reaching at most ``frame - 1`` rows back.
 
-    The first order column must be a timestamp; ``chunk_us`` is the chunk width in
-    microseconds of it. With ``hot_share`` None every key is chunked.
+    The first order column must be a timestamp. Each hot key is cut into chunks of
+    about ``rows_per_chunk`` rows (by the time span its rows cover), or of ``chunk_us``
+    microseconds when that is given and ``hot_share`` is None (every key chunked alike).
     """
     back = frame - 1
     cols = df.columns
-    first = F.col(order[0])
-    bucket = F.floor(F.unix_micros(first) / F.lit(chunk_us)).cast("long")
-    if hot_share is not None:
-        hot = hot_keys(df, key, hot_share)
+    micros = F.unix_micros(F.col(order[0]))
+    if hot_share is None:
+        bucket = F.floor(micros / F.lit(chunk_us or 600_000_000)).cast("long")
+    else:
+        hot = [h for h in hot_keys(df, key, hot_share, order[0]) if h[1] > rows_per_chunk]
         if not hot:
-            w = Window.partitionBy(key).orderBy(*order)
-            return df.withColumns(apply(w))
-        values = [v for v in hot if v is not None]
-        is_hot = F.col(key).isin(values) if values else F.lit(False)
-        if None in hot:
-            is_hot = is_hot | F.col(key).isNull()
-        bucket = F.when(is_hot, bucket).otherwise(F.lit(-1).cast("long"))
+            return df.withColumns(apply(Window.partitionBy(key).orderBy(*order)))
+        bucket = F.lit(-1).cast("long")
+        for value, count, lo, hi in hot:
+            width = max(1, int((hi - lo + 1) * rows_per_chunk / count))
+            match = F.col(key).isNull() if value is None else F.col(key) == F.lit(value)
+            bucket = F.when(match, F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")).otherwise(bucket)
     rows = df.withColumn(_CHUNK, bucket)
     if back <= 0:
         w = Window.partitionBy(key, _CHUNK).orderBy(*order)
@@ -115,13 +118,16 @@ def chunked_frame(
     return both.withColumns(apply(w)).filter(~F.col(_CARRY)).drop(_CHUNK, _CARRY)
 
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Keys holding at least ``share`` of the rows: at most ``1 / share`` values.
+def hot_keys(df: DataFrame, key: str, share: float, time_col: str | None = None) -> list[tuple]:
+    """Keys holding at least ``share`` of the rows, at most ``1 / share`` of them, as
+    (key, rows, first, last) with the time span of ``time_col`` in microseconds.
 
     Counts combine on the map side; only keys above the threshold reach the driver.
     """
     total = df.count()
     if total == 0:
         return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[0] for r in counts.filter(F.col("_n") >= F.lit(share * total)).select(key).collect()]
+    t = F.unix_micros(F.col(time_col)) if time_col else F.lit(0).cast("long")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    hot = counts.filter(F.col("_n") >= F.lit(share * total))
+    return [(r[0], r[1], r[2] or 0, r[3] or 0) for r in hot.collect()]

@@ -65,22 +65,22 @@ def moving_average(
     value: str = "price",
     frame: int = 50,
     alias: str = "movingAverage",
-    chunk_us: int | None = 600_000_000,
+    rows_per_chunk: int | None = 5_000_000,
 ) -> DataFrame:
     """Append the mean of the non-NULL ``value`` over each row and the ``frame - 1`` rows
     before it in its key's order (fewer at the start; NULL if all are NULL).
 
-    With ``chunk_us`` the key's rows are windowed in time chunks of that width (see
-    ``chunked_frame``), so a hot key is spread over many tasks; None windows each key
-    whole.
+    With ``rows_per_chunk`` a hot key's rows are windowed in time chunks of about that
+    many rows (see ``chunked_frame``), so it is spread over many tasks; None windows each
+    key whole.
     """
 
     def avg(w: Window) -> dict[str, Column]:
         return {alias: F.avg(F.col(value).cast("double")).over(w.rowsBetween(-(frame - 1), Window.currentRow))}
 
-    if chunk_us is None:
+    if rows_per_chunk is None:
         return df.withColumns(avg(Window.partitionBy(key).orderBy(*order)))
-    return chunked_frame(df, key, order, frame, avg, chunk_us)
+    return chunked_frame(df, key, order, frame, avg, rows_per_chunk=rows_per_chunk)
 
 
 def latest_per_key(df: DataFrame, k: int, key: str = "stock", order: tuple[str, ...] = ("timestamp", "tick_id")) -> DataFrame:
@@ -97,19 +97,19 @@ def price_changes(
     ticks: DataFrame,
     key: str = "stock",
     order: tuple[str, ...] = ("timestamp", "tick_id"),
-    chunk_us: int | None = 600_000_000,
+    rows_per_chunk: int | None = 5_000_000,
 ) -> DataFrame:
     """Each tick with the previous tick's price in its key's order and the change.
 
-    With ``chunk_us`` the key's rows are windowed in time chunks (``chunked_frame``)."""
+    With ``rows_per_chunk`` a hot key is windowed in time chunks (``chunked_frame``)."""
 
     def lag(w: Window) -> dict[str, Column]:
         return {"prev_price": F.lag("price").over(w)}
 
-    if chunk_us is None:
+    if rows_per_chunk is None:
         out = ticks.withColumns(lag(Window.partitionBy(key).orderBy(*order)))
     else:
-        out = chunked_frame(ticks, key, order, 2, lag, chunk_us)
+        out = chunked_frame(ticks, key, order, 2, lag, rows_per_chunk=rows_per_chunk)
     return out.withColumn("change", F.col("price") - F.col("prev_price"))
 
 

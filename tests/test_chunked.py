@@ -26,8 +26,11 @@ def _ticks(spark, n=3000, seed=11):
     return spark.createDataFrame(rows, "tick_id bigint, stock string, timestamp timestamp, price bigint")
 
 
-@pytest.mark.parametrize("frame,chunk_us,hot_share", [(50, 60_000_000, None), (50, 600_000_000, 0.01), (2, 30_000_000, None), (5, 1_000_000, 0.3)])
-def test_chunked_equals_plain(spark, frame, chunk_us, hot_share):
+@pytest.mark.parametrize(
+    "frame,chunk_us,hot_share,per_chunk",
+    [(50, 60_000_000, None, 1), (50, None, 0.01, 100), (2, 30_000_000, None, 1), (5, None, 0.3, 7), (3, None, 0.01, 10_000)],
+)
+def test_chunked_equals_plain(spark, frame, chunk_us, hot_share, per_chunk):
     df = _ticks(spark)
     order = ("timestamp", "tick_id")
 
@@ -36,7 +39,7 @@ def test_chunked_equals_plain(spark, frame, chunk_us, hot_share):
         return {"avg": F.avg("price").over(rows), "n": F.count("price").over(rows), "prev": F.lag("price").over(w)}
 
     plain = df.withColumns(fns(Window.partitionBy("stock").orderBy(*order)))
-    chunked = chunked_frame(df, "stock", order, frame, fns, chunk_us, hot_share)
+    chunked = chunked_frame(df, "stock", order, frame, fns, chunk_us, hot_share, per_chunk)
     key = lambda r: (r.tick_id, str(r.stock), r.timestamp, r.price if r.price is not None else -1)
     a = sorted(((key(r), r.n, None if r.avg is None else round(r.avg, 9)) for r in plain.collect()))
     b = sorted(((key(r), r.n, None if r.avg is None else round(r.avg, 9)) for r in chunked.collect()))
@@ -49,6 +52,6 @@ def test_chunked_equals_plain(spark, frame, chunk_us, hot_share):
 
 def test_hot_keys_are_bounded(spark):
     df = _ticks(spark)
-    hot = hot_keys(df, "stock", 0.2)
-    assert hot == ["HOT"]
+    hot = hot_keys(df, "stock", 0.2, "timestamp")
+    assert [h[0] for h in hot] == ["HOT"] and hot[0][3] - hot[0][2] <= 7200 * 1_000_000
     assert len(hot_keys(df, "stock", 0.001)) <= 1000
