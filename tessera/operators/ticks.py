@@ -163,7 +163,3 @@ def key_variants(ticks: DataFrame, key: str = "stock") -> DataFrame:
         F.sum(F.when(F.col(key) != F.col("symbol"), F.col("_n")).otherwise(0)).alias("odd_rows"),
     )
     return grouped.filter(F.col("spellings") >= 2)
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)

@@ -19,14 +19,21 @@ from tessera.sinks.keyed_table import merge_by_key
 from tessera.sources.tables import read_table
 
 QUANTILES = [0.5, 0.9, 0.99]
+# The grid columns that flattening reads.
+CELL_COLUMNS = ["yAxis", "xAxis", "value"]
 
 
 def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grids")
 
 
-def newest_revisions(grids: DataFrame) -> DataFrame:
-    """The row with the highest rev of each id, copies collapsed, without writing."""
+def newest_revisions(grids: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The row with the highest rev of each id, copies collapsed, without writing.
+
+    Only ``columns`` (all by default) are carried through the fold, so the scan reads no
+    others."""
+    if columns:
+        grids = grids.select(*dict.fromkeys(["id", "rev", *columns]))
     row = F.struct(*[F.col(c) for c in grids.columns])
     return grids.groupBy("id").agg(F.max_by(row, F.col("rev")).alias("_row")).select("_row.*")
 
@@ -190,7 +197,7 @@ def transpose_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_totals_across_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive cells per column label across the newest revision of all grids."""
-    cells = G.grid_to_cells(newest_revisions(_grids(spark, data_dir)))
+    cells = G.grid_to_cells(newest_revisions(_grids(spark, data_dir), CELL_COLUMNS))
     kept = cells.filter(positive(F.col("value")) & F.col("xAxis").isNotNull())
     return kept.groupBy("xAxis").agg(
         F.countDistinct("id").alias("grids"),
@@ -214,7 +221,7 @@ def approx_cell_value_quantiles(
     ``n / accuracy``.
     """
     qs = quantiles or QUANTILES
-    cells = G.grid_to_cells(newest_revisions(_grids(spark, data_dir))).filter(positive(F.col("value")))
+    cells = G.grid_to_cells(newest_revisions(_grids(spark, data_dir), CELL_COLUMNS)).filter(positive(F.col("value")))
     est = cells.agg(F.percentile_approx("value", qs, accuracy).alias("_v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value"))
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("double"))
@@ -235,7 +242,7 @@ def publish_positive_cells(
     from tessera.operators.messages import json_text, kv_messages
     from tessera.sinks.topics import publish
 
-    cells = G.filter_above(G.grid_to_cells(newest_revisions(_grids(spark, data_dir))), "value", 0.0)
+    cells = G.filter_above(G.grid_to_cells(newest_revisions(_grids(spark, data_dir), CELL_COLUMNS)), "value", 0.0)
     messages = kv_messages(cells, "id", json_text("rev", "yAxis", "xAxis", "value"))
     if fmt == "kafka":
         publish(messages, topic, bootstrap_servers)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.arrays import positive
 from tessera.operators import grids as G
 from tessera.operators import ticks as K
 from tessera.operators.messages import json_text, kv_messages

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tessera.functions.arrays import positive
 from tessera.operators import grids as G
 from tessera.operators.lines import derive_enriched
 from tessera.operators.messages import json_text, kv_messages
