@@ -66,7 +66,9 @@ AVERAGE_OUT = T.StructType(
 )
 AVERAGE_STATE = T.StructType(
     [
-        T.StructField("price", T.ArrayType(T.DoubleType())),
+        T.StructField("recv_us", T.ArrayType(T.LongType())),
+        T.StructField("tick_id", T.ArrayType(T.LongType())),
+        T.StructField("price", T.ArrayType(T.LongType())),
         T.StructField("price_null", T.ArrayType(T.BooleanType())),
         T.StructField("seen", T.ArrayType(T.LongType())),
     ]
@@ -175,40 +177,65 @@ def first_per_batch(stream: DataFrame, key: str = "stock", idle_timeout: str | i
     )
 
 
-def arrival_moving_average(stream: DataFrame, key: str = "stock", frame: int = 50) -> DataFrame:
+def arrival_moving_average(
+    stream: DataFrame, key: str = "stock", frame: int = 50, horizon: str | int = "1 hour"
+) -> DataFrame:
     """Per key, each distinct tick with the mean of the non-NULL prices among it and the
     ``frame - 1`` ticks of its key that arrived before it, by (received_at, tick_id).
 
-    Re-sent ticks (a tick id already seen) are dropped. Exact when each key's ticks land
-    in arrival order across micro-batches, as files that are landing windows do.
+    Re-sent ticks (a tick id already seen) are dropped. State keeps the key's ticks that
+    arrived within ``horizon`` of its latest arrival (and at least ``frame - 1``). A tick
+    that lands after later-arriving ticks of its key is slotted into place, and the ticks
+    after it are emitted again with their revised means, so the newest row per tick id is
+    exact for arrivals up to ``horizon`` out of order.
     """
     keep = frame - 1
+    horizon_us = _timeout_ms(horizon) * 1000
 
     def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _concat(chunks)
         if rows.empty:
             return
-        prices, nulls, seen = ([], [], [])
+        recv, ids, prices, nulls, seen = ([], [], [], [], [])
         if state.exists:
-            prices, nulls, seen = (list(x) for x in state.get)
-        seen_set = set(seen)
+            recv, ids, prices, nulls, seen = (list(x) for x in state.get)
         rows = rows.drop_duplicates("tick_id")
-        rows = rows[~rows["tick_id"].isin(seen_set)]
+        rows = rows[~rows["tick_id"].isin(set(seen))]
         if rows.empty:
             return
-        rows = rows.assign(_r=_micros(rows["received_at"])).sort_values(["_r", "tick_id"], kind="stable")
-        old = pd.Series([np.nan if n else p for p, n in zip(prices, nulls)], dtype="float64")
-        new = rows["price"].astype("float64").reset_index(drop=True)
-        allp = pd.concat([old, new], ignore_index=True)
-        means = allp.rolling(frame, min_periods=1).mean().iloc[len(old):].to_numpy()
-        out = rows[["tick_id", "stock", "received_at"]].copy()
-        out["price"] = rows["price"].astype("Int64")
-        out["movingAverage"] = means
-        tail = allp.iloc[-keep:] if keep > 0 else allp.iloc[0:0]
+        old = pd.DataFrame(
+            {"recv": recv, "tick_id": ids, "price": [None if n else p for p, n in zip(prices, nulls)], "new": False}
+        )
+        new = pd.DataFrame(
+            {
+                "recv": _micros(rows["received_at"]),
+                "tick_id": rows["tick_id"].astype("int64").to_numpy(),
+                "price": rows["price"].astype("float64").to_numpy(),
+                "new": True,
+            }
+        )
+        both = pd.concat([old.astype({"price": "float64"}), new], ignore_index=True)
+        both = both.sort_values(["recv", "tick_id"], kind="stable").reset_index(drop=True)
+        both["avg"] = both["price"].rolling(frame, min_periods=1).mean()
+        first_new = int(both.index[both["new"]].min())
+        changed = both.iloc[first_new:]
+        out = pd.DataFrame(
+            {
+                "tick_id": changed["tick_id"].astype("int64"),
+                "stock": [k[0]] * len(changed),
+                "received_at": pd.to_datetime(changed["recv"], unit="us", utc=True),
+                "price": changed["price"].astype("Int64"),
+                "movingAverage": changed["avg"],
+            }
+        )
+        latest = int(both["recv"].max())
+        retained = both[(both["recv"] >= latest - horizon_us) | (both.index >= len(both) - keep)]
         state.update(
             (
-                [0.0 if np.isnan(v) else float(v) for v in tail],
-                [bool(np.isnan(v)) for v in tail],
+                retained["recv"].astype("int64").tolist(),
+                retained["tick_id"].astype("int64").tolist(),
+                [0 if np.isnan(p) else int(p) for p in retained["price"]],
+                [bool(np.isnan(p)) for p in retained["price"]],
                 seen + rows["tick_id"].astype("int64").tolist(),
             )
         )

@@ -118,6 +118,20 @@ def test_arrival_moving_average_across_restarts(spark, tmp_path):
     assert got == pytest.approx(want)
 
 
+def test_arrival_moving_average_revises_after_a_late_arrival(spark, tmp_path):
+    run = Landing(tmp_path)
+    batches = [
+        [(1, "a", 10, 0, 10), (2, "a", 20, 1, 20)],
+        [(3, "a", 40, 2, 15), (4, "a", None, 3, 30)],
+        [(5, "a", 80, 4, 5)],
+    ]
+    for b in batches:
+        run.land(*[_tick(i, s, p, sec, rec) for i, s, p, sec, rec in b])
+        run_available(spark, SJ.arrival_moving_average(spark, run.landing, run.sink, run.checkpoint, 1, frame=2))
+    got = {r.tick_id: r.movingAverage for r in BatchTable(run.sink).latest(spark, ["tick_id"]).collect()}
+    assert got == pytest.approx(_brute_average([t for b in batches for t in b], frame=2))
+
+
 def test_merge_sessions():
     assert merge_sessions([(0, 0, 1), (10, 10, 1), (30, 30, 1)], 15) == [(0, 10, 2), (30, 30, 1)]
     assert merge_sessions([(0, 5, 2), (20, 20, 1), (6, 19, 3)], 15) == [(0, 20, 6)]
