@@ -1,7 +1,8 @@
-"""Keyed stream state with pandas callbacks (``applyInPandasWithState``).
+"""Keyed stream state with pandas callbacks.
 
-* ``keyed_history``: appends each key's new rows to its history and emits them unchanged;
-  a key idle for the timeout (processing time) loses its history.
+* ``keyed_history``: appends each key's new rows to its history (append-only list state,
+  ``transformWithStateInPandas``) and emits them unchanged; a key idle for the timeout
+  (processing time) loses its history.
 * ``first_per_batch``: per key and micro-batch, the first row of each landed file; the
   stored first row alternates between kept and removed, and a timeout only removes it.
 * ``arrival_moving_average``: per key, the mean of each new tick's price with the ticks
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 TICK_OUT = T.StructType(
     [
@@ -106,6 +108,68 @@ def _timeout_ms(duration: str | int) -> int:
     return int(float(amount) * scale[unit])
 
 
+HISTORY_ITEM = T.StructType(
+    [
+        T.StructField("tick_id", T.LongType()),
+        T.StructField("ts_us", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+    ]
+)
+HISTORY_LIST = "history"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+class TickHistory(StatefulProcessor):
+    """Appends each key's new ticks to a list in state and emits them unchanged.
+
+    The list is append-only state: a batch writes only its new entries, never the
+    history again. A processing-time timer, moved on every input, clears the key's state
+    after ``idle_ms`` without input. ``max_rows`` keeps only the newest entries.
+    """
+
+    def __init__(self, idle_ms: int, max_rows: int | None = None):
+        self.idle_ms = idle_ms
+        self.max_rows = max_rows
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.items = handle.getListState(HISTORY_LIST, HISTORY_ITEM)
+        self.size = handle.getValueState("size", T.StructType([T.StructField("n", T.LongType())]))
+        self.timer = handle.getValueState("timer", T.StructType([T.StructField("at", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        added = 0
+        for chunk in rows:
+            if chunk.empty:
+                continue
+            chunk = chunk.sort_values("tick_id", kind="stable")
+            values = [None if pd.isna(v) else float(v) for v in chunk["value"]]
+            self.items.appendList(list(zip(chunk["tick_id"].astype("int64").tolist(), _micros(chunk["timestamp"]).tolist(), values)))
+            added += len(chunk)
+            yield chunk[["tick_id", "timestamp", "stock", "value"]]
+        size = (self.size.get()[0] if self.size.exists() else 0) + added
+        if self.max_rows and size > self.max_rows:
+            kept = list(self.items.get())[-self.max_rows :]
+            self.items.put([tuple(r) for r in kept])
+            size = len(kept)
+        self.size.update((size,))
+        now = timerValues.getCurrentProcessingTimeInMs()
+        if self.timer.exists():
+            self.handle.deleteTimer(self.timer.get()[0])
+        self.timer.update((now + self.idle_ms,))
+        self.handle.registerTimer(now + self.idle_ms)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.items.clear()
+        self.size.clear()
+        self.timer.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
 def keyed_history(
     stream: DataFrame,
     key: str = "stock",
@@ -115,36 +179,18 @@ def keyed_history(
 ) -> DataFrame:
     """Emit each new tick unchanged and append it to its key's history in state.
 
-    The state is an append-only list (``max_rows`` keeps only the newest rows when set)
-    and is dropped after ``idle_timeout`` of processing time without input for its key.
-    Rows are never revised, so ``output_mode`` may be "update" or "append" (for file sinks).
+    The state is an append-only list per key (``max_rows`` keeps only the newest rows
+    when set), dropped after ``idle_timeout`` of processing time without input for its
+    key. Rows are never revised, so ``output_mode`` may be "update" or "append" (for file
+    sinks). List state needs the RocksDB state store, which is selected for the session
+    when another provider is configured; it applies to queries started afterwards.
     """
-    timeout = _timeout_ms(idle_timeout)
-
-    def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _concat(chunks)
-        if rows.empty:
-            return
-        rows = rows.sort_values("tick_id", kind="stable")
-        ids = rows["tick_id"].astype("int64").tolist()
-        ts = _micros(rows["timestamp"]).tolist()
-        nulls = rows["value"].isna().tolist()
-        vals = [0.0 if n else float(v) for v, n in zip(rows["value"], nulls)]
-        if state.exists:
-            old_ids, old_ts, old_vals, old_nulls = state.get
-            ids, ts = list(old_ids) + ids, list(old_ts) + ts
-            vals, nulls = list(old_vals) + vals, list(old_nulls) + nulls
-        if max_rows:
-            ids, ts, vals, nulls = ids[-max_rows:], ts[-max_rows:], vals[-max_rows:], nulls[-max_rows:]
-        state.update((ids, ts, vals, nulls))
-        state.setTimeoutDuration(timeout)
-        yield rows[["tick_id", "timestamp", "stock", "value"]]
-
-    return stream.select("tick_id", "timestamp", "stock", "value").groupBy(key).applyInPandasWithState(
-        update, TICK_OUT, HISTORY_STATE, output_mode, GroupStateTimeout.ProcessingTimeTimeout
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_PROVIDER_CONF, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    mode = "Append" if output_mode.lower() == "append" else "Update"
+    return stream.select("tick_id", "timestamp", "stock", "value").groupBy(key).transformWithStateInPandas(
+        TickHistory(_timeout_ms(idle_timeout), max_rows), TICK_OUT, mode, "ProcessingTime"
     )
 
 
