@@ -176,3 +176,25 @@ def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks as key/value messages: key the stock, value JSON of id, time and price."""
     ticks = _ticks(spark, data_dir)
     return kv_messages(ticks, "stock", json_text("tick_id", "timestamp", "price"))
+
+
+TICK_LATENESS_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS ticks,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(timestamp) > 60000000) AS BIGINT) AS late_ticks,
+       max(epoch_us(received_at) - epoch_us(timestamp)) / 1e6 AS max_lateness_s
+FROM (SELECT DISTINCT tick_id, timestamp, received_at FROM ticks)
+GROUP BY 1
+"""
+
+
+def tick_lateness(spark: SparkSession, data_dir: str, late_after_s: float = 60.0) -> DataFrame:
+    """Per UTC day of event time: distinct ticks, ticks that arrived more than
+    ``late_after_s`` after their event time, and the largest delay in seconds; the delay
+    a stream's watermark or state horizon must cover so that no tick is dropped."""
+    ticks = _distinct(spark, data_dir, "tick_id", "timestamp", "received_at")
+    delay_us = F.unix_micros("received_at") - F.unix_micros("timestamp")
+    return ticks.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count(F.when(delay_us > F.lit(int(late_after_s * 1_000_000)), 1)).alias("late_ticks"),
+        (F.max(delay_us) / F.lit(1e6)).alias("max_lateness_s"),
+    )
