@@ -5,14 +5,16 @@ query started again from its checkpoint carries on with files that landed since.
 processing-time state timeout keeps scheduling empty batches, so while draining, empty
 batches are switched off for the session and timeouts fire in batches that have data.
 
-``BatchTable`` is a ``foreachBatch`` sink for update-mode streams: each micro-batch is
-written to its own ``batch=<id>`` folder with overwrite, so a batch replayed after a
-failure replaces its earlier attempt instead of duplicating it. ``latest`` reads the
-final state of the table: per key, the row of the highest batch.
+``BatchTable`` is a ``foreachBatch`` sink for update-mode streams: each attempt at a
+micro-batch is written to its own folder and readers take one committed attempt per
+batch, so a batch replayed after a failure counts once. ``latest`` reads the final state
+of the table: per key, the row of the highest batch.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -39,16 +41,48 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, timeout_s: floa
 
 
 class BatchTable:
-    """A ``foreachBatch`` target that keeps each micro-batch's rows in its own folder."""
+    """A ``foreachBatch`` target that keeps each micro-batch's rows in its own folder.
+
+    Every attempt at a batch writes a new ``batch=<id>/attempt=<n>`` folder and nothing is
+    ever overwritten or deleted; readers take, per batch, the latest attempt whose write
+    committed, so a batch replayed after a failure replaces its earlier attempt instead of
+    duplicating it.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        attempt = time.time_ns()
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
+
+    def committed(self, spark: SparkSession) -> list[str]:
+        """The folder of the latest committed attempt of every batch."""
+        jvm = spark.sparkContext._jvm
+        Path = jvm.org.apache.hadoop.fs.Path
+        root = Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        chosen = []
+        for batch in fs.listStatus(root):
+            if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
+                continue
+            attempts = [
+                a.getPath()
+                for a in fs.listStatus(batch.getPath())
+                if a.isDirectory() and a.getPath().getName().startswith("attempt=") and fs.exists(Path(a.getPath(), "_SUCCESS"))
+            ]
+            if attempts:
+                best = max(attempts, key=lambda p: int(p.getName().split("=", 1)[1]))
+                chosen.append(best.toString())
+        return chosen
 
     def all_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        paths = self.committed(spark)
+        if not paths:
+            raise FileNotFoundError(f"no committed batch under {self.path}")
+        return spark.read.option("basePath", self.path).parquet(*paths).drop("attempt")
 
     def latest(self, spark: SparkSession, key: list[str]) -> DataFrame:
         """Per key, the row written by the highest batch."""
