@@ -148,21 +148,25 @@ class TickHistory(StatefulProcessor):
             self.items.appendList(list(zip(chunk["tick_id"].astype("int64").tolist(), _micros(chunk["timestamp"]).tolist(), values)))
             added += len(chunk)
             yield chunk[["tick_id", "timestamp", "stock", "value"]]
-        size = (self.size.get()[0] if self.size.exists() else 0) + added
-        if self.max_rows and size > self.max_rows:
-            kept = list(self.items.get())[-self.max_rows :]
-            self.items.put([tuple(r) for r in kept])
-            size = len(kept)
-        self.size.update((size,))
+        if self.max_rows:
+            stored = self.size.get()
+            size = (stored[0] if stored else 0) + added
+            if size > self.max_rows:
+                kept = list(self.items.get())[-self.max_rows :]
+                self.items.put([tuple(r) for r in kept])
+                size = len(kept)
+            self.size.update((size,))
         now = timerValues.getCurrentProcessingTimeInMs()
-        if self.timer.exists():
-            self.handle.deleteTimer(self.timer.get()[0])
+        previous = self.timer.get()
+        if previous is not None:
+            self.handle.deleteTimer(previous[0])
         self.timer.update((now + self.idle_ms,))
         self.handle.registerTimer(now + self.idle_ms)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.items.clear()
-        self.size.clear()
+        if self.max_rows:
+            self.size.clear()
         self.timer.clear()
         return iter([])
 

@@ -169,3 +169,12 @@ def test_rate_ticks_numbers_every_row(spark, tmp_path):
     assert [r.value for r in rows] == [float(i) for i in range(25)]
     assert all(r.stock == "msft" for r in rows)
     assert all(a.timestamp <= b.timestamp for a, b in zip(rows, rows[1:]))
+
+
+def test_bounded_history_keeps_newest_rows(spark, tmp_path):
+    run = Landing(tmp_path)
+    for ticks in ([_tick(1, "a", 1, 0), _tick(2, "a", 2, 1)], [_tick(3, "a", 3, 2)], [_tick(4, "a", None, 3)]):
+        run.land(*ticks)
+        run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour", max_rows=2))
+    assert _history(spark, run) == {"a": [3.0, None]}
+    assert sorted(r.tick_id for r in BatchTable(run.sink).all_rows(spark).collect()) == [1, 2, 3, 4]
