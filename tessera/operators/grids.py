@@ -28,7 +28,7 @@ from tessera.functions.arrays import array_len, label_at, padded_zip, positive,
 
 GRID_COLUMNS = ["id", "rev", "name", "yAxis", "xAxis", "value", "updated_at"]
 
-# Shape verdicts, in the order they are tested.
+# Shape statuses, in the order they are tested.
 STATUS_EMPTY = "empty"
 STATUS_ERROR = "error"
 STATUS_TRIMMED = "trimmed"
@@ -75,7 +75,7 @@ def flattens(status: Column) -> Column:
 
 
 def shape_audit(grids: DataFrame) -> DataFrame:
-    """One row per distinct (id, rev) with matrix rows, columns, labels and shape verdict."""
+    """One row per distinct (id, rev) with matrix rows, columns, labels and shape status."""
     audited = grids.select(
         "id",
         "rev",

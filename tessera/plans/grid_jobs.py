@@ -160,7 +160,7 @@ def padded_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per grid revision: matrix rows, columns, row labels and shape verdict."""
+    """Per grid revision: matrix rows, columns, row labels and shape status."""
     return G.shape_audit(_grids(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 
 from tessera.plans import grid_jobs, tick_jobs
-from tests.oracle import duck
+from tests.sql_check import duck
 
 
 def test_distinct_stocks_per_day_within_five_percent(spark, odd_dir):
