@@ -123,28 +123,21 @@ def activity_grids(ticks: DataFrame, first_day, last_day, key: str = "stock") ->
     """One labelled grid per key: days from ``first_day`` to ``last_day`` by hours 00-23,
     each cell the greatest price in that hour as DOUBLE, 0.0 where there is none.
 
-    Ticks are first reduced to one row per (key, day, hour); a grid holds at most
-    days x 24 cells whatever the number of ticks.
+    One aggregation per (key, day) computes the 24 hourly maxima as conditional maxima in
+    generated code; a grid then only places its days, so its cost follows the days that
+    have ticks, whatever the number of ticks.
     """
     ndays = (last_day - first_day).days + 1
     first = F.lit(first_day).cast("date")
-    hourly = ticks.groupBy(
-        key,
-        F.datediff(F.to_date("timestamp"), first).alias("_d"),
-        F.hour("timestamp").alias("_h"),
-    ).agg(F.max("price").alias("_p"))
-    entry = F.struct(F.col("_d") * 24 + F.col("_h"), F.col("_p").cast("double"))
-    per_key = hourly.groupBy(key).agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("_p").isNotNull(), entry))).alias("_m")
+    hour = F.hour("timestamp")
+    daily = ticks.groupBy(key, F.datediff(F.to_date("timestamp"), first).alias("_d")).agg(
+        *[F.max(F.when(hour == F.lit(h), F.col("price"))).alias(f"_h{h}") for h in range(24)]
     )
+    row = F.array(*[F.coalesce(F.col(f"_h{h}").cast("double"), F.lit(0.0)) for h in range(24)])
+    per_key = daily.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_d", row))).alias("_m"))
+    zero_row = F.array_repeat(F.lit(0.0), 24)
     days = F.transform(F.sequence(F.lit(0), F.lit(ndays - 1)), lambda d: F.date_format(F.date_add(first, d), "yyyy-MM-dd"))
-    value = F.transform(
-        F.sequence(F.lit(0), F.lit(ndays - 1)),
-        lambda d: F.transform(
-            F.sequence(F.lit(0), F.lit(23)),
-            lambda h: F.coalesce(F.col("_m")[d * 24 + h], F.lit(0.0)),
-        ),
-    )
+    value = F.transform(F.sequence(F.lit(0), F.lit(ndays - 1)), lambda d: F.coalesce(F.col("_m")[d], zero_row))
     return per_key.select(
         key,
         days.alias("yAxis"),
