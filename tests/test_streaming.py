@@ -178,3 +178,16 @@ def test_bounded_history_keeps_newest_rows(spark, tmp_path):
         run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour", max_rows=2))
     assert _history(spark, run) == {"a": [3.0, None]}
     assert sorted(r.tick_id for r in BatchTable(run.sink).all_rows(spark).collect()) == [1, 2, 3, 4]
+
+
+def test_history_state_does_not_depend_on_batch_cuts(spark, tmp_path):
+    ticks = [_tick(i, s, p, sec) for i, (s, p, sec) in enumerate(
+        [("a", 1, 0), ("b", None, 1), ("a", 3, 2), ("", 4, 3), ("b", 5, 4), ("a", 6, 5), ("a", 7, 6)], start=1)]
+    snapshots = []
+    for cut, parts in (("one", [ticks]), ("three", [ticks[:2], ticks[2:5], ticks[5:]])):
+        run = Landing(tmp_path / cut)
+        for part in parts:
+            run.land(*part)
+            run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour"))
+        snapshots.append(_history(spark, run))
+    assert snapshots[0] == snapshots[1] == {"a": [1.0, 3.0, 6.0, 7.0], "b": [None, 5.0], None: [4.0]}
