@@ -20,7 +20,7 @@ Design:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -338,3 +338,63 @@ def transpose(grids: DataFrame) -> DataFrame:
         new_value.alias("value"),
         "updated_at",
     )
+
+
+def indexed_cells(grids: DataFrame) -> DataFrame:
+    """Cells with their positions: id, rev, row_index, col_index, yAxis, xAxis, value.
+
+    The same cells as ``grid_to_cells`` (shape errors fail the same way), one narrow stage.
+    """
+    rows = grids.select(
+        "id", "rev", F.col("yAxis").alias("_y"), F.col("xAxis").alias("_x"), F.posexplode("value").alias("row_index", "_row")
+    )
+    row = F.col("_row")
+    cells = rows.select(
+        "id",
+        "rev",
+        "row_index",
+        label_at("_y", "row_index").alias("yAxis"),
+        F.posexplode(F.transform("_x", lambda x, j: F.struct(x.alias("x"), row[j].alias("v")))).alias("col_index", "_c"),
+    )
+    return cells.select("id", "rev", "row_index", "col_index", "yAxis", F.col("_c.x").alias("xAxis"), F.col("_c.v").alias("value"))
+
+
+def revision_changes(grids: DataFrame) -> DataFrame:
+    """For each grid revision after the first of its id, the cells that differ from the
+    nearest earlier revision at the same (row index, column index): changed values
+    (NULL and NaN compared as values), cells added, and cells removed.
+
+    A revision with no cells counts (its predecessor's cells show as removed); revisions
+    whose shape would fail flattening are left out. The previous revision of
+    each (id, rev) comes from a window over the distinct revisions only; the cells of a
+    revision and of its predecessor meet in one equi-join on (id, rev, row, column).
+    """
+    revs = grids.select("id", "rev", "yAxis", "xAxis", "value").filter(shape_status() != F.lit(STATUS_ERROR))
+    revs = revs.dropDuplicates(["id", "rev"])
+    order = Window.partitionBy("id").orderBy("rev")
+    pairs = revs.select("id", "rev").withColumn("prev_rev", F.lag("rev").over(order)).filter(F.col("prev_rev").isNotNull())
+    cells = indexed_cells(revs)
+    cur = cells.join(pairs, ["id", "rev"])
+    prev = cells.join(pairs.select("id", F.col("rev").alias("next_rev"), F.col("prev_rev").alias("rev")), ["id", "rev"])
+    keys = ["id", "row_index", "col_index"]
+    c = cur.select(*keys, F.col("rev"), "prev_rev", F.col("yAxis").alias("cy"), F.col("xAxis").alias("cx"), F.col("value").alias("new_value"))
+    p = prev.select(*keys, F.col("next_rev").alias("rev"), F.col("rev").alias("p_rev"), F.col("yAxis").alias("py"), F.col("xAxis").alias("px"), F.col("value").alias("old_value"))
+    both = c.join(p, [*keys, "rev"], "full_outer")
+    change = (
+        F.when(F.col("p_rev").isNull(), F.lit("added"))
+        .when(F.col("prev_rev").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    differs = F.col("p_rev").isNull() | F.col("prev_rev").isNull() | ~F.col("new_value").eqNullSafe(F.col("old_value"))
+    return both.filter(differs).select(
+        "id",
+        "rev",
+        F.coalesce("prev_rev", "p_rev").alias("prev_rev"),
+        "row_index",
+        "col_index",
+        F.when(F.col("prev_rev").isNull(), F.col("py")).otherwise(F.col("cy")).alias("yAxis"),
+        F.when(F.col("prev_rev").isNull(), F.col("px")).otherwise(F.col("cx")).alias("xAxis"),
+        "old_value",
+        "new_value",
+        change.alias("change"),
+    )

@@ -250,3 +250,30 @@ def publish_positive_cells(
     path = path or fresh_dir(spark, f"topic-{topic}")
     publish(messages, topic, bootstrap_servers, fmt=fmt, path=path)
     return spark.read.format(fmt).load(path)
+
+
+GRID_REVISION_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (id, rev) id, rev, yAxis, xAxis, value FROM grids),
+     p AS (SELECT id, rev, lag(rev) OVER (PARTITION BY id ORDER BY rev) AS prev_rev FROM d),
+     c AS (SELECT id, rev, i - 1 AS row_index, j - 1 AS col_index, yAxis[i] AS y, xAxis[j] AS x, value[i][j] AS v
+           FROM (SELECT *, unnest(generate_series(1, len(xAxis))) AS j
+                 FROM (SELECT *, unnest(generate_series(1, len(value))) AS i FROM d))),
+     cur AS (SELECT c.*, p.prev_rev FROM c JOIN p USING (id, rev) WHERE p.prev_rev IS NOT NULL),
+     old AS (SELECT c.*, p.rev AS next_rev FROM c JOIN p ON c.id = p.id AND c.rev = p.prev_rev)
+SELECT coalesce(cur.id, old.id) AS id, coalesce(cur.rev, old.next_rev) AS rev, coalesce(cur.prev_rev, old.rev) AS prev_rev,
+       CAST(coalesce(cur.row_index, old.row_index) AS INTEGER) AS row_index,
+       CAST(coalesce(cur.col_index, old.col_index) AS INTEGER) AS col_index,
+       CASE WHEN cur.id IS NULL THEN old.y ELSE cur.y END AS yAxis,
+       CASE WHEN cur.id IS NULL THEN old.x ELSE cur.x END AS xAxis,
+       old.v AS old_value, cur.v AS new_value,
+       CASE WHEN old.id IS NULL THEN 'added' WHEN cur.id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM cur FULL OUTER JOIN old
+  ON cur.id = old.id AND cur.rev = old.next_rev AND cur.row_index = old.row_index AND cur.col_index = old.col_index
+WHERE cur.id IS NULL OR old.id IS NULL OR cur.v IS DISTINCT FROM old.v
+"""
+
+
+def grid_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid revision after the first, the cells that changed, appeared or disappeared
+    against the grid's previous revision."""
+    return G.revision_changes(_grids(spark, data_dir))

@@ -238,3 +238,37 @@ def test_chain_equals_one_step_flattening(spark):
     chained = {(r.id, r.yAxis, r.x, r.val) for r in chain.join(labels, ["id", "idx"]).collect()}
     direct = {(r.id, r.yAxis, r.xAxis, r.value) for r in G.grid_to_cells(df).collect()}
     assert chained == direct
+
+
+def test_revision_changes(spark):
+    nan = float("nan")
+    rows = [
+        (5, 1, "g", ["r", "s"], ["A", "B"], [[1.0, 2.0], [3.0, nan]], WHEN),
+        (5, 2, "g", ["r", "s", "t"], ["A", "B"], [[1.0, 9.0], [3.0, nan], [4.0, None]], WHEN),
+        (5, 2, "g", ["r", "s", "t"], ["A", "B"], [[1.0, 9.0], [3.0, nan], [4.0, None]], WHEN),
+        (5, 4, "g", ["r"], ["A"], [], WHEN),
+        (5, 5, "g", ["r"], ["A", "B"], [[1.0]], WHEN),
+        (6, 1, "h", ["r"], ["A"], [[1.0]], WHEN),
+    ]
+
+    def norm(v):
+        return "nan" if v is not None and math.isnan(v) else v
+
+    got = sorted(
+        (r.rev, r.prev_rev, r.row_index, r.col_index, r.yAxis, r.xAxis, str(norm(r.old_value)), str(norm(r.new_value)), r.change)
+        for r in G.revision_changes(grids_df(spark, rows)).collect()
+    )
+    want = sorted([
+        (2, 1, 0, 1, "r", "B", "2.0", "9.0", "changed"),
+        (2, 1, 2, 0, "t", "A", "None", "4.0", "added"),
+        (2, 1, 2, 1, "t", "B", "None", "None", "added"),
+        (4, 2, 0, 0, "r", "A", "1.0", "None", "removed"),
+        (4, 2, 0, 1, "r", "B", "9.0", "None", "removed"),
+        (4, 2, 1, 0, "s", "A", "3.0", "None", "removed"),
+        (4, 2, 1, 1, "s", "B", "nan", "None", "removed"),
+        (4, 2, 2, 0, "t", "A", "4.0", "None", "removed"),
+        (4, 2, 2, 1, "t", "B", "None", "None", "removed"),
+    ])
+    # Revision 5 has a matrix row shorter than its column labels, so it would fail
+    # flattening and is not compared.
+    assert got == want
