@@ -1,14 +1,13 @@
-"""CSV readers: upload folders with one schema per file, plain scans, streams and
+"""CSV readers: upload folders with one header per file, plain scans, streams and
 partitioned folders.
 
 Uploaded files are the unit of schema inference: each file may carry its own header
-order, header case and extra columns. ``read_upload_files`` therefore reads every file
-as one row (files are small upload units) and parses its lines inside the row, so
-per-file decisions such as type inference need no shuffle at all. Fields are kept as
-text; binding to types happens in ``tessera.operators.lines``.
-
-Limits: a quoted field may not span lines, and a single file must fit in one row
-(Spark's 2 GB value limit); uploads of a few thousand lines are far below it.
+order, header case and extra columns. ``read_upload_lines`` reads the data lines of all
+files with Spark's splittable CSV reader (which drops the first line of every file) as
+text fields, and reads each file's header from the first line of its first split. Lines
+meet their file's header in a join on the file name, which adaptive execution turns into
+a broadcast when the headers are small and splits when one file holds most lines. Binding
+to types happens in ``tessera.operators.lines``.
 """
 
 from __future__ import annotations
@@ -28,39 +27,46 @@ def _fields(line: Column, width: int) -> Column:
     return F.array(*[F.nullif(parsed[f"c{i}"], F.lit("")) for i in range(width)])
 
 
-def header_width(files: DataFrame) -> int:
-    """The most fields any file's header line can hold (a small aggregation)."""
-    first = F.split(F.col("_text"), r"\r?\n", 2)[0]
-    width = files.agg(F.max(F.size(F.split(first, ",", -1)))).first()[0]
-    return int(width or 1)
-
+def upload_headers(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path``: ``source_file`` and ``header_line``, its first line.
 
-def read_upload_files(spark: SparkSession, path: str, max_columns: int | None = None) -> DataFrame:
-    """One row per CSV file under ``path``: ``source_file`` (the file name), ``header``
-    (its column names as written) and ``rows`` (each data line as an array of text
-    fields aligned with the header; blank lines are skipped).
+    Only rows of each file's first split are considered, and within it the first row read.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("_text")
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value"),
     )
-    width = max_columns or header_width(files)
-    lines = F.filter(F.split(F.col("_text"), r"\r?\n", -1), lambda s: s != F.lit(""))
-    split = _pinned(files, "source_file", lines=lines)
-    first = F.col("lines")[0]
-    header = F.slice(_fields(first, width), 1, F.size(F.split(first, ",", -1)))
-    rows = F.transform(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))), lambda s: _fields(s, width))
-    return _pinned(split, "source_file", header=header, rows=rows)
+    first = text.filter(F.col("_start") == 0)
+    return first.groupBy("source_file").agg(F.min_by("value", "_seq").alias("header_line"))
 
 
-def _pinned(df: DataFrame, *keep: str, **values: Column) -> DataFrame:
-    """``df`` with ``values`` computed once per row.
+def read_upload_lines(spark: SparkSession, path: str, max_columns: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The uploaded CSV files under ``path`` as (headers, lines).
 
-    The values pass through a one-row generator, so later expressions (including
-    lambdas over a file's lines) read them as columns instead of having the optimiser
-    inline, and so repeat, the expressions that compute them.
+    ``headers``: one row per file with ``source_file`` and ``header`` (column names as
+    written). ``lines``: one row per data line with ``source_file``, ``header`` and
+    ``fields``, the line's text fields aligned with the header (empty fields are NULL;
+    blank lines are skipped). Files are split like any CSV input, so one very large
+    file is read by many tasks.
     """
-    packed = F.array(F.struct(*[v.alias(k) for k, v in values.items()]))
-    return df.select(*keep, F.inline(packed))
+    raw = upload_headers(spark, path)
+    width = max_columns or int(raw.agg(F.max(F.size(F.split("header_line", ",", -1)))).first()[0] or 1)
+    headers = raw.select(
+        "source_file",
+        F.slice(_fields(F.col("header_line"), width), 1, F.size(F.split("header_line", ",", -1))).alias("header"),
+    )
+    data = (
+        spark.read.option("header", True)
+        .option("enforceSchema", True)
+        .option("mode", "PERMISSIVE")
+        .schema(_text_schema(width))
+        .csv(path)
+    )
+    fields = F.array(*[F.nullif(F.col(f"c{i}"), F.lit("")) for i in range(width)])
+    lines = data.select(F.col("_metadata.file_name").alias("source_file"), fields.alias("fields"))
+    return headers, lines.join(headers, "source_file")
 
 
 def column_index(header: Column, name: str) -> Column:
