@@ -87,11 +87,6 @@ def shape_audit(grids: DataFrame) -> DataFrame:
     return audited.dropDuplicates(["id", "rev"])
 
 
-def flattenable(grids: DataFrame) -> DataFrame:
-    """Grid rows that give cells without a shape error."""
-    return grids.filter(flattens(shape_status()))
-
-
 # ---------------------------------------------------------------------------
 # Flattening
 
