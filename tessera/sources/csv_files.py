@@ -42,7 +42,9 @@ def upload_headers(spark: SparkSession, path: str) -> DataFrame:
     return first.groupBy("source_file").agg(F.min_by("value", "_seq").alias("header_line"))
 
 
-def read_upload_lines(spark: SparkSession, path: str, max_columns: int | None = None) -> tuple[DataFrame, DataFrame]:
+def read_upload_lines(
+    spark: SparkSession, path: str, max_columns: int | None = None, headers_table: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The uploaded CSV files under ``path`` as (headers, lines).
 
     ``headers``: one row per file with ``source_file`` and ``header`` (column names as
@@ -50,8 +52,14 @@ def read_upload_lines(spark: SparkSession, path: str, max_columns: int | None =
     ``fields``, the line's text fields aligned with the header (empty fields are NULL;
     blank lines are skipped). Files are split like any CSV input, so one very large
     file is read by many tasks.
+
+    With ``headers_table`` (a new folder) the per-file header lines are written there
+    once and read back, so later uses do not scan the files for them again.
     """
     raw = upload_headers(spark, path)
+    if headers_table:
+        raw.write.mode("errorifexists").parquet(headers_table)
+        raw = spark.read.parquet(headers_table)
     width = max_columns or int(raw.agg(F.max(F.size(F.split("header_line", ",", -1)))).first()[0] or 1)
     headers = raw.select(
         "source_file",
