@@ -46,15 +46,27 @@ def tick_counts(ticks: DataFrame, key: str = "stock") -> DataFrame:
 
 
 def file_audit(ticks: DataFrame) -> DataFrame:
-    """Per landed file: rows, distinct ticks, distinct stocks and event/arrival ranges."""
-    return ticks.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("tick_id").alias("ticks"),
+    """Per landed file: rows, distinct ticks, distinct stocks and event/arrival ranges.
+
+    Rows are first reduced to one per (file, tick, stock). Re-sent copies are equal rows,
+    so a tick has one stock and the distinct ticks are the reduced rows; the stocks are the
+    one distinct aggregate left, which Spark plans without row expansion.
+    """
+    per_tick = ticks.groupBy("source_file", "tick_id", "stock").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("timestamp").alias("_e0"),
+        F.max("timestamp").alias("_e1"),
+        F.min("received_at").alias("_r0"),
+        F.max("received_at").alias("_r1"),
+    )
+    return per_tick.groupBy("source_file").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("ticks"),
         F.countDistinct("stock").alias("stocks"),
-        F.min("timestamp").alias("first_event"),
-        F.max("timestamp").alias("last_event"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
+        F.min("_e0").alias("first_event"),
+        F.max("_e1").alias("last_event"),
+        F.min("_r0").alias("first_received"),
+        F.max("_r1").alias("last_received"),
     )
 
 

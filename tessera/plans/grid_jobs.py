@@ -199,10 +199,12 @@ def label_totals_across_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive cells per column label across the newest revision of all grids."""
     cells = G.grid_to_cells(newest_revisions(_grids(spark, data_dir), CELL_COLUMNS))
     kept = cells.filter(positive(F.col("value")) & F.col("xAxis").isNotNull())
-    return kept.groupBy("xAxis").agg(
-        F.countDistinct("id").alias("grids"),
-        F.count(F.lit(1)).alias("positive_cells"),
-        F.sum("value").alias("total"),
+    # One row per (label, grid) first, so the distinct grid count needs no row expansion.
+    per_grid = kept.groupBy("xAxis", "id").agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_t"))
+    return per_grid.groupBy("xAxis").agg(
+        F.count(F.lit(1)).alias("grids"),
+        F.sum("_n").alias("positive_cells"),
+        F.sum("_t").alias("total"),
     )
 
 
