@@ -84,7 +84,8 @@ def shape_audit(grids: DataFrame) -> DataFrame:
         array_len("yAxis").alias("labels_n"),
         shape_status().alias("status"),
     )
-    return audited.dropDuplicates(["id", "rev"])
+    # Copies of a grid row give identical summary rows, so a hash distinct suffices.
+    return audited.distinct()
 
 
 # ---------------------------------------------------------------------------
@@ -267,7 +268,7 @@ def grid_peaks(grids: DataFrame) -> DataFrame:
         F.col("yAxis")[-F.col("_best.ni")].alias("yAxis"),
         F.col("xAxis")[-F.col("_best.nj")].alias("xAxis"),
         F.col("_best.v").alias("value"),
-    ).dropDuplicates(["id", "rev"])
+    ).distinct()
 
 
 def grid_row_totals(grids: DataFrame) -> DataFrame:
@@ -284,7 +285,7 @@ def grid_row_totals(grids: DataFrame) -> DataFrame:
         "row_index",
         F.col("yAxis")[F.col("row_index")].alias("yAxis"),
         _sum_or_null(usable_vals).alias("total"),
-    ).dropDuplicates(["id", "rev", "row_index"])
+    ).distinct()
 
 
 def grid_column_totals(grids: DataFrame) -> DataFrame:
@@ -305,7 +306,7 @@ def grid_column_totals(grids: DataFrame) -> DataFrame:
             )
         ).alias("col_index", "_c"),
     )
-    return cols.select("id", "rev", "col_index", "_c.xAxis", "_c.total").dropDuplicates(["id", "rev", "col_index"])
+    return cols.select("id", "rev", "col_index", "_c.xAxis", "_c.total").distinct()
 
 
 def transpose(grids: DataFrame) -> DataFrame:
@@ -365,7 +366,7 @@ def revision_changes(grids: DataFrame) -> DataFrame:
     revision and of its predecessor meet in one equi-join on (id, rev, row, column).
     """
     revs = grids.select("id", "rev", "yAxis", "xAxis", "value").filter(shape_status() != F.lit(STATUS_ERROR))
-    revs = revs.dropDuplicates(["id", "rev"])
+    revs = revs.distinct()
     order = Window.partitionBy("id").orderBy("rev")
     pairs = revs.select("id", "rev").withColumn("prev_rev", F.lag("rev").over(order)).filter(F.col("prev_rev").isNotNull())
     cells = indexed_cells(revs)
