@@ -23,7 +23,7 @@ from tessera.sources.tables import read_table
 #: How byte-level vocabularies cut text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A worker forgets the pieces it has seen when it knows so many.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
