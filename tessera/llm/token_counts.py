@@ -11,7 +11,6 @@ import heapq
 import json
 import os
 import zlib
-from collections.abc import Iterable
 
 import pandas as pd
 import regex
@@ -138,10 +137,8 @@ def with_token_counts(docs: DataFrame, vocabulary: str, text_col: str = "text",
     merges = Merges(vocabulary)
 
     @F.pandas_udf("long")
-    def count(parts: Iterable[pd.Series]) -> Iterable[pd.Series]:
-        counter = worker_counter(merges)
-        for texts in parts:
-            yield texts.map(counter).astype("int64")
+    def count(texts: pd.Series) -> pd.Series:
+        return texts.map(worker_counter(merges)).astype("int64")
 
     return docs.withColumn(name, count(F.coalesce(F.col(text_col), F.lit(""))))
 
