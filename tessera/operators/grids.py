@@ -50,6 +50,8 @@ GRID_SCHEMA = T.StructType(
 # ---------------------------------------------------------------------------
 # Shape
 
+SHAPE_ERROR = "grid shape error, index out of range: fewer row labels than matrix rows or a matrix row shorter than xAxis"
+
 
 def shape_status(y: Column | str = "yAxis", x: Column | str = "xAxis", v: Column | str = "value") -> Column:
     """Whether a grid flattens cleanly ('ok'), drops labels or values ('trimmed'),
@@ -126,6 +128,12 @@ def padded_rows(rows: DataFrame) -> DataFrame:
     return rows.select("id", "rev", "idx", padded_zip("xAxis", "value2").alias("zipped"))
 
 
+def _checked_matrix(y_col: str, x_col: str, value_col: str) -> Column:
+    """The matrix of a grid; evaluating it fails when a row or column label has no place in it."""
+    wrong = shape_status(y_col, x_col, value_col) == STATUS_ERROR
+    return F.when(wrong, F.raise_error(F.lit(SHAPE_ERROR))).otherwise(F.col(value_col))
+
+
 def grid_to_cells(
     grids: DataFrame,
     y_col: str = "yAxis",
@@ -135,14 +143,16 @@ def grid_to_cells(
     """Flatten every grid into one row per cell: row label, column label, value.
 
     The other grid columns are carried in their original order, with the three grid
-    columns replaced in place by the cell's row label, column label and value.
+    columns replaced in place by the cell's row label, column label and value. A grid with
+    a shape error fails: its shape is checked where the matrix is taken apart, so a filter
+    on the cells or an unused column cannot skip the check.
     """
     carried = [c for c in grids.columns if c not in (y_col, x_col, value_col)]
     rows = grids.select(
         *carried,
         F.col(y_col).alias("_y"),
         F.col(x_col).alias("_x"),
-        F.posexplode(value_col).alias("_i", "_row"),
+        F.posexplode(_checked_matrix(y_col, x_col, value_col)).alias("_i", "_row"),
     )
     row = F.col("_row")
     labelled = rows.select(
@@ -184,7 +194,7 @@ def count_cells(grids: DataFrame) -> DataFrame:
     """
     status = shape_status()
     per_row = (
-        F.when(status == STATUS_ERROR, F.raise_error(F.lit("grid shape error: fewer row labels than matrix rows or a matrix row shorter than xAxis")))
+        F.when(status == STATUS_ERROR, F.raise_error(F.lit(SHAPE_ERROR)))
         .otherwise(F.coalesce(F.size("value"), F.lit(0)).cast("long") * F.coalesce(F.size("xAxis"), F.lit(0)).cast("long"))
     )
     return grids.select(F.when(status == STATUS_EMPTY, F.lit(0).cast("long")).otherwise(per_row).alias("n")).agg(

@@ -51,22 +51,3 @@ def key_counts(messages: DataFrame, key: str = "key", record_id: str = "msg_id")
         F.count(F.lit(1)).alias("distinct_records"),
         F.sum("_t").cast("long").alias("tombstones"),
     )
-
-
-def round_robin_partition(partitions: int) -> Column:
-    """The topic partition a record takes when each writing task hands its records to a
-    round-robin partitioner in turn, starting at a task-dependent partition.
-
-    The low 33 bits of ``monotonically_increasing_id`` are the record's position within
-    its task, so this stays a narrow, JVM-side expression.
-    """
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return F.pmod(position + F.spark_partition_id(), F.lit(partitions)).cast("int")
-
-
-def partition_spread(messages: DataFrame, partitions: int) -> DataFrame:
-    """Records and distinct keys per topic partition under round-robin assignment."""
-    assigned = messages.select(round_robin_partition(partitions).alias("partition"), "key")
-    return assigned.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("key").alias("keys")
-    )

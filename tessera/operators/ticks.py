@@ -8,6 +8,8 @@ shuffle (top-k); none gathers a stock's rows into one array.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,8 +139,10 @@ def activity_grids(ticks: DataFrame, first_day, last_day, key: str = "stock") ->
 
     One aggregation per (key, day) computes the 24 hourly maxima as conditional maxima in
     generated code; a grid then only places its days, so its cost follows the days that
-    have ticks, whatever the number of ticks.
+    have ticks, whatever the number of ticks. Without days (an empty table) there are no grids.
     """
+    if first_day is None:
+        return activity_grids(ticks.limit(0), date(1970, 1, 1), date(1970, 1, 1), key)
     ndays = (last_day - first_day).days + 1
     first = F.lit(first_day).cast("date")
     hour = F.hour("timestamp")

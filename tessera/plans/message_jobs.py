@@ -72,8 +72,3 @@ def publish_messages(
     path = path or fresh_dir(spark, f"topic-{topic}")
     publish(records, topic, bootstrap_servers, security_protocol, fmt=fmt, path=path)
     return spark.read.format(fmt).load(path)
-
-
-def round_robin_spread(spark: SparkSession, data_dir: str, partitions: int = 6) -> DataFrame:
-    """Records and distinct keys per topic partition when publishing round-robin."""
-    return M.partition_spread(_messages(spark, data_dir), partitions)

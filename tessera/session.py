@@ -65,10 +65,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the work root, for one run of one job."""
+    """A new, unused folder under the work root, for one run of one job.
+
+    Spark creates it when it first writes there; only a local session finds it made already.
+    """
     base = work_root(spark)
     path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
+    if _is_local(spark) and ("://" not in path or path.startswith("file://")):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
 

@@ -43,7 +43,7 @@ def upload_headers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_upload_lines(
-    spark: SparkSession, path: str, max_columns: int | None = None, headers_table: str | None = None
+    spark: SparkSession, path: str, headers_table: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The uploaded CSV files under ``path`` as (headers, lines).
 
@@ -60,7 +60,7 @@ def read_upload_lines(
     if headers_table:
         raw.write.mode("errorifexists").parquet(headers_table)
         raw = spark.read.parquet(headers_table)
-    width = max_columns or int(raw.agg(F.max(F.size(F.split("header_line", ",", -1)))).first()[0] or 1)
+    width = int(raw.agg(F.max(F.size(F.split("header_line", ",", -1)))).first()[0] or 1)
     headers = raw.select(
         "source_file",
         F.slice(_fields(F.col("header_line"), width), 1, F.size(F.split("header_line", ",", -1))).alias("header"),

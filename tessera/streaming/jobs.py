@@ -8,7 +8,9 @@ same folder it reads only files it has not read before and keeps its state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,7 +29,7 @@ TICK_FILE_SCHEMA = "tick_id BIGINT, timestamp TIMESTAMP, stock STRING, price BIG
 TICK_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 NUMBER_FILE_SCHEMA = "name STRING, number INT, line_id BIGINT"
 TRIGGER_EVERY = "10 seconds"
-DEFAULT_WATERMARK = "1 day"
+OPEN_SESSIONS = "1 day"
 
 
 def tick_files(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
@@ -41,11 +43,14 @@ def bound_ticks(stream: DataFrame) -> DataFrame:
     return bind_record(stream.drop("received_at"), TICK_RECORD, renames={"price": "value"}, keep_extra=True)
 
 
-def _batch_sink(df: DataFrame, name: str, sink: str, checkpoint: str, mode: str = "update") -> DataStreamWriter:
+def _batch_sink(
+    df: DataFrame, name: str, sink: str, checkpoint: str, mode: str = "update",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
     return (
         df.writeStream.queryName(name)
         .outputMode(mode)
-        .foreachBatch(BatchTable(sink))
+        .foreachBatch(BatchTable(sink, prepare))
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=TRIGGER_EVERY)
     )
@@ -79,6 +84,14 @@ def tick_history(
     return _batch_sink(out, "tick_history", sink, checkpoint)
 
 
+def expired_histories(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int | None = 1, idle_timeout: str = "15 seconds"
+) -> DataStreamWriter:
+    """Stocks whose tick history is dropped after ``idle_timeout`` without ticks, and its length."""
+    ticks = bound_ticks(tick_files(spark, landing, files_per_trigger))
+    return _batch_sink(S.expired_keys(ticks, "stock", idle_timeout), "expired_histories", sink, checkpoint)
+
+
 def first_tick_per_batch(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int | None = 1
 ) -> DataStreamWriter:
@@ -96,12 +109,6 @@ def arrival_moving_average(
     return _batch_sink(S.arrival_moving_average(ticks, "stock", frame), "streaming_moving_average", sink, checkpoint)
 
 
-def _deduplicated(ticks: DataFrame, watermark: str) -> DataFrame:
-    """Ticks with re-sent copies dropped; state for a tick id is kept while its event
-    time is within ``watermark`` of the latest seen, so it stays bounded."""
-    return ticks.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(["tick_id"])
-
-
 def tick_sessions(
     spark: SparkSession,
     landing: str,
@@ -109,50 +116,68 @@ def tick_sessions(
     checkpoint: str,
     files_per_trigger: int | None = 1,
     gap: str = "15 seconds",
-    horizon: str | None = DEFAULT_WATERMARK,
+    horizon: str | None = OPEN_SESSIONS,
 ) -> DataStreamWriter:
     """Per stock, activity sessions over distinct ticks by event time (a tick less than
     ``gap`` after the previous one continues its session), kept open in state across
-    micro-batches; each batch writes the sessions of the stocks it touched."""
+    micro-batches; each batch writes the sessions of the stocks it touched. Sessions that
+    ended more than ``horizon`` before the newest tick leave the state; a later tick for
+    them starts a part of its own, which ``final_sessions`` joins to them."""
     ticks = tick_files(spark, landing, files_per_trigger).filter(F.col("stock").isNotNull())
     sessions = S.activity_sessions(ticks, "stock", gap, horizon)
     return _batch_sink(sessions, "tick_sessions", sink, checkpoint)
 
 
-def final_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    """The sessions after the stream: every finalised session, plus the open sessions
-    written by the last batch that touched each stock."""
+def final_sessions(spark: SparkSession, sink: str, gap: str = "15 seconds") -> DataFrame:
+    """The sessions after the stream: every finalised session and the open sessions written
+    by the last batch that touched each stock, joined where less than ``gap`` lies between."""
     rows = BatchTable(sink).all_rows(spark)
     last = rows.groupBy("stock").agg(F.max("batch").alias("_last"))
     open_now = rows.filter(~F.col("final")).join(last, "stock").filter(F.col("batch") == F.col("_last"))
     done = rows.filter(F.col("final"))
     cols = ["stock", "session_start", "session_end", "ticks"]
-    return done.select(*cols).unionByName(open_now.select(*cols))
+    parts = done.select(*cols).unionByName(open_now.select(*cols))
+    in_order = Window.partitionBy("stock").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("session_start") - before >= F.expr(f"INTERVAL {gap}")
+    return (
+        parts.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+        .withColumn("_n", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("stock", "_n")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("ticks").alias("ticks"))
+        .select(*cols)
+    )
+
+
+def partial_bars(ticks: DataFrame) -> DataFrame:
+    """What the distinct priced ticks of one micro-batch add to the one-minute bars.
+
+    Copies of a tick are in the same file, and a file is read by one batch."""
+    order = F.struct("timestamp", "tick_id", "price")
+    priced = ticks.filter(F.col("stock").isNotNull() & F.col("price").isNotNull())
+    distinct = priced.select("tick_id", "timestamp", "stock", "price").distinct()
+    return distinct.groupBy("stock", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        F.min(order).alias("first"), F.max("price").alias("high"), F.min("price").alias("low"), F.max(order).alias("last"),
+        F.count(F.lit(1)).alias("ticks"),
+    )
 
 
 def minute_bars(
-    spark: SparkSession,
-    landing: str,
-    sink: str,
-    checkpoint: str,
-    files_per_trigger: int | None = 1,
-    watermark: str = DEFAULT_WATERMARK,
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int | None = 1
 ) -> DataStreamWriter:
-    """One-minute open/high/low/close bars per stock over distinct priced ticks; a late
-    tick revises its bar, which is written again by the batch that reads it."""
-    ticks = _deduplicated(tick_files(spark, landing, files_per_trigger), watermark).filter(
-        F.col("stock").isNotNull() & F.col("price").isNotNull()
-    )
-    order = F.struct("timestamp", "tick_id")
-    bars = ticks.groupBy("stock", F.window("timestamp", "1 minute").alias("_w")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.count(F.lit(1)).alias("ticks"),
+    """One-minute open/high/low/close bars per stock over distinct priced ticks. Each batch
+    writes its part of every bar it has ticks for, and ``current_bars`` folds the parts, so a
+    tick revises its bar however late it comes and no state is held."""
+    return _batch_sink(tick_files(spark, landing, files_per_trigger), "minute_bars", sink, checkpoint, "append", partial_bars)
+
+
+def current_bars(spark: SparkSession, sink: str) -> DataFrame:
+    """The bars of all ticks that ``minute_bars`` has read so far."""
+    folded = BatchTable(sink).all_rows(spark).groupBy("stock", "minute").agg(
+        F.min("first").alias("first"), F.max("high").alias("high"), F.min("low").alias("low"), F.max("last").alias("last"),
+        F.sum("ticks").alias("ticks"),
     )
-    out = bars.select("stock", F.col("_w.start").alias("minute"), "open", "high", "low", "close", "ticks")
-    return _batch_sink(out, "minute_bars", sink, checkpoint)
+    return folded.select("stock", "minute", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "ticks")
 
 
 def ingest_tick_files(
@@ -225,18 +250,18 @@ def rate_ticks(
     rows: int,
     rows_per_second: int = 1,
     stock: str = "msft",
-    micro_batches: int = 1,
     start_ms: int | None = None,
 ) -> DataFrame:
     """A generated stand-in for the tick feed: ``rows`` numbered rows at
     ``rows_per_second`` (event time advances at that rate), each tagged with ``stock``
     and bound to the tick record. Uses the rate source's micro-batch variant, so the
-    rows are generated as fast as they are read; each row's timestamp is the time it is
-    due at the configured rate, counted from ``start_ms`` (now by default)."""
+    rows are generated as fast as they are read, in one batch. Each row's timestamp is the
+    time at which a feed of that rate would have made it, had it begun at ``start_ms``; by
+    default it began early enough to make its last row now."""
     import time
 
-    start_ms = int(time.time() * 1000) if start_ms is None else start_ms
-    per_batch = max(1, -(-rows // micro_batches))
+    start_ms = int(time.time() * 1000 - rows * 1000 / rows_per_second) if start_ms is None else start_ms
+    per_batch = max(1, rows)
     raw = (
         spark.readStream.format("rate-micro-batch")
         .option("rowsPerBatch", per_batch)

@@ -14,6 +14,7 @@ of the table: per key, the row of the highest batch.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,16 @@ class BatchTable:
     Every attempt at a batch writes a new ``batch=<id>/attempt=<n>`` folder and nothing is
     ever overwritten or deleted; readers take, per batch, the latest attempt whose write
     committed, so a batch replayed after a failure replaces its earlier attempt instead of
-    duplicating it.
+    duplicating it. ``prepare`` turns a batch into the rows to keep.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
+        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = time.time_ns()
+        batch = self.prepare(batch) if self.prepare else batch
         batch.write.mode("errorifexists").parquet(f"{self.path}/batch={batch_id}/attempt={attempt}")
 
     def committed(self, spark: SparkSession) -> list[str]:

@@ -6,7 +6,8 @@
 * ``first_per_batch``: per key and micro-batch, the first row of each landed file; the
   stored first row alternates between kept and removed, and a timeout only removes it.
 * ``arrival_moving_average``: per key, the mean of each new tick's price with the ticks
-  that arrived before it, keeping only the last ``frame - 1`` prices and the seen ids.
+  that arrived before it, kept in map state by arrival time.
+* ``expired_keys``: the keys whose history was dropped, reported by the timer that drops it.
 
 Keys are hashed over the shuffle like any grouping; all state lives in Spark's state
 store and is checkpointed with the query, so a restart carries on where it stopped.
@@ -66,15 +67,8 @@ AVERAGE_OUT = T.StructType(
         T.StructField("movingAverage", T.DoubleType()),
     ]
 )
-AVERAGE_STATE = T.StructType(
-    [
-        T.StructField("recv_us", T.ArrayType(T.LongType())),
-        T.StructField("tick_id", T.ArrayType(T.LongType())),
-        T.StructField("price", T.ArrayType(T.LongType())),
-        T.StructField("price_null", T.ArrayType(T.BooleanType())),
-        T.StructField("seen", T.ArrayType(T.LongType())),
-    ]
-)
+#: A tick as the moving average keeps it.
+AVERAGE_ITEM = np.dtype([("recv", "<i8"), ("tick", "<i8"), ("price", "<f8")])
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
@@ -189,15 +183,37 @@ def keyed_history(
     sinks). List state needs the RocksDB state store, which is selected for the session
     when another provider is configured; it applies to queries started afterwards.
     """
-    spark = stream.sparkSession
-    if spark.conf.get(STATE_PROVIDER_CONF, "") != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
     mode = "Append" if output_mode.lower() == "append" else "Update"
-    return stream.select("tick_id", "timestamp", "stock", "value").groupBy(key).transformWithStateInPandas(
+    return _with_rocksdb(stream).select("tick_id", "timestamp", "stock", "value").groupBy(key).transformWithStateInPandas(
         TickHistory(_timeout_ms(idle_timeout), max_rows), TICK_OUT, mode, "ProcessingTime"
     )
 
 
+EXPIRED_OUT = T.StructType([T.StructField("stock", T.StringType()), T.StructField("ticks_dropped", T.LongType())])
+
+
+class ExpiredHistory(TickHistory):
+    """Keeps histories like ``TickHistory`` and emits only what its timer drops."""
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for _ in super().handleInputRows(key, rows, timerValues):
+            pass
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        dropped = sum(1 for _ in self.items.get())
+        super().handleExpiredTimer(key, timerValues, expiredTimerInfo)
+        yield pd.DataFrame({"stock": [key[0]], "ticks_dropped": [dropped]})
+
+
+def expired_keys(stream: DataFrame, key: str = "stock", idle_timeout: str | int = "15 seconds") -> DataFrame:
+    """A row for each time a key's history is dropped after ``idle_timeout`` without input, with
+    the number of ticks in it. A key that comes back later is reported all the same."""
+    return _with_rocksdb(stream).select("tick_id", "timestamp", "stock", "value").groupBy(key).transformWithStateInPandas(
+        ExpiredHistory(_timeout_ms(idle_timeout)), EXPIRED_OUT, "Update", "ProcessingTime"
+    )
+
+
 def first_per_batch(stream: DataFrame, key: str = "stock", idle_timeout: str | int = "15 seconds") -> DataFrame:
     """Per key and landed file in each micro-batch, the row with the smallest
     (timestamp, tick_id). A key with no stored row stores its first one with a timer; a
@@ -227,73 +243,99 @@ def first_per_batch(stream: DataFrame, key: str = "stock", idle_timeout: str | i
     )
 
 
-def arrival_moving_average(
-    stream: DataFrame, key: str = "stock", frame: int = 50, horizon: str | int = "1 hour"
-) -> DataFrame:
-    """Per key, each distinct tick with the mean of the non-NULL prices among it and the
-    ``frame - 1`` ticks of its key that arrived before it, by (received_at, tick_id).
+class ArrivalAverage(StatefulProcessor):
+    """Averages each new tick with the ``frame - 1`` ticks of its key that arrived before it.
 
-    Re-sent ticks (a tick id already seen) are dropped. State keeps the key's ticks that
-    arrived within ``horizon`` of its latest arrival (and at least ``frame - 1``). A tick
-    that lands after later-arriving ticks of its key is slotted into place, and the ticks
-    after it are emitted again with their revised means, so the newest row per tick id is
-    exact for arrivals up to ``horizon`` out of order.
+    The key's ticks lie in map state, one packed entry for each ``bucket_us`` of arrival time.
+    A batch reads the buckets its ticks fall into and as many neighbours as the frames reach,
+    and writes only the former, so neither grows with the length of the history.
     """
-    keep = frame - 1
-    horizon_us = _timeout_ms(horizon) * 1000
 
-    def update(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _concat(chunks)
-        if rows.empty:
+    def __init__(self, frame: int, bucket_us: int):
+        self.frame = frame
+        self.bucket_us = bucket_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        packed = T.StructType([T.StructField("ticks", T.BinaryType())])
+        self.buckets = handle.getMapState("buckets", T.StructType([T.StructField("bucket", T.LongType())]), packed)
+        # bucket numbers and their sizes, in order
+        self.sizes = handle.getValueState("sizes", packed)
+
+    def _load(self, bucket: int) -> np.ndarray:
+        return np.frombuffer(self.buckets.getValue((bucket,))[0], AVERAGE_ITEM)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _concat(rows)
+        if new.empty:
             return
-        recv, ids, prices, nulls, seen = ([], [], [], [], [])
-        if state.exists:
-            recv, ids, prices, nulls, seen = (list(x) for x in state.get)
-        rows = rows.drop_duplicates("tick_id")
-        rows = rows[~rows["tick_id"].isin(set(seen))]
-        if rows.empty:
+        new = new.drop_duplicates("tick_id")
+        ticks = np.empty(len(new), AVERAGE_ITEM)
+        ticks["recv"], ticks["tick"], ticks["price"] = _micros(new["received_at"]), new["tick_id"], new["price"].astype("float64")
+        stored = self.sizes.get()
+        sizes = {int(b): int(n) for b, n in np.frombuffer(stored[0], "<i8").reshape(-1, 2)} if stored else {}
+
+        held: dict[int, np.ndarray] = {}
+        fresh: set[int] = set()
+        bucket_of = ticks["recv"] // self.bucket_us
+        for bucket in np.unique(bucket_of).tolist():
+            before = self._load(bucket) if bucket in sizes else np.empty(0, AVERAGE_ITEM)
+            own = ticks[bucket_of == bucket]
+            own = own[~np.isin(own["tick"], before["tick"])]  # a copy arrives with its tick's own time
+            held[bucket] = np.sort(np.concatenate([before, own]), order=["recv", "tick"])
+            if len(own):
+                fresh.update(own["tick"].tolist())
+                sizes[bucket] = len(held[bucket])
+                self.buckets.updateValue((bucket,), (held[bucket].tobytes(),))
+        if not fresh:
             return
-        old = pd.DataFrame(
-            {"recv": recv, "tick_id": ids, "price": [None if n else p for p, n in zip(prices, nulls)], "new": False}
-        )
-        new = pd.DataFrame(
-            {
-                "recv": _micros(rows["received_at"]),
-                "tick_id": rows["tick_id"].astype("int64").to_numpy(),
-                "price": rows["price"].astype("float64").to_numpy(),
-                "new": True,
-            }
-        )
-        both = pd.concat([old.astype({"price": "float64"}), new], ignore_index=True)
-        both = both.sort_values(["recv", "tick_id"], kind="stable").reset_index(drop=True)
-        both["avg"] = both["price"].rolling(frame, min_periods=1).mean()
-        first_new = int(both.index[both["new"]].min())
-        changed = both.iloc[first_new:]
-        out = pd.DataFrame(
-            {
-                "tick_id": changed["tick_id"].astype("int64"),
-                "stock": [k[0]] * len(changed),
-                "received_at": pd.to_datetime(changed["recv"], unit="us", utc=True),
-                "price": changed["price"].astype("Int64"),
-                "movingAverage": changed["avg"],
-            }
-        )
-        latest = int(both["recv"].max())
-        retained = both[(both["recv"] >= latest - horizon_us) | (both.index >= len(both) - keep)]
-        state.update(
-            (
-                retained["recv"].astype("int64").tolist(),
-                retained["tick_id"].astype("int64").tolist(),
-                [0 if np.isnan(p) else int(p) for p in retained["price"]],
-                [bool(np.isnan(p)) for p in retained["price"]],
-                seen + rows["tick_id"].astype("int64").tolist(),
-            )
-        )
-        yield out
+        order = sorted(sizes)
+        self.sizes.update((np.array([(b, sizes[b]) for b in order], "<i8").tobytes(),))
+        for at in [order.index(b) for b in held]:
+            for way in (-1, 1):
+                near, reach = at + way, 0
+                while 0 <= near < len(order) and reach < self.frame - 1:
+                    if order[near] not in held:
+                        held[order[near]] = self._load(order[near])
+                    reach += sizes[order[near]]
+                    near += way
+
+        both = np.concatenate([held[b] for b in sorted(held)])
+        average = pd.Series(both["price"]).rolling(self.frame, min_periods=1).mean()
+        is_new = pd.Series(np.isin(both["tick"], list(fresh)))
+        changed = is_new.rolling(self.frame, min_periods=1).max().to_numpy() > 0  # a frame with a new tick in it
+        out = both[changed]
+        yield pd.DataFrame({
+            "tick_id": out["tick"],
+            "stock": [key[0]] * len(out),
+            "received_at": pd.to_datetime(out["recv"], unit="us", utc=True),
+            "price": pd.Series(out["price"]).astype("Int64"),
+            "movingAverage": average[changed].to_numpy(),
+        })
 
-    cols = stream.select("tick_id", "stock", "received_at", "price")
-    return cols.groupBy(key).applyInPandasWithState(
-        update, AVERAGE_OUT, AVERAGE_STATE, "update", GroupStateTimeout.NoTimeout
+    def close(self) -> None:
+        pass
+
+
+def _with_rocksdb(stream: DataFrame) -> DataFrame:
+    """``stream``, with the session set to the state store that lists, maps and timers need."""
+    spark = stream.sparkSession
+    if spark.conf.get(STATE_PROVIDER_CONF, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    return stream
+
+
+def arrival_moving_average(stream: DataFrame, key: str = "stock", frame: int = 50, bucket: str | int = "1 hour") -> DataFrame:
+    """Per key, each distinct tick with the mean of the non-NULL prices among it and the
+    ``frame - 1`` ticks of its key that arrived before it, by (received_at, tick_id).
+
+    Re-sent ticks (a tick id already seen) are dropped. A tick that lands after later-arriving
+    ticks of its key, however late, is slotted into place, and the ticks whose frames it enters
+    are emitted again, so the newest row per tick id is exact. ``bucket`` is the span of arrival
+    time that one entry of the state holds; it changes the cost and not the result.
+    """
+    cols = _with_rocksdb(stream).select("tick_id", "stock", "received_at", "price")
+    return cols.groupBy(key).transformWithStateInPandas(
+        ArrivalAverage(frame, _timeout_ms(bucket) * 1000), AVERAGE_OUT, "Update", "None"
     )
 
 
@@ -311,8 +353,6 @@ SESSION_STATE = T.StructType(
         T.StructField("start_us", T.ArrayType(T.LongType())),
         T.StructField("end_us", T.ArrayType(T.LongType())),
         T.StructField("ticks", T.ArrayType(T.LongType())),
-        T.StructField("seen", T.ArrayType(T.LongType())),
-        T.StructField("seen_us", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -333,11 +373,13 @@ def activity_sessions(stream: DataFrame, key: str = "stock", gap: str | int = "1
     """Per key, sessions of distinct ticks by event time: a tick less than ``gap`` after
     the previous one continues its session, a longer silence starts a new one.
 
-    The open sessions and the tick ids in them live in state. A batch that touches a key
-    emits all its open sessions (``final`` false), which replace the key's earlier open
-    sessions; sessions ending more than ``horizon`` of event time before the newest tick
-    seen for the key are emitted once with ``final`` true and leave the state. With
-    ``horizon`` None nothing is finalised and late ticks of any age merge exactly.
+    The open sessions live in state. Copies of a tick are in the same file, and a file is
+    read by one batch, so they are dropped there. A batch that touches a key emits all its
+    open sessions (``final`` false), which replace the key's earlier open sessions; sessions
+    ending more than ``horizon`` of event time before the newest tick seen for the key are
+    emitted once with ``final`` true and leave the state. A tick that comes later still is
+    emitted as a session of its own, to be joined with its neighbours when they are read.
+    With ``horizon`` None nothing leaves the state.
     """
     gap_us = _timeout_ms(gap) * 1000
     horizon_us = None if horizon is None else _timeout_ms(horizon) * 1000
@@ -346,25 +388,15 @@ def activity_sessions(stream: DataFrame, key: str = "stock", gap: str | int = "1
         rows = _concat(chunks)
         if rows.empty:
             return
-        starts, ends, counts, seen, seen_us = ([], [], [], [], [])
-        if state.exists:
-            starts, ends, counts, seen, seen_us = (list(x) for x in state.get)
-        seen_set = set(seen)
-        rows = rows.drop_duplicates("tick_id")
-        rows = rows[~rows["tick_id"].isin(seen_set)]
-        ts = _micros(rows["timestamp"]).tolist()
-        ids = rows["tick_id"].astype("int64").tolist()
+        starts, ends, counts = (list(x) for x in state.get) if state.exists else ([], [], [])
+        ts = _micros(rows.drop_duplicates("tick_id")["timestamp"]).tolist()
         sessions = merge_sessions(list(zip(starts, ends, counts)) + [(t, t, 1) for t in ts], gap_us)
-        seen, seen_us = seen + ids, seen_us + ts
         final, open_ = [], sessions
-        if horizon_us is not None and sessions:
+        if horizon_us is not None:
             cutoff = max(e for _, e, _ in sessions) - horizon_us
             final = [s for s in sessions if s[1] < cutoff]
             open_ = [s for s in sessions if s[1] >= cutoff]
-            lowest = min((s for s, _, _ in open_), default=cutoff)
-            kept = [(i, t) for i, t in zip(seen, seen_us) if t >= lowest]
-            seen, seen_us = [i for i, _ in kept], [t for _, t in kept]
-        state.update(([s for s, _, _ in open_], [e for _, e, _ in open_], [n for _, _, n in open_], seen, seen_us))
+        state.update(([s for s, _, _ in open_], [e for _, e, _ in open_], [n for _, _, n in open_]))
         out = [(s, e, n, True) for s, e, n in final] + [(s, e, n, False) for s, e, n in open_]
         frame = pd.DataFrame(out, columns=["s", "e", "ticks", "final"])
         yield pd.DataFrame(

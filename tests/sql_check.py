@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["grids", "ticks", "number_lines", "outbound_messages", "events", "part"]
+TABLES = ["grids", "ticks", "number_lines", "outbound_messages", "events", "part", "documents"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

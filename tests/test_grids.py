@@ -272,3 +272,12 @@ def test_revision_changes(spark):
     # Revision 5 has a matrix row shorter than its column labels, so it would fail
     # flattening and is not compared.
     assert got == want
+
+
+def test_a_filter_does_not_hide_a_shape_error(spark):
+    rows = [(1, 1, "short labels", ["a"], ["x"], [[5.0], [0.0]], None)]
+    cells = G.grid_to_cells(spark.createDataFrame(rows, G.GRID_SCHEMA))
+    with pytest.raises(Exception, match="shape error"):
+        G.filter_above(cells).collect()
+    with pytest.raises(Exception, match="shape error"):
+        cells.select("value").collect()

@@ -68,12 +68,6 @@ def test_compaction_with_tombstones(spark):
     assert counts["k1"] == (2, 2, 1) and counts["k2"] == (3, 2, 0) and counts[None] == (1, 1, 0)
 
 
-def test_round_robin_spread_is_even_per_task(spark):
-    df = spark.range(0, 1000, numPartitions=4).select(F.col("id").cast("string").alias("key"))
-    spread = {r.partition: r.records for r in M.partition_spread(df, 6).collect()}
-    assert sum(spread.values()) == 1000 and max(spread.values()) - min(spread.values()) <= 4
-
-
 def test_topic_writer_payload_and_options(spark, tmp_path):
     df = spark.createDataFrame([("k", None), (None, "v"), ("k", "ü" * 2000)], "key string, value string")
     writer = topic_writer(df, "t1", "broker:9092", "PLAINTEXT")

@@ -191,3 +191,55 @@ def test_history_state_does_not_depend_on_batch_cuts(spark, tmp_path):
             run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour"))
         snapshots.append(_history(spark, run))
     assert snapshots[0] == snapshots[1] == {"a": [1.0, 3.0, 6.0, 7.0], "b": [None, 5.0], None: [4.0]}
+
+
+def _late(tick_id, stock, price, day, second):
+    """A tick of 2 March at ``second`` that arrives ``day`` days later."""
+    return f"{tick_id},2026-03-02T00:00:{second:02d}.000000Z,{stock},{price},2026-03-{2 + day:02d}T00:00:{second:02d}.500000Z\n"
+
+
+def _newer(tick_id, stock, price, day, second):
+    return _late(tick_id, stock, price, day, second).replace("2026-03-02", f"2026-03-{2 + day:02d}", 1)
+
+
+def test_bars_take_ticks_of_any_lateness(spark, tmp_path):
+    run = Landing(tmp_path)
+    run.land(_late(1, "a", 10, 0, 5), _late(1, "a", 10, 0, 5), _late(2, "a", 30, 0, 50))
+    run.land(_newer(3, "a", 7, 5, 0), _late(4, "a", 20, 3, 55), _late(5, "a", 40, 3, 1))
+    run_available(spark, SJ.minute_bars(spark, run.landing, run.sink, run.checkpoint, 1))
+    bars = sorted((r.minute.day, r.open, r.high, r.low, r.close, r.ticks) for r in SJ.current_bars(spark, run.sink).collect())
+    assert bars == [(2, 40, 40, 10, 20, 4), (7, 7, 7, 7, 7, 1)]
+
+
+def test_sessions_take_ticks_of_any_lateness(spark, tmp_path):
+    run = Landing(tmp_path)
+    run.land(_late(1, "a", 1, 0, 0), _late(2, "a", 1, 0, 20), _late(3, "a", 1, 0, 50))
+    run.land(_newer(4, "a", 1, 5, 0))
+    run.land(_late(5, "a", 1, 3, 10), _late(5, "a", 1, 3, 10))
+    run_available(spark, SJ.tick_sessions(spark, run.landing, run.sink, run.checkpoint, 1))
+    got = sorted((r.session_start.day, r.session_start.second, r.session_end.second, r.ticks) for r in SJ.final_sessions(spark, run.sink).collect())
+    assert got == [(2, 0, 20, 3), (2, 50, 50, 1), (7, 0, 0, 1)]
+
+
+def test_moving_average_takes_arrivals_of_any_lateness(spark, tmp_path):
+    run = Landing(tmp_path)
+    run.land(_newer(1, "a", 10, 0, 0), _newer(2, "a", 20, 3, 0), _newer(3, "a", 30, 3, 1))
+    run.land(_newer(4, "a", 60, 6, 0))
+    run.land(_newer(5, "a", 40, 1, 0), _newer(4, "a", 60, 6, 0))
+    run_available(spark, SJ.arrival_moving_average(spark, run.landing, run.sink, run.checkpoint, 1, frame=3))
+    got = {r.tick_id: r.movingAverage for r in BatchTable(run.sink).latest(spark, ["tick_id"]).collect()}
+    assert got == pytest.approx({1: 10, 5: 25, 2: 70 / 3, 3: 30, 4: 110 / 3})
+
+
+def test_expired_stocks_are_reported_even_if_they_come_back(spark, tmp_path):
+    run = Landing(tmp_path)
+
+    def step(*ticks):
+        run.land(*ticks)
+        run_available(spark, SJ.expired_histories(spark, run.landing, run.sink, run.checkpoint, 1, "5 seconds"))
+
+    step(_tick(1, "a", 1, 0), _tick(2, "a", 2, 1), _tick(3, "b", 9, 2))
+    time.sleep(6)
+    step(_tick(4, "c", 3, 10))
+    step(_tick(5, "a", 4, 20))
+    assert {("a", 2), ("b", 1)} <= {(r.stock, r.ticks_dropped) for r in BatchTable(run.sink).all_rows(spark).collect()}
