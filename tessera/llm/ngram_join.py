@@ -204,13 +204,25 @@ def _recent_shingles(text: str) -> np.ndarray:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose texts are similar."""
+    """The pairs (a, b) of sets whose texts are similar.
+
+    Only texts that a pair may need are shuffled: the others fall through a filter over hashed ids
+    that has the same size for any number of pairs.
+    """
+    pairs = stored(pairs, "pairs")
+    docs = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set").join(sets, "set")
+    present = hashed_counts(docs.select(F.xxhash64("doc").alias("h")), lambda rows: [rows["h"].to_numpy().view(np.uint64)]) > 0
+
+    @F.pandas_udf("boolean")
+    def may_be_needed(h: pd.Series) -> pd.Series:
+        return pd.Series(present[h.to_numpy().view(np.uint64) >> np.uint64(44)])
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([are_similar(_recent_shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    of = lambda side: sets.select(F.col("set").alias(side), "doc").join(texts, "doc").select(side, F.col("text").alias(f"text_{side}"))
+    found = stored(docs.select("set", "doc").join(texts.where(may_be_needed(F.xxhash64("doc"))), "doc"), "compared")
+    of = lambda side: found.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
@@ -241,21 +253,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = sharing.where("set != centre_set").unionByName(across)
     size = lambda place: F.col(place).bitwiseAND(_SIZE)
 
-    wanted = shared.select("set").union(shared.select("centre_set")).distinct().join(sets, "set").select(F.xxhash64("doc").alias("h"))
-    present = hashed_counts(wanted, lambda rows: [rows["h"].to_numpy().view(np.uint64)]) > 0
-
-    @F.pandas_udf("boolean")
-    def may_be_wanted(h: pd.Series) -> pd.Series:
-        return pd.Series(present[h.to_numpy().view(np.uint64) >> np.uint64(44)])
-
-    compared = stored(texts.where(may_be_wanted(F.xxhash64("doc"))), "compared")
-
     near = shared.where(_may_link(size("place"), size("centre_place"), F.col("rest"), F.col("centre_rest"))).select(
         F.col("centre_set").alias("a"), F.col("set").alias("b")).distinct()
     sketch = lambda side: sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     near = near.join(sketch("a"), "a").join(sketch("b"), "b").where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
-    links = stored(verified(near.select("a", "b"), sets, compared), "links")
+    links = stored(verified(near.select("a", "b"), sets, texts), "links")
     groups = connected(links)
 
     members = shared.select("gram", "set", "rest").union(shared.select("gram", "centre_set", "centre_rest")).groupBy("gram", "set").agg(F.max("rest").alias("rest"))
@@ -269,7 +272,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("gram", "pair.low", "pair.high", "block", "set", "root", "rest", "n", "sketch")
     )
     apart = blocked.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInPandas(_block_pairs, "a long, b long").distinct()
-    all_links = stored(links.union(verified(apart, sets, compared)), "links")
+    all_links = stored(links.union(verified(apart, sets, texts)), "links")
 
     rows = signed.select("doc", "n", "set").join(connected(all_links).withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc").alias("component_id"))
