@@ -127,7 +127,8 @@ def _with_centres(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
     """Rows sorted by n-gram and place, each with the first row of its n-gram as its centre.
 
     N-grams of a single set are dropped. The first n-gram of a partition and its last may go on in
-    another one, so their centres are given too, with themselves as centre.
+    another one, so their centres are given too, with themselves as centre. ``alone`` marks n-grams
+    that certainly have no third set: comparing with the centre is all they need.
     """
     centre: tuple | None = None
     ends: list[pd.DataFrame] = []
@@ -143,15 +144,17 @@ def _with_centres(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         for n, name in enumerate(("set", "place", "rest"), 1):
             values = batch[name].to_numpy()
             columns[f"centre_{name}"] = np.where(first >= 0, values[first], centre[n] if centre is not None else 0)
-        rows = batch.assign(**columns)
+        others, group = key != columns["centre_set"], np.cumsum(starts)
+        alone = (np.bincount(group, others)[group] == 1) & (group > 1) & (group < group[-1])
+        rows = batch.assign(**columns, alone=alone)
         if centre is None:
-            ends.append(rows[:1])
+            ends.append(rows[:1].assign(alone=False))
         last = rows.iloc[-1]
         centre = (last["gram"], last["centre_set"], last["centre_place"], last["centre_rest"])
-        yield rows[key != rows["centre_set"].to_numpy()]
+        yield rows[others]
     if centre is not None:
         end = dict(zip(("gram", "set", "place", "rest"), centre, strict=True))
-        yield pd.concat([*ends, pd.DataFrame([end | {f"centre_{k}": v for k, v in end.items() if k != "gram"}])])
+        yield pd.concat([*ends, pd.DataFrame([end | {f"centre_{k}": v for k, v in end.items() if k != "gram"} | {"alone": False}])])
 
 
 def _may_link(n: Column, other: Column, rest: Column, other_rest: Column) -> Column:
@@ -243,13 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grams = signed.where("rarest is not null").select("set", "place", "n", F.posexplode("rarest").alias("at", "gram")).select(
         "gram", F.col("place"), "set", (F.col("n") - F.col("at")).alias("rest"))
     order = [F.col("gram"), F.desc("place"), F.col("set")]
-    centred = "gram long, place long, set long, rest long, centre_set long, centre_place long, centre_rest long"
+    centred = "gram long, place long, set long, rest long, centre_set long, centre_place long, centre_rest long, alone boolean"
     sharing = stored(grams.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_with_centres, centred), "sharing")
     # centres of n-grams that go on from one partition to the next meet here, a few for each partition
     open_ends = sharing.where("set = centre_set").select("gram", "place", "set", "rest").distinct()
     centres = open_ends.groupBy("gram").agg(F.max(F.struct("place", "set", "rest")).alias("c"))
     across = open_ends.join(centres, "gram").where("set != c.set").select(
-        "gram", "place", "set", "rest", F.col("c.set").alias("centre_set"), F.col("c.place").alias("centre_place"), F.col("c.rest").alias("centre_rest"))
+        "gram", "place", "set", "rest", F.col("c.set").alias("centre_set"), F.col("c.place").alias("centre_place"), F.col("c.rest").alias("centre_rest"), F.lit(False).alias("alone"))
     shared = sharing.where("set != centre_set").unionByName(across)
     size = lambda place: F.col(place).bitwiseAND(_SIZE)
 
@@ -261,9 +264,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(verified(near.select("a", "b"), sets, texts), "links")
     groups = connected(links)
 
-    members = shared.select("gram", "set", "rest").union(shared.select("gram", "centre_set", "centre_rest")).groupBy("gram", "set").agg(F.max("rest").alias("rest"))
+    more = shared.where("not alone")
+    members = more.select("gram", "set", "rest").union(more.select("gram", "centre_set", "centre_rest")).groupBy("gram", "set").agg(F.max("rest").alias("rest"))
     members = stored(members.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")), "members")
-    parted = members.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size")).where("least != most")
+    parted = members.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size")).where("least != most and size > 2")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
     blocked = (
