@@ -11,6 +11,7 @@ order of their rounds are then cut at the ends of the sequences, so only the las
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from zlib import crc32
@@ -32,7 +33,7 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class Encoder:
-    """Token ids of whole texts as little-endian 16-bit numbers, for vocabularies that cut at white space."""
+    """Token ids of whole texts as 16-bit numbers, for vocabularies that cut at white space."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
@@ -43,7 +44,7 @@ class Encoder:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u2").tobytes() for x in found]
+        return [array("H", x.ids).tobytes() for x in found]
 
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         """Words are encoded once; equal words have equal ids wherever they stand."""
