@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 FUNCTIONS = [
     ("double_int", "n INT", "INT", "shiftleft(n, 1)"),
     ("uppercase", "s STRING", "STRING", "upper(s)"),
+    # the same two under the names that jobs over uploaded lines call
+    ("columnDoubleUdf", "n INT", "INT", "shiftleft(n, 1)"),
+    ("columnUppercase", "s STRING", "STRING", "upper(s)"),
     ("label_at", "labels ARRAY<STRING>, i INT", "STRING", "labels[i]"),
     (
         "zip_labels",

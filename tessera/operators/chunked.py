@@ -1,13 +1,12 @@
-"""Row-frame windows per key that stay parallel when one key holds a large share of rows.
+"""Row-frame windows per key that stay parallel when keys hold very many rows.
 
-A window partitioned by key alone sorts each key in one task, so a key with a third of all
-rows becomes a single huge task. A frame of ``frame`` rows (the current row and the
-``frame - 1`` before it in the key's order) only ever looks back ``frame - 1`` rows, so
-the key's rows can be cut into ordered chunks (by a time bucket of the first order
-column) and each chunk windowed on its own, once it is prefixed with the last
-``frame - 1`` rows that precede it in earlier chunks.
+A window partitioned by key alone sorts each key in one task. A frame of ``frame`` rows (the
+current row and the ``frame - 1`` before it in the key's order) only ever looks back
+``frame - 1`` rows, so a key with more than ``rows_per_chunk`` rows is cut into chunks of time,
+and each chunk is windowed on its own after it is given the last ``frame - 1`` rows that precede
+it. Every other key is windowed whole.
 
-Finding those rows uses only bounded equi-joins:
+Finding those rows uses only bounded equi-joins, and only rows of keys that are cut:
 
 1. per (key, chunk), its last ``frame - 1`` rows (a window group limit, computed before
    the shuffle);
@@ -17,13 +16,7 @@ Finding those rows uses only bounded equi-joins:
    earlier chunk is carried into a later chunk when fewer than ``frame - 1`` tail rows
    lie between them.
 
-No step pairs all chunks or rows of a key, and the largest task holds one chunk.
-
-Only hot keys are chunked: keys holding at least ``hot_share`` of all rows and more than
-``rows_per_chunk`` rows, so there are at most ``1 / hot_share`` of them and their list is
-a bounded, driver-side constant. A hot key's chunk width follows its density, so chunks
-hold about ``rows_per_chunk`` rows and the carried rows are a vanishing share. Every other
-key is one chunk, windowed whole, with nothing carried.
+No step pairs all chunks or rows of a key.
 """
 
 from __future__ import annotations
@@ -33,6 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_dir
+
 _CHUNK = "_chunk"
 _CARRY = "_carry"
 
@@ -45,46 +40,56 @@ def _eq(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def chunk_widths(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
+    """The keys (``_key``) with more than ``rows_per_chunk`` rows, with their first time and the
+    width of a chunk in microseconds, which follows from how densely their rows lie.
+
+    Counts combine on the map side, and the table has at most one row per ``rows_per_chunk`` rows.
+    """
+    t = F.unix_micros(time_col)
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last"))
+    width = (F.col("_last") - F.col("_first") + 1) / F.col("_n") * F.lit(float(rows_per_chunk))
+    return counts.where(F.col("_n") > rows_per_chunk).select(
+        "_key", "_first", F.greatest(F.lit(1), width.cast("long")).alias("_width"))
+
+
+def _with_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
+    """``df`` with the chunk of each row: NULL for keys that are windowed whole.
+
+    The widths are written first, so Spark knows their size when it picks the kind of join.
+    """
+    widths = chunk_widths(df, key, time_col, rows_per_chunk)
+    path = f"{fresh_dir(df.sparkSession, 'chunk-widths')}/rows"
+    widths.write.parquet(path)
+    widths = df.sparkSession.read.schema(widths.schema).parquet(path)
+    at = F.floor((F.unix_micros(time_col) - F.col("_first")) / F.col("_width"))
+    # rows without a time come first in their key's order
+    chunk = F.when(F.col("_width").isNotNull(), F.coalesce(at, F.lit(-1)))
+    return df.join(widths, F.col(key).eqNullSafe(F.col("_key")), "left").select(*df.columns, chunk.alias(_CHUNK))
+
+
 def chunked_frame(
     df: DataFrame,
     key: str,
     order: tuple[str, ...],
     frame: int,
     apply: Callable[[Window], dict[str, Column]],
-    chunk_us: int | None = None,
-    hot_share: float | None = 0.001,
     rows_per_chunk: int = 5_000_000,
 ) -> DataFrame:
     """``df`` with the columns ``apply(w)`` returns, where ``w`` is a window partitioned
     by key and chunk, ordered by ``order``; results are those of the same window
-    partitioned by key alone, for frames reaching at most ``frame - 1`` rows back.
+    partitioned by key alone, for frames reaching at most ``frame - 1`` rows back (one or more).
 
-    The first order column must be a timestamp. Each hot key is cut into chunks of
-    about ``rows_per_chunk`` rows (by the time span its rows cover), or of ``chunk_us``
-    microseconds when that is given and ``hot_share`` is None (every key chunked alike).
+    The first order column must be a timestamp. Rows of one key with the same time stay in one chunk.
     """
     back = frame - 1
     cols = df.columns
-    micros = F.unix_micros(F.col(order[0]))
-    if hot_share is None:
-        bucket = F.floor(micros / F.lit(chunk_us or 600_000_000)).cast("long")
-    else:
-        hot = [h for h in hot_keys(df, key, hot_share, order[0]) if h[1] > rows_per_chunk]
-        if not hot:
-            return df.withColumns(apply(Window.partitionBy(key).orderBy(*order)))
-        bucket = F.lit(-1).cast("long")
-        for value, count, lo, hi in hot:
-            width = max(1, int((hi - lo + 1) * rows_per_chunk / count))
-            match = F.col(key).isNull() if value is None else F.col(key) == F.lit(value)
-            bucket = F.when(match, F.floor((micros - F.lit(lo)) / F.lit(width)).cast("long")).otherwise(bucket)
-    rows = df.withColumn(_CHUNK, bucket)
-    if back <= 0:
-        w = Window.partitionBy(key, _CHUNK).orderBy(*order)
-        return rows.withColumns(apply(w)).drop(_CHUNK)
+    rows = _with_chunks(df, key, order[0], rows_per_chunk)
 
     # 1. Last `back` rows of every (key, chunk), ranked 1 = last.
     desc = Window.partitionBy(key, _CHUNK).orderBy(*[F.col(c).desc() for c in order])
-    tails = rows.withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= back)
+    cut = rows.filter(F.col(_CHUNK).isNotNull())
+    tails = cut.withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= back)
 
     # 2. Chunks of each key in order with running counts of their tail rows.
     per_chunk = tails.groupBy(key, _CHUNK).agg(F.count(F.lit(1)).alias("_t"))
@@ -116,18 +121,3 @@ def chunked_frame(
     both = rows.withColumn(_CARRY, F.lit(False)).unionByName(carried)
     w = Window.partitionBy(key, _CHUNK).orderBy(*order)
     return both.withColumns(apply(w)).filter(~F.col(_CARRY)).drop(_CHUNK, _CARRY)
-
-
-def hot_keys(df: DataFrame, key: str, share: float, time_col: str | None = None) -> list[tuple]:
-    """Keys holding at least ``share`` of the rows, at most ``1 / share`` of them, as
-    (key, rows, first, last) with the time span of ``time_col`` in microseconds.
-
-    Counts combine on the map side; only keys above the threshold reach the driver.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    t = F.unix_micros(F.col(time_col)) if time_col else F.lit(0).cast("long")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"))
-    hot = counts.filter(F.col("_n") >= F.lit(share * total))
-    return [(r[0], r[1], r[2] or 0, r[3] or 0) for r in hot.collect()]

@@ -365,42 +365,39 @@ def indexed_cells(grids: DataFrame) -> DataFrame:
     return cells.select("id", "rev", "row_index", "col_index", "yAxis", F.col("_c.x").alias("xAxis"), F.col("_c.v").alias("value"))
 
 
+def _changed_cells() -> Column:
+    """The cells in which a grid differs from the one in its column ``old``."""
+    length = lambda array: F.coalesce(F.size(array), F.lit(0))
+    upto = lambda array: F.sequence(F.lit(0), F.greatest(length(array), length(f"old.{array}"), F.lit(1)) - 1)
+
+    def cell(i: Column, j: Column) -> Column:
+        inside = lambda prefix: (i < length(f"{prefix}value")) & (j < length(f"{prefix}xAxis"))
+        now, before = inside(""), inside("old.")
+        value = lambda prefix: F.when(inside(prefix), F.get(F.get(F.col(f"{prefix}value"), i), j))
+        label = lambda axis, at: F.when(now, F.get(F.col(axis), at)).otherwise(F.get(F.col(f"old.{axis}"), at))
+        change = (
+            F.when(now & ~before, "added").when(before & ~now, "removed")
+            .when(now & ~value("").eqNullSafe(value("old.")), "changed")
+        )
+        return F.struct(
+            i.alias("row_index"), j.alias("col_index"), label("yAxis", i).alias("yAxis"), label("xAxis", j).alias("xAxis"),
+            value("old.").alias("old_value"), value("").alias("new_value"), change.alias("change"))
+
+    row = lambda i: F.filter(F.transform(upto("xAxis"), lambda j: cell(i, j)), lambda c: c["change"].isNotNull())
+    return F.flatten(F.transform(upto("value"), row))
+
+
 def revision_changes(grids: DataFrame) -> DataFrame:
     """For each grid revision after the first of its id, the cells that differ from the
     nearest earlier revision at the same (row index, column index): changed values
     (NULL and NaN compared as values), cells added, and cells removed.
 
     A revision with no cells counts (its predecessor's cells show as removed); revisions
-    whose shape would fail flattening are left out. The previous revision of
-    each (id, rev) comes from a window over the distinct revisions only; the cells of a
-    revision and of its predecessor meet in one equi-join on (id, rev, row, column).
+    whose shape would fail flattening are left out. Grids are shuffled once, by id; each meets
+    its predecessor there as a whole, and only the cells that differ become rows.
     """
     revs = grids.select("id", "rev", "yAxis", "xAxis", "value").filter(shape_status() != F.lit(STATUS_ERROR))
-    revs = revs.distinct()
     order = Window.partitionBy("id").orderBy("rev")
-    pairs = revs.select("id", "rev").withColumn("prev_rev", F.lag("rev").over(order)).filter(F.col("prev_rev").isNotNull())
-    cells = indexed_cells(revs)
-    cur = cells.join(pairs, ["id", "rev"])
-    prev = cells.join(pairs.select("id", F.col("rev").alias("next_rev"), F.col("prev_rev").alias("rev")), ["id", "rev"])
-    keys = ["id", "row_index", "col_index"]
-    c = cur.select(*keys, F.col("rev"), "prev_rev", F.col("yAxis").alias("cy"), F.col("xAxis").alias("cx"), F.col("value").alias("new_value"))
-    p = prev.select(*keys, F.col("next_rev").alias("rev"), F.col("rev").alias("p_rev"), F.col("yAxis").alias("py"), F.col("xAxis").alias("px"), F.col("value").alias("old_value"))
-    both = c.join(p, [*keys, "rev"], "full_outer")
-    change = (
-        F.when(F.col("p_rev").isNull(), F.lit("added"))
-        .when(F.col("prev_rev").isNull(), F.lit("removed"))
-        .otherwise(F.lit("changed"))
-    )
-    differs = F.col("p_rev").isNull() | F.col("prev_rev").isNull() | ~F.col("new_value").eqNullSafe(F.col("old_value"))
-    return both.filter(differs).select(
-        "id",
-        "rev",
-        F.coalesce("prev_rev", "p_rev").alias("prev_rev"),
-        "row_index",
-        "col_index",
-        F.when(F.col("prev_rev").isNull(), F.col("py")).otherwise(F.col("cy")).alias("yAxis"),
-        F.when(F.col("prev_rev").isNull(), F.col("px")).otherwise(F.col("cx")).alias("xAxis"),
-        "old_value",
-        "new_value",
-        change.alias("change"),
-    )
+    old = F.lag(F.struct("rev", "yAxis", "xAxis", "value")).over(order)
+    pairs = revs.repartition("id").distinct().withColumn("old", old).filter(F.col("old").isNotNull())
+    return pairs.select("id", "rev", F.col("old.rev").alias("prev_rev"), F.inline(_changed_cells()))

@@ -84,8 +84,8 @@ def moving_average(
     """Append the mean of the non-NULL ``value`` over each row and the ``frame - 1`` rows
     before it in its key's order (fewer at the start; NULL if all are NULL).
 
-    With ``rows_per_chunk`` a hot key's rows are windowed in time chunks of about that
-    many rows (see ``chunked_frame``), so it is spread over many tasks; None windows each
+    Keys with more than ``rows_per_chunk`` rows are windowed in time chunks of about that
+    many rows (see ``chunked_frame``), so they are spread over many tasks; None windows each
     key whole.
     """
 
@@ -98,13 +98,30 @@ def moving_average(
 
 
 def latest_per_key(df: DataFrame, k: int, key: str = "stock", order: tuple[str, ...] = ("timestamp", "tick_id")) -> DataFrame:
-    """The ``k`` rows with the greatest ``order`` per key, ranked from 1 (latest).
+    """The ``k`` distinct rows with the greatest ``order`` per key, ranked from 1 (latest).
 
     The rank filter becomes a group limit that runs before the shuffle as well, so each
-    task sends at most ``k`` rows per key.
+    task sends only the copies of at most ``k`` rows per key. Copies share a rank and go
+    afterwards, where all rows of a key already lie together.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    others = [c for c in df.columns if c != key and c not in order]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in (*order, *others)])
+    return df.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k).distinct()
+
+
+def daily_closes(ticks: DataFrame, last_day: date | None, key: str = "stock") -> DataFrame:
+    """Per key and day, from its first tick to ``last_day``: the latest price up to the end of the
+    day and the day's ``ticks``. ``ticks`` must be distinct and have prices.
+
+    Ticks are reduced to one row per key and day first; each is then repeated over the days up to
+    the key's next one.
+    """
+    daily = ticks.groupBy(key, F.to_date("timestamp").alias("_day")).agg(
+        F.max_by("price", F.struct("timestamp", "tick_id")).alias("close"), F.count(F.lit(1)).alias("_n"))
+    following = F.date_sub(F.lead("_day").over(Window.partitionBy(key).orderBy("_day")), 1)
+    until = F.coalesce(following, F.lit(last_day).cast("date"))
+    days = daily.withColumn("_until", until).select("*", F.explode(F.sequence("_day", "_until")).alias("day"))
+    return days.select(key, "day", "close", F.when(F.col("day") == F.col("_day"), F.col("_n")).otherwise(0).alias("ticks"))
 
 
 def price_changes(
@@ -115,7 +132,7 @@ def price_changes(
 ) -> DataFrame:
     """Each tick with the previous tick's price in its key's order and the change.
 
-    With ``rows_per_chunk`` a hot key is windowed in time chunks (``chunked_frame``)."""
+    Keys with more than ``rows_per_chunk`` rows are windowed in time chunks (``chunked_frame``)."""
 
     def lag(w: Window) -> dict[str, Column]:
         return {"prev_price": F.lag("price").over(w)}

@@ -114,7 +114,7 @@ def moving_average_price(spark: SparkSession, data_dir: str, frame: int = 50) ->
 
 def recent_ticks_per_stock(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Per stock, its ``k`` latest distinct ticks by event time, ranked from 1."""
-    ticks = _distinct(spark, data_dir, "tick_id", "timestamp", "stock", "price").filter(F.col("stock").isNotNull())
+    ticks = _ticks(spark, data_dir).select("tick_id", "timestamp", "stock", "price").filter(F.col("stock").isNotNull())
     return K.latest_per_key(ticks, k).select("stock", "rank", "tick_id", "timestamp", "price")
 
 
@@ -178,6 +178,26 @@ def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return kv_messages(ticks, "stock", json_text("tick_id", "timestamp", "price"))
 
 
+DAILY_CLOSING_PRICES_SQL = """
+WITH t AS (SELECT DISTINCT tick_id, stock, timestamp, price FROM ticks WHERE stock IS NOT NULL AND price IS NOT NULL),
+d AS (SELECT stock, CAST(timestamp AS DATE) AS day, last(price ORDER BY timestamp, tick_id) AS close, count(*) AS ticks
+      FROM t GROUP BY 1, 2),
+days AS (SELECT stock, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM d), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM d GROUP BY stock)
+SELECT stock, day, last_value(close IGNORE NULLS) OVER (PARTITION BY stock ORDER BY day) AS close,
+       CAST(coalesce(ticks, 0) AS BIGINT) AS ticks
+FROM days LEFT JOIN d USING (stock, day)
+"""
+
+
+def daily_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's closing price for every day up to the latest tick of any stock; days without
+    ticks keep the last known price."""
+    priced = F.col("stock").isNotNull() & F.col("price").isNotNull()
+    _, last = K.day_bounds(_ticks(spark, data_dir).filter(priced))
+    return K.daily_closes(_distinct(spark, data_dir, "tick_id", "stock", "timestamp", "price").filter(priced), last)
+
+
 TICK_LATENESS_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS ticks,
        CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(timestamp) > 60000000) AS BIGINT) AS late_ticks,

@@ -5,7 +5,7 @@ Uploaded files are the unit of schema inference: each file may carry its own hea
 order, header case and extra columns. ``read_upload_lines`` reads the data lines of all
 files with Spark's splittable CSV reader (which drops the first line of every file) as
 text fields, and reads each file's header from the first line of its first split. Lines
-meet their file's header in a join on the file name, which adaptive execution turns into
+meet their file's header in a join on the file's path, which adaptive execution turns into
 a broadcast when the headers are small and splits when one file holds most lines. Binding
 to types happens in ``tessera.operators.lines``.
 """
@@ -28,18 +28,20 @@ def _fields(line: Column, width: int) -> Column:
 
 
 def upload_headers(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``: ``source_file`` and ``header_line``, its first line.
+    """One row per file under ``path``: ``file_path``, ``source_file`` (its name) and
+    ``header_line``, its first line.
 
     Only rows of each file's first split are considered, and within it the first row read.
     """
     text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value"),
     )
     first = text.filter(F.col("_start") == 0)
-    return first.groupBy("source_file").agg(F.min_by("value", "_seq").alias("header_line"))
+    return first.groupBy("file_path", "source_file").agg(F.min_by("value", "_seq").alias("header_line"))
 
 
 def read_upload_lines(
@@ -47,8 +49,8 @@ def read_upload_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The uploaded CSV files under ``path`` as (headers, lines).
 
-    ``headers``: one row per file with ``source_file`` and ``header`` (column names as
-    written). ``lines``: one row per data line with ``source_file``, ``header`` and
+    ``headers``: one row per file with ``file_path``, ``source_file`` (its name) and ``header``
+    (column names as written). ``lines``: one row per data line with the same columns and
     ``fields``, the line's text fields aligned with the header (empty fields are NULL;
     blank lines are skipped). Files are split like any CSV input, so one very large
     file is read by many tasks.
@@ -62,6 +64,7 @@ def read_upload_lines(
         raw = spark.read.parquet(headers_table)
     width = int(raw.agg(F.max(F.size(F.split("header_line", ",", -1)))).first()[0] or 1)
     headers = raw.select(
+        "file_path",
         "source_file",
         F.slice(_fields(F.col("header_line"), width), 1, F.size(F.split("header_line", ",", -1))).alias("header"),
     )
@@ -73,8 +76,8 @@ def read_upload_lines(
         .csv(path)
     )
     fields = F.array(*[F.nullif(F.col(f"c{i}"), F.lit("")) for i in range(width)])
-    lines = data.select(F.col("_metadata.file_name").alias("source_file"), fields.alias("fields"))
-    return headers, lines.join(headers, "source_file")
+    lines = data.select(F.col("_metadata.file_path").alias("file_path"), fields.alias("fields"))
+    return headers, lines.join(headers, "file_path")
 
 
 def column_index(header: Column, name: str) -> Column:
@@ -127,9 +130,9 @@ def csv_stream(
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
-    """Write ``df`` as folders ``column=value``. Spark sorts each task's rows by the
-    partition value, so a task keeps one file open at a time however many values it holds."""
-    df.write.partitionBy(column).format(fmt).mode("errorifexists").save(path)
+    """Write ``df`` as folders ``column=value``. Rows are first brought together by value, so
+    there are few files; Spark splits values that are too large for one task."""
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).format(fmt).mode("errorifexists").save(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.chunked import chunked_frame, hot_keys
+from tessera.operators.chunked import chunk_widths, chunked_frame
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -27,10 +27,9 @@ def _ticks(spark, n=3000, seed=11):
 
 
 @pytest.mark.parametrize(
-    "frame,chunk_us,hot_share,per_chunk",
-    [(50, 60_000_000, None, 1), (50, None, 0.01, 100), (2, 30_000_000, None, 1), (5, None, 0.3, 7), (3, None, 0.01, 10_000)],
+    "frame,per_chunk", [(50, 10), (50, 100), (2, 1), (5, 7), (3, 10_000)],
 )
-def test_chunked_equals_plain(spark, frame, chunk_us, hot_share, per_chunk):
+def test_chunked_equals_plain(spark, frame, per_chunk):
     df = _ticks(spark)
     order = ("timestamp", "tick_id")
 
@@ -39,7 +38,7 @@ def test_chunked_equals_plain(spark, frame, chunk_us, hot_share, per_chunk):
         return {"avg": F.avg("price").over(rows), "n": F.count("price").over(rows), "prev": F.lag("price").over(w)}
 
     plain = df.withColumns(fns(Window.partitionBy("stock").orderBy(*order)))
-    chunked = chunked_frame(df, "stock", order, frame, fns, chunk_us, hot_share, per_chunk)
+    chunked = chunked_frame(df, "stock", order, frame, fns, per_chunk)
     key = lambda r: (r.tick_id, str(r.stock), r.timestamp, r.price if r.price is not None else -1)
     a = sorted(((key(r), r.n, None if r.avg is None else round(r.avg, 9)) for r in plain.collect()))
     b = sorted(((key(r), r.n, None if r.avg is None else round(r.avg, 9)) for r in chunked.collect()))
@@ -50,8 +49,15 @@ def test_chunked_equals_plain(spark, frame, chunk_us, hot_share, per_chunk):
         assert pa == pb
 
 
-def test_hot_keys_are_bounded(spark):
-    df = _ticks(spark)
-    hot = hot_keys(df, "stock", 0.2, "timestamp")
-    assert [h[0] for h in hot] == ["HOT"] and hot[0][3] - hot[0][2] <= 7200 * 1_000_000
-    assert len(hot_keys(df, "stock", 0.001)) <= 1000
+def test_only_keys_above_the_chunk_size_are_cut(spark):
+    widths = chunk_widths(_ticks(spark), "stock", "timestamp", 600).collect()
+    assert [r["_key"] for r in widths] == ["HOT"] and 0 < widths[0]["_width"] < 7200 * 1_000_000
+
+
+def test_thousands_of_keys_can_be_cut(spark):
+    df = spark.range(20_000).selectExpr(
+        "id as tick_id", "concat('s', id % 2000) as stock", "timestamp_seconds(id) as timestamp", "id as price")
+    got = chunked_frame(df, "stock", ("timestamp", "tick_id"), 2, lambda w: {"prev": F.lag("price").over(w)}, 3)
+    assert chunk_widths(df, "stock", "timestamp", 3).count() == 2000
+    wrong = F.when(F.col("tick_id") < 2000, F.col("prev").isNotNull()).otherwise(~F.col("prev").eqNullSafe(F.col("price") - 2000))
+    assert got.count() == 20_000 and got.where(wrong).isEmpty()

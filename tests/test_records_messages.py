@@ -13,7 +13,7 @@ from tessera.operators import messages as M
 from tessera.operators.records import BindError, bind_record
 from tessera.operators.ticks import TICK_RECORD, bind_ticks
 from tessera.sinks.keyed_table import committed_versions, merge_by_key, read_current
-from tessera.sinks.topics import ROUND_ROBIN_PARTITIONER, publish, topic_writer
+from tessera.sinks.topics import publish, topic_stream_writer, topic_writer
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -68,10 +68,34 @@ def test_compaction_with_tombstones(spark):
     assert counts["k1"] == (2, 2, 1) and counts["k2"] == (3, 2, 0) and counts[None] == (1, 1, 0)
 
 
-def test_topic_writer_payload_and_options(spark, tmp_path):
+class Recorder:
+    """Stands for a table and its writer, and notes every call."""
+
+    def __init__(self):
+        self.calls = []
+        self.write = self.writeStream = self
+
+    def __getattr__(self, name):
+        return lambda *args, **options: self.calls.append((name, args, options)) or self
+
+
+KAFKA_OPTIONS = {
+    "kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL", "topic": "t1",
+    "kafka.partitioner.class": "org.apache.kafka.clients.producer.RoundRobinPartitioner",
+}
+
+
+def test_topic_writers_hand_every_option_to_the_sink():
+    batch = topic_writer(Recorder(), "t1", "broker:9092", "SSL")
+    assert batch.calls == [("select", ("key", "value"), {}), ("format", ("kafka",), {}), ("options", (), KAFKA_OPTIONS)]
+    stream = topic_stream_writer(Recorder(), "t1", "/checkpoint", "broker:9092", "SSL")
+    assert stream.calls == [*batch.calls, ("option", ("checkpointLocation", "/checkpoint"), {}), ("outputMode", ("append",), {})]
+    keyed = topic_writer(Recorder(), "t1", "broker:9092", "SSL", round_robin=False)
+    assert "kafka.partitioner.class" not in keyed.calls[-1][2]
+
+
+def test_topic_payload(spark, tmp_path):
     df = spark.createDataFrame([("k", None), (None, "v"), ("k", "ü" * 2000)], "key string, value string")
-    writer = topic_writer(df, "t1", "broker:9092", "PLAINTEXT")
-    assert writer is not None and ROUND_ROBIN_PARTITIONER.endswith("RoundRobinPartitioner")
     path = str(tmp_path / "topic")
     publish(df, "t1", fmt="parquet", path=path)
     assert sorted(spark.read.parquet(path).collect(), key=str) == sorted(df.collect(), key=str)

@@ -243,3 +243,13 @@ def test_expired_stocks_are_reported_even_if_they_come_back(spark, tmp_path):
     step(_tick(4, "c", 3, 10))
     step(_tick(5, "a", 4, 20))
     assert {("a", 2), ("b", 1)} <= {(r.stock, r.ticks_dropped) for r in BatchTable(run.sink).all_rows(spark).collect()}
+
+
+def test_continuous_binding_of_a_live_feed(spark, tmp_path):
+    feed = SJ.rate_stream(spark, 20).selectExpr("value as tick_id", "timestamp", "'msft' as stock", "value * 2 as price")
+    query = SJ.continuous_binding(feed, "memory", str(tmp_path / "checkpoint")).queryName("bound_live").start()
+    time.sleep(8)
+    query.stop()
+    rows = spark.table("bound_live").collect()
+    assert rows and {r.stock for r in rows} == {"msft"} and all(r.value == 2.0 * r.tick_id for r in rows)
+    assert sorted(r.tick_id for r in rows) == sorted({r.tick_id for r in rows})
