@@ -209,11 +209,12 @@ def _recent_shingles(text: str) -> np.ndarray:
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose texts are similar.
 
-    Only texts that a pair may need are shuffled: the others fall through a filter over hashed ids
-    that has the same size for any number of pairs.
+    Texts are shuffled once for both sides, and only those that a pair may need: many others fall
+    through a filter over hashed ids that has the same size for any number of pairs.
     """
-    pairs = stored(pairs, "pairs")
-    docs = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set").join(sets, "set")
+    doc = lambda side: sets.select(F.col("set").alias(side), F.col("doc").alias(f"doc_{side}"))
+    pairs = stored(pairs.join(doc("a"), "a").join(doc("b"), "b"), "pairs")
+    docs = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
     present = hashed_counts(docs.select(F.xxhash64("doc").alias("h")), lambda rows: [rows["h"].to_numpy().view(np.uint64)]) > 0
 
     @F.pandas_udf("boolean")
@@ -224,9 +225,9 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([are_similar(_recent_shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    found = stored(docs.select("set", "doc").join(texts.where(may_be_needed(F.xxhash64("doc"))), "doc"), "compared")
-    of = lambda side: found.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
+    needed = texts.where(may_be_needed(F.xxhash64("doc")))
+    of = lambda side: needed.select(F.col("doc").alias(f"doc_{side}"), F.col("text").alias(f"text_{side}"))
+    return pairs.join(of("a"), "doc_a").join(of("b"), "doc_b").where(similar("text_a", "text_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
