@@ -2,8 +2,8 @@
 
 Flattening is one narrow stage (two generators over native expressions); per-grid
 summaries are computed inside the grid row and only small summary rows are shuffled.
-Jobs over "the newest revision of every grid" first fold the table by id with a
-partially aggregated ``max_by``, never a sort of whole matrices.
+Jobs over "the newest revision of every grid" first fold the table by id with ``max_by``,
+which reads the table once and sends at most one row per grid and task to the shuffle.
 """
 
 from __future__ import annotations
