@@ -1,116 +1,139 @@
-"""Passages that repeat across documents, found by winnowing over line hashes.
-
-Of every stretch of lines that is long enough to matter, the line with the lowest hash is a
-fingerprint. Equal stretches have equal fingerprints, so looking up where each fingerprint first
-occurs finds every repeated passage. From there the match is extended line by line in both
-directions, and what repeats an earlier passage is deleted. The first occurrence always stays.
+"""Passages that repeat across documents, found wherever they begin and end.
+
+A stretch of words repeats if the same words stand earlier, whatever the lines and spaces around
+them. Looking up every stretch of a corpus would shuffle a row per word. So each stretch first has
+a landmark, a shorter run of words inside it that depends on its words alone: it begins at the
+first word picked by its hash. Equal stretches have equal landmarks, neighbouring ones mostly share
+theirs, and only stretches whose landmark occurs more than once are looked up as a whole. Each is
+compared with its own first occurrence, so no other document that shares a part can hide it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import words_in
+from tessera.llm.steps import stored
 from tessera.sources.tables import read_table
 
 #: Passages of so many words or more are deleted when they repeat.
 LEAST_WORDS = 50
+#: One word in so many can begin a landmark.
+PICKED = 8
+_SPACE = r"\x20\x09-\x0D"
+
+
+def _hashed_words(text: str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), F.lit(0)), lambda word: F.xxhash64(word))
+
+
+def _run(begin: Column, length: int) -> Column:
+    """The hashes of ``length`` words from ``begin`` on."""
+    return F.slice("words", begin + 1, length)
 
 
-def line_fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The chosen lines of each document (doc, version, text) with the lines around them.
+def landmarks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The landmarks of all stretches of ``least_words`` words in documents (doc, version, text).
 
-    Lines are compared without the spaces around them; lines without words are passed over. Each
-    row has the line's number ``line``, two hashes, the words before its begin and end, and the
-    lines that begin or end within ``least_words`` words of it: up to there, no other fingerprint
-    may lie, and beyond it one must.
+    A row per landmark: its hash ``mark``, and ``first`` and ``last``, the words at which the
+    stretches with this landmark begin. A stretch without a picked word in its first half has the
+    landmark that begins in its middle. Every stretch has exactly one.
     """
-    line = F.trim("text")
-    lines = (
-        docs.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select("doc", "version", "line", F.xxhash64(line).alias("h"), F.xxhash64(F.lit("check"), line).alias("check"), words_in("text").alias("words"))
-        .where("words > 0").repartition("doc", "version")
-    )
-    document = Window.partitionBy("doc", "version")
-    once = F.row_number().over(Window.partitionBy("doc", "version", "line").orderBy("h"))  # rows may repeat
-    measured = (
-        lines.withColumn("n", once).where("n = 1")
-        .withColumn("end", F.sum("words").over(document.orderBy("line")))
-        .withColumn("begin", F.col("end") - F.col("words"))
-        .withColumn("total", F.sum("words").over(document))
-    )
-    by_begin, by_end = document.orderBy("begin"), document.orderBy("end")
-    whole = F.col("begin") + least_words <= F.col("total")
-    lowest = F.when(whole, F.min("h").over(by_begin.rangeBetween(0, least_words - 1)))
+    length = (least_words + 1) // 2
+    reach = least_words - length  # a landmark begins at most so many words after its stretch
+    final = F.size("words") - least_words
+    picked = F.filter(F.sequence(F.lit(0), final + reach), lambda n: F.get("words", n) % PICKED == 0)
+    mark = lambda at, first, last: F.struct(F.xxhash64(_run(at, length)).alias("mark"), first.alias("first"), last.alias("last"))
+
+    def up_to(at: Column, n: Column) -> Column:
+        """Landmarks of the stretches that begin after the picked word before ``at``, up to ``at``."""
+        begin = F.coalesce(F.get("picked", n - 1), F.lit(-1)) + 1
+        near = F.greatest(begin, at - reach)
+        far = F.when(begin < near, F.transform(F.sequence(begin, near - 1), lambda i: mark(i + reach, i, i)))
+        own = F.when(near <= F.least(at, final), F.array(mark(at, near, F.least(at, final))))
+        return F.concat(F.coalesce(far, F.array()), F.coalesce(own, F.array()))
+
     return (
-        measured.withColumn("lowest", lowest)
-        .withColumn("chosen", F.max("lowest").over(by_begin.rangeBetween(1 - least_words, 0)) == F.col("h"))
-        .withColumn("left", F.collect_list(F.struct("h", "line", F.col("begin").alias("at"))).over(by_begin.rangeBetween(-least_words, -1)))
-        .withColumn("right", F.collect_list(F.struct("h", "line", F.col("end").alias("at"))).over(by_end.rangeBetween(1, least_words)))
-        .where("chosen").select("doc", "version", "line", "h", "check", "begin", "end", "left", "right")
+        docs.select("doc", "version", _hashed_words("text").alias("words"))
+        .withColumn("picked", F.when(final >= 0, F.concat(picked, F.array(final + reach + 1))))
+        .select("doc", "version", F.explode(F.flatten(F.transform("picked", up_to))).alias("found"))
+        .select("doc", "version", "found.*")
     )
 
 
-def _equal_lines(a: Column, b: Column) -> Column:
-    """How many lines two lists have in common from their start."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
-
-
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of documents (doc, version, text) that repeat an earlier one: doc, version,
-    ``first_line``, ``last_line``.
+    """Passages of documents (doc, version, text) that repeat earlier ones: doc, version and
+    ``removed``, an array of ``first_word`` and ``last_word``, counted from 0.
 
-    Earlier is a smaller ``doc`` or a line further up. Passages are matched with the place where
-    their fingerprint first occurs.
+    Earlier is a smaller ``doc`` or a word further up. A stretch that overlaps its own first
+    occurrence stays, so one round of a text that goes in circles is left.
     """
-    prints = line_fingerprints(docs, least_words)
-    hashes = lambda column: F.transform(column, lambda x: x["h"])
-    first = prints.groupBy("h").agg(
-        F.min(F.struct("doc", "line", "version", "check", hashes("left").alias("left"), hashes("right").alias("right"))).alias("first"),
-        F.count("*").alias("n")).where("n > 1").drop("n")
-    later = (F.struct("doc", "line", "version") != F.struct("first.doc", "first.line", "first.version")) & (F.col("check") == F.col("first.check"))
-    backwards, onwards = (
-        _equal_lines(F.reverse(hashes("left")), F.reverse("first.left")), _equal_lines(hashes("right"), F.col("first.right")))
-    begin = F.when(F.col("back") > 0, F.get("left", F.size("left") - F.col("back"))).otherwise(
-        F.struct("h", "line", F.col("begin").alias("at")))
-    end = F.when(F.col("on") > 0, F.get("right", F.col("on") - 1)).otherwise(F.struct("h", "line", F.col("end").alias("at")))
-    matches = (
-        prints.join(first, "h").where(later).withColumns({"back": backwards, "on": onwards})
-        .select("doc", "version", F.col("first.doc").alias("source"), (F.col("line") - F.col("first.line")).alias("shift"),
-                begin.alias("begin"), end.alias("end"))
-    )
-    # matches of one document with the same place in another that touch are one passage
-    along = Window.partitionBy("doc", "version", "source", "shift").orderBy("begin.at", "end.at")
-    reached = F.max("end.at").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    marks = stored(landmarks(docs, least_words), "landmarks")
+    frequent = marks.groupBy("mark").count().where("count > 1").select("mark")
+    asked = marks.join(frequent, "mark", "left_semi").groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    begins = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
+    stretch = lambda at: F.struct(at.alias("at"), F.xxhash64(_run(at, least_words)).alias("h"), F.hash(_run(at, least_words)).alias("check"))
+    stretches = stored(
+        docs.join(asked, ["doc", "version"]).select("doc", "version", "spans", _hashed_words("text").alias("words"))
+        .select("doc", "version", F.explode(F.transform(begins, stretch)).alias("found")).select("doc", "version", "found.*"), "stretches")
+    place = F.struct("doc", "at", "version")
+    first = stretches.groupBy("h", "check").agg(F.min(place).alias("source"), F.max(place).alias("final")).where("source != final").drop("final")
+    overlaps = (F.col("doc") == F.col("source.doc")) & (F.col("version") == F.col("source.version")) & (F.col("at") < F.col("source.at") + least_words)
+    later = stretches.join(first, ["h", "check"]).where((place != F.col("source")) & ~overlaps)
+
+    # stretches that overlap or touch are one passage
+    gap = lambda a, b: F.coalesce(b - a > least_words, F.lit(True))
+    firsts = F.filter("begins", lambda x, n: gap(F.get("begins", n - 1), x))
+    lasts = F.filter("begins", lambda x, n: gap(x, F.get("begins", n + 1)))
     return (
-        matches.withColumn("new", F.coalesce(F.col("begin.at") > reached, F.lit(True)).cast("int"))
-        .withColumn("passage", F.sum("new").over(along))
-        .groupBy("doc", "version", "source", "shift", "passage")
-        .agg(F.min("begin.at").alias("from"), F.max("end.at").alias("to"), F.min("begin.line").alias("first_line"), F.max("end.line").alias("last_line"))
-        .where(F.col("to") - F.col("from") >= least_words).select("doc", "version", "first_line", "last_line")
+        later.groupBy("doc", "version").agg(F.sort_array(F.collect_set("at")).alias("begins"))
+        .select("doc", "version", F.zip_with(firsts, lasts, lambda a, b: F.struct(
+            a.alias("first_word"), (b + (least_words - 1)).alias("last_word"))).alias("removed"))
     )
 
 
+def _remaining(text: str, words: str, removed: str) -> Column:
+    """``text`` without its ``removed`` passages; ``words`` are its words with the space after each.
+
+    Lines of which nothing is left go with their line break, all others keep theirs.
+    """
+    has_break = lambda x: F.contains(x, F.lit("\n"))
+    from_line_start = lambda p: (p["first_word"] == 0) | has_break(F.get(words, p["first_word"] - 1))
+
+    def before(p: Column, n: Column) -> Column:
+        """What stands between the passage before ``p`` and ``p``, and the line breaks after ``p``."""
+        begin = F.coalesce(F.get(removed, n - 1)["last_word"], F.lit(-1)) + 1
+        after = F.get(words, p["last_word"])
+        breaks = F.when(has_break(after), F.substr(after, F.locate("\n", after) + from_line_start(p).cast("int"))).otherwise("")
+        return F.concat(F.array_join(F.slice(words, begin + 1, p["first_word"] - begin), ""), breaks)
+
+    last = F.element_at(removed, -1)
+    rest = F.concat(F.regexp_extract(text, f"^[{_SPACE}]*", 0), F.array_join(F.transform(removed, before), ""),
+                    F.array_join(F.slice(words, last["last_word"] + 2, F.size(words)), ""))
+    whole_end = (last["last_word"] == F.size(words) - 1) & from_line_start(last) & ~has_break(F.element_at(words, -1))
+    return F.when(whole_end, F.regexp_replace(rest, r"\n[^\n]*\z", "")).otherwise(rest)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without later repeats of passages of at least ``least_words`` words.
 
-    All columns stay, ``text_col`` with the remaining lines; ``removed`` is added with the numbers
-    of the first and last line of each deleted passage, null where nothing repeats. Null and empty
+    All columns stay, ``text_col`` with the remaining words; ``removed`` is added with the numbers
+    of the first and last word of each deleted passage, null where nothing repeats. Null and empty
     texts stay as they are. Rows that repeat an id with the same text are one document and lose the
-    same lines.
+    same words.
     """
     version = F.xxhash64(text_col)
     passages = repeated_passages(docs.select(F.col(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text")), least_words)
-    removed = passages.groupBy("doc", "version").agg(F.sort_array(F.collect_set(F.struct("first_line", "last_line"))).alias("removed"))
-    gone = lambda n: F.exists("_removed.removed", lambda p: (p["first_line"] <= n) & (n <= p["last_line"]))
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, n: ~gone(n)), "\n")
-    rows = docs.drop("removed").withColumn("_version", version)
-    matched = rows.join(removed.select(F.struct("*").alias("_removed")), (F.col(id_col) == F.col("_removed.doc")) & (F.col("_version") == F.col("_removed.version")), "left")
-    return matched.withColumns({
-        text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(rest), "removed": F.col("_removed.removed"),
-    }).drop("_removed", "_version")
+    rows = docs.drop("removed")
+    matched = rows.withColumn("_version", version).join(
+        passages.toDF("_doc", "_of", "removed"), (F.col(id_col) == F.col("_doc")) & (F.col("_version") == F.col("_of")), "left")
+    words = F.when(F.col("removed").isNotNull(), F.regexp_extract_all(text_col, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), F.lit(0)))
+    return (
+        matched.withColumn("_words", words)
+        .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(_remaining(text_col, "_words", "removed")))
+        .select(*rows.columns, "removed")
+    )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

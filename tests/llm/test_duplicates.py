@@ -124,6 +124,31 @@ def test_copies_of_documents_leave_every_line_once(spark):
     assert sorted(left) == sorted({line for t in texts for line in t.split("\n")})
 
 
+def left_by_brute_force(texts: list[str], least: int) -> list[list[str]]:
+    first, left = {}, []
+    for n, text in enumerate(texts):
+        own, gone = text.split(), set()
+        for at in range(len(own) - least + 1):
+            doc, begin = first.setdefault(tuple(own[at: at + least]), (n, at))
+            if doc != n or at >= begin + least:
+                gone.update(range(at, at + least))
+        left.append([w for i, w in enumerate(own) if i not in gone])
+    return left
+
+
+@pytest.mark.parametrize("least", [7, 50])
+def test_passages_inside_lines_equal_brute_force(spark, least):
+    """Passages begin and end mid-line, are just long enough, and share a part with an unrelated text."""
+    rng = random.Random(least)
+    own = lambda: words(rng, rng.randint(0, 30))
+    shared = [words(rng, least + n % 3) for n in range(20)]
+    parts = [s[: least - 1] for s in shared] + shared + [rng.choice(shared) + own() + rng.choice(shared) for _ in range(20)]
+    parts += [["over", "and"] * 60, ["same"] * 130, shared[0] * 4]
+    texts = ["".join(w + rng.choice(["  ", " ", " ", "\n"]) for w in own() + part + own()) for part in parts]
+    found = line_dedup.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), least_words=least)
+    assert [r.text.split() for r in found.orderBy("doc_id").collect()] == left_by_brute_force(texts, least)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert exact_dedup.exact_duplicates(none).count() == 0
