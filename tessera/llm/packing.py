@@ -6,6 +6,9 @@ to its credit (deficit round-robin). A source's credit grows evenly, so the roun
 document follows from the tokens queued before it, and every task can compute it on its own: the
 credits carry over from sequence to sequence and from partition to partition. The documents in
 order of their rounds are then cut at the ends of the sequences, so only the last one is padded.
+
+Documents that come in a training order keep it: at any point of the order, a source's credit is
+what the order has given it up to there, so every document is sent at its own place.
 """
 
 from __future__ import annotations
@@ -86,15 +89,8 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "te
     )
 
 
-def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of tokenised documents (doc_id, source, ids, n_tokens) in their sequences.
-
-    A row per piece: ``doc_id``, ``source``, ``start`` (the document's tokens before it),
-    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and its ``ids``.
-    Every token is in exactly one piece. Documents of a source queue up in a random order that is
-    the same in every run; null is a source of its own. Repeated rows are packed one by one.
-    """
-    documents = stored(documents.select("doc_id", "source", "ids", "n_tokens", F.monotonically_increasing_id().alias("row")), "tokens")
+def _in_turns(documents: DataFrame, tokens: int) -> DataFrame:
+    """(row, n_tokens, position) with all sources in equal shares along the positions."""
     queued = documents.select("row", "doc_id", "n_tokens", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"),
                               block_of("doc_id").alias("block"))
     everything = queued.agg(F.sum("n_tokens")).first()[0] or 0
@@ -105,7 +101,28 @@ def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
         "row", "n_tokens", "queue", "ahead",
         F.ceil((F.col("ahead") + F.col("n_tokens")) / (F.col("share") * tokens)).alias("round")), "rounds")
     part = F.floor(F.col("round") * BLOCKS / (rounds + 1))
-    placed = running_total(turns.withColumn("part", part), "n_tokens", "part", ["round", "queue", "ahead"], name="position")
+    return running_total(turns.withColumn("part", part), "n_tokens", "part", ["round", "queue", "ahead"], name="position")
+
+
+def _in_order(documents: DataFrame, order: str) -> DataFrame:
+    """(row, n_tokens, position) with the documents in the order of a column."""
+    ranges = documents.select("row", "n_tokens", F.col(order).alias("at")).repartitionByRange("at")
+    return running_total(stored(ranges.withColumn("part", F.spark_partition_id()), "order"), "n_tokens", "part", ["at", "row"], name="position")
+
+
+def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | None = None) -> DataFrame:
+    """The pieces of tokenised documents (doc_id, source, ids, n_tokens) in their sequences.
+
+    A row per piece: ``doc_id``, ``source``, ``start`` (the document's tokens before it),
+    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and its ``ids``.
+    Every token is in exactly one piece. Documents follow each other by the column ``order``.
+    Without one, each source has the same share all along, and its documents queue up in a random
+    order that is the same in every run; null is a source of its own. Repeated rows are packed one
+    by one.
+    """
+    columns = ["doc_id", "source", "ids", "n_tokens", *([order] if order else [])]
+    documents = stored(documents.select(*columns, F.monotonically_increasing_id().alias("row")), "tokens")
+    placed = _in_order(documents, order) if order else _in_turns(documents, tokens)
 
     size, begin = F.lit(tokens), F.col("position")
     last = F.floor((begin + F.col("n_tokens") - 1) / size)
@@ -132,13 +149,14 @@ def ids_crc32(ids: pd.Series) -> pd.Series:
     return ids.map(lambda x: crc32(np.frombuffer(x, "<u2").astype("<u4").tobytes())).astype("int64")
 
 
-def packed_texts(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2) -> DataFrame:
-    """Pieces of ``docs`` (doc_id, source, text) with a checksum in place of their ids.
+def packed_texts(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, order: str | None = None) -> DataFrame:
+    """Pieces of ``docs`` (doc_id, source, text, ``order``) with a checksum in place of their ids.
 
     The vocabulary is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names by default.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed(tokenised(docs.select("doc_id", "source", "text"), vocabulary, end_id)).select(
+    columns = ["doc_id", "source", "text", *([order] if order else [])]
+    return packed(tokenised(docs.select(*columns), vocabulary, end_id), order=order).select(
         "doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
 
 

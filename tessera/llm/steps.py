@@ -24,6 +24,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_order() -> Column:
+    """Sorts the rows of a table read from Spark's files as they were when it was written.
+
+    Reading alone does not keep the order: Spark deals out files by size.
+    """
+    name = F.col("_metadata.file_name")
+    return F.struct(F.regexp_extract(name, r"part-(\d+)", 1).cast("int").alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def block_of(*cols: str) -> Column:
     """A block number from the values of ``cols``, the same in every run."""
     return F.pmod(F.xxhash64(*cols), F.lit(BLOCKS))

@@ -68,6 +68,17 @@ def test_sources_keep_their_share_along_the_sequences(spark):
     assert len(small) == 200 and small.between(150, 350).all()
 
 
+def test_packing_keeps_the_training_order(spark, vocabularies, tmp_path):
+    """One source fades out, and documents come again in a second pass."""
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    reads = [n for _ in range(2) for n in range(1500)]
+    rows = [(at, n, "early" if at % 3000 < 1000 else "late", "word " * (n % 40)) for at, n in enumerate(reads)]
+    mix = spark.createDataFrame(rows, "at long, doc_id long, source string, text string").repartitionByRange(7, "at").sortWithinPartitions("at")
+    mix.drop("at").write.parquet(f"{tmp_path}/mix")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mix"), "").where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [(p.doc_id, p.source) for p in pieces] == [(n, source) for _, n, source, _ in rows]
+
+
 def test_vectors_found_are_the_nearest(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
