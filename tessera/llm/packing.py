@@ -150,16 +150,16 @@ def ids_crc32(ids: pd.Series) -> pd.Series:
 
 
 def packed_texts(docs: DataFrame, vocabulary: str | None = None, end_id: int = 2, order: str | None = None) -> DataFrame:
-    """Pieces of ``docs`` (doc_id, source, text, ``order``) with a checksum in place of their ids.
+    """The pieces of ``docs`` (doc_id, source, text, ``order``) with their token ids, 16 bits each.
 
     The vocabulary is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names by default.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     columns = ["doc_id", "source", "text", *([order] if order else [])]
-    return packed(tokenised(docs.select(*columns), vocabulary, end_id), order=order).select(
-        "doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+    return packed(tokenised(docs.select(*columns), vocabulary, end_id), order=order)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packed_texts(read_table(spark, data_dir, "documents"))
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    return packed_texts(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")

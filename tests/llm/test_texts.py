@@ -79,6 +79,17 @@ def test_packing_keeps_the_training_order(spark, vocabularies, tmp_path):
     assert [(p.doc_id, p.source) for p in pieces] == [(n, source) for _, n, source, _ in rows]
 
 
+def test_pipeline_ends_in_token_ids(spark, vocabularies, tmp_path):
+    from tokenizers import Tokenizer
+
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    library, texts = Tokenizer.from_file(f"{vocabularies}/word_bpe_49k.json"), ["one two three", "It was long " * 2000, ""]
+    spark.createDataFrame([(n, "a", t) for n, t in enumerate(texts)], "doc_id long, source string, text string").coalesce(1).write.parquet(f"{tmp_path}/mix")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mix"), "").orderBy("sequence_id", "offset").collect()
+    ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u2").tolist()
+    assert ids == [i for t in texts for i in [*library.encode(t, add_special_tokens=False).ids, 2]]
+
+
 def test_vectors_found_are_the_nearest(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
