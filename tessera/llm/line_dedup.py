@@ -10,10 +10,11 @@ compared with its own first occurrence, so no other document that shares a part
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.steps import stored
 from tessera.sources.tables import read_table
 
 #: Passages of so many words or more are deleted when they repeat.
@@ -27,15 +28,14 @@ def _hashed_words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), F.lit(0)), lambda word: F.xxhash64(word))
 
 
-def _run(begin: Column, length: int) -> Column:
-    """The hashes of ``length`` words from ``begin`` on."""
-    return F.slice("words", begin + 1, length)
+def _hash_at(values: str, begin: Column, offsets: Iterable[int]) -> Column:
+    return F.xxhash64(*[F.get(values, begin + n) for n in offsets])
 
 
 def landmarks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The landmarks of all stretches of ``least_words`` words in documents (doc, version, text).
 
-    A row per landmark: its hash ``mark``, and ``first`` and ``last``, the words at which the
+    A row per landmark: ``mark``, a hash of every third of its words, and ``first`` and ``last``, the words at which the
     stretches with this landmark begin. A stretch without a picked word in its first half has the
     landmark that begins in its middle. Every stretch has exactly one.
     """
@@ -43,7 +43,7 @@ def landmarks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     reach = least_words - length  # a landmark begins at most so many words after its stretch
     final = F.size("words") - least_words
     picked = F.filter(F.sequence(F.lit(0), final + reach), lambda n: F.get("words", n) % PICKED == 0)
-    mark = lambda at, first, last: F.struct(F.xxhash64(_run(at, length)).alias("mark"), first.alias("first"), last.alias("last"))
+    mark = lambda at, first, last: F.struct(_hash_at("words", at, range(0, length, 3)).alias("mark"), first.alias("first"), last.alias("last"))
 
     def up_to(at: Column, n: Column) -> Column:
         """Landmarks of the stretches that begin after the picked word before ``at``, up to ``at``."""
@@ -68,19 +68,24 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Earlier is a smaller ``doc`` or a word further up. A stretch that overlaps its own first
     occurrence stays, so one round of a text that goes in circles is left.
     """
-    marks = stored(landmarks(docs, least_words), "landmarks")
-    frequent = marks.groupBy("mark").count().where("count > 1").select("mark")
-    asked = marks.join(frequent, "mark", "left_semi").groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-
+    marks = landmarks(docs, least_words).withColumn("n", F.count("*").over(Window.partitionBy("mark"))).where("n > 1")
+    asked = marks.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    # hashes of ever longer runs of words, each made of four shorter ones
+    runs = docs.join(asked, ["doc", "version"]).select("doc", "version", "spans", _hashed_words("text").alias("words"))
+    length = 1
+    while length * 4 < least_words:
+        offsets = [length * n for n in range(4)]
+        runs = runs.withColumn("words", F.transform("words", lambda _, at: _hash_at("words", at, offsets)))
+        length *= 4
+    offsets = [*range(0, least_words - length, length), least_words - length]
     begins = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
-    stretch = lambda at: F.struct(at.alias("at"), F.xxhash64(_run(at, least_words)).alias("h"), F.hash(_run(at, least_words)).alias("check"))
-    stretches = stored(
-        docs.join(asked, ["doc", "version"]).select("doc", "version", "spans", _hashed_words("text").alias("words"))
-        .select("doc", "version", F.explode(F.transform(begins, stretch)).alias("found")).select("doc", "version", "found.*"), "stretches")
+    stretch = lambda at: F.struct(at.alias("at"), _hash_at("words", at, offsets).alias("h"), F.hash(*[F.get("words", at + n) for n in offsets]).alias("check"))
+    stretches = runs.select("doc", "version", F.explode(F.transform(begins, stretch)).alias("found")).select("doc", "version", "found.*")
+    earlier = Window.partitionBy("h", "check").orderBy("doc", "at", "version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.struct("doc", "at", "version")
-    first = stretches.groupBy("h", "check").agg(F.min(place).alias("source"), F.max(place).alias("final")).where("source != final").drop("final")
     overlaps = (F.col("doc") == F.col("source.doc")) & (F.col("version") == F.col("source.version")) & (F.col("at") < F.col("source.at") + least_words)
-    later = stretches.join(first, ["h", "check"]).where((place != F.col("source")) & ~overlaps)
+    later = stretches.withColumn("source", F.first(place).over(earlier)).where((place != F.col("source")) & ~overlaps)
 
     # stretches that overlap or touch are one passage
     gap = lambda a, b: F.coalesce(b - a > least_words, F.lit(True))
