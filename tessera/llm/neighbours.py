@@ -22,6 +22,8 @@ from tessera.sources.tables import read_table
 DIRECTIONS, BITS = 6, 4
 #: Vectors of a curve that are compared in one go.
 STRETCH = 1024
+#: Queries that a task holds against a stretch.
+QUERIES = 16_384
 #: The positions of the curve are fitted to so many vectors at most.
 SAMPLE = 10_000
 
@@ -77,6 +79,19 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
+def asked_stretches(queries: DataFrame, last: int, reach: int) -> tuple[DataFrame, int]:
+    """``queries`` (point, curve, stretch) with a row for each stretch within ``reach``, up to ``last``.
+
+    The queries that meet in a stretch are dealt into blocks of about ``QUERIES`` at most, so that a
+    task's share does not grow with the table. Adds ``block`` and returns the number of blocks.
+    """
+    around = Window.partitionBy("curve").orderBy("stretch").rangeBetween(-reach, reach)
+    crowds = queries.groupBy("curve", "stretch").count().select(F.sum("count").over(around).alias("n"))
+    blocks = (crowds.agg(F.max("n")).first()[0] or 0) // QUERIES + 1
+    near = F.sequence(F.greatest(F.lit(0), F.col("stretch") - reach), F.least(F.lit(last), F.col("stretch") + reach))
+    return queries.withColumns({"stretch": F.explode(near), "block": F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int")}), blocks
+
+
 def nearest(table: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
             curves: int = 16, window: float = 0.1) -> DataFrame:
     """The ``k`` nearest rows by cosine for each row that ``is_query`` (a condition on ``id``) holds for.
@@ -114,20 +129,23 @@ def nearest(table: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
         reach = int(np.ceil(last * window / 2)) if last else 0
 
         vectors = points.select("point", "vector")
-        asked = on_curve.join(queries.select("point").distinct(), "point").withColumn(
-            "stretch", F.explode(F.sequence(F.greatest(F.lit(0), F.col("stretch") - reach), F.least(F.lit(last), F.col("stretch") + reach))))
+        asked, blocks = asked_stretches(on_curve.join(queries.select("point").distinct(), "point"), last, reach)
 
         def compare(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
             if not len(asked) or not len(there):
                 return pd.DataFrame({"query_point": [], "point": [], "score": []})
-            a, b = np.stack(asked["vector"]), np.stack(there["vector"])
-            score = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)
-            best = np.lexsort((np.broadcast_to(there["point"], score.shape), -score))[:, : k + 1]
-            return pd.DataFrame({"query_point": np.repeat(asked["point"].to_numpy(), best.shape[1]),
-                                 "point": there["point"].to_numpy()[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()})
-
-        there = on_curve.join(vectors, "point").toDF("point", "on", "at", "vector")
-        found = asked.join(vectors, "point").groupBy("curve", "stretch").cogroup(there.groupBy("on", "at")).applyInPandas(compare, result)
+            b, found = np.stack(there["vector"]), []
+            for at in range(0, len(asked), STRETCH):
+                some = asked.iloc[at: at + STRETCH]
+                a = np.stack(some["vector"])
+                score = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)
+                best = np.lexsort((np.broadcast_to(there["point"], score.shape), -score))[:, : k + 1]
+                found.append(pd.DataFrame({"query_point": np.repeat(some["point"].to_numpy(), best.shape[1]),
+                                           "point": there["point"].to_numpy()[best].ravel(), "score": np.take_along_axis(score, best, 1).ravel()}))
+            return pd.concat(found)
+
+        there = on_curve.join(vectors, "point").toDF("point", "on", "at", "vector").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = asked.join(vectors, "point").groupBy("curve", "stretch", "block").cogroup(there.groupBy("on", "at", "part")).applyInPandas(compare, result)
     else:
         found = rows.sparkSession.createDataFrame([], result)
 

@@ -108,6 +108,23 @@ def test_vectors_found_are_the_nearest(spark):
     assert found[found.query_id == 500].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_queries_of_a_stretch_are_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES", 500)
+    queries = spark.range(6000).select(F.col("id").alias("point"), F.lit(0).alias("curve"), (F.col("id") % 3).alias("stretch"))
+    asked, blocks = neighbours.asked_stretches(queries, last=9, reach=1)
+    sizes = asked.groupBy("stretch", "block").count().toPandas()
+    assert blocks == 13 and sizes["count"].max() < 2 * 500 and sizes["count"].sum() == 2000 * (2 + 3 + 3)
+
+
+def test_blocks_of_queries_find_the_same_neighbours(spark, monkeypatch):
+    rows = [(n, v.tolist()) for n, v in enumerate(np.random.default_rng(2).normal(size=(2500, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = lambda: neighbours.nearest(table, F.col("id") % 50 == 0, curves=2).orderBy("query_id", "rank").collect()
+    whole = found()
+    monkeypatch.setattr(neighbours, "QUERIES", 10)
+    assert found() == whole and len(whole) == 250
+
+
 def test_mix_meets_its_targets(spark):
     sizes = spark.createDataFrame(documents(600), DOCS).select(F.col("doc_id").alias("id"), "source", mixing.words_in("text").alias("size"))
     mixed = mixing.mixed_order(sizes).toPandas()
