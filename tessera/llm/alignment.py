@@ -29,10 +29,10 @@ from tessera.llm.steps import stored
 from tessera.llm.token_counts import PIECES, _byte_letters
 from tessera.sources.tables import read_table
 
-#: Texts are aligned together up to so many bytes; a longer text is aligned alone.
-CHUNK_BYTES = 1 << 22
+#: A chunk takes texts until it has so many bytes.
+CHUNK_BYTES = 1 << 20
 #: Entries of a product that are held at once.
-ENTRIES = 1 << 22
+ENTRIES = 1 << 19
 #: A linked pair and a document of its chunk share 64 bits: 20 for each id, 23 for the document.
 _ID, _DOC = 20, 23
 
@@ -47,12 +47,12 @@ class Incidence(NamedTuple):
 def spans(lengths: np.ndarray) -> Incidence:
     """Rows that cover so many columns each, one row after the other."""
     starts = np.concatenate(([0], np.cumsum(lengths)))
-    return Incidence(starts, np.arange(starts[-1]))
+    return Incidence(starts, np.arange(starts[-1], dtype=np.int32))
 
 
 def owners(lengths: np.ndarray) -> Incidence:
     """The transpose of ``spans``: for each column, the row that covers it."""
-    return Incidence(np.arange(int(np.sum(lengths)) + 1), np.repeat(np.arange(len(lengths)), lengths))
+    return Incidence(np.arange(int(np.sum(lengths)) + 1, dtype=np.int32), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths))
 
 
 def product(a: Incidence, b: Incidence) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -101,12 +101,12 @@ class Tokenizers:
         # ids as text with what follows them: "," inside a group, then "|" after its last id of a, ";" after its last of b
         self.names = np.array([f"{n}{sign}" for size, signs in ((len(self.a_lengths), ",|"), (len(pieces), ",;")) for sign in signs for n in range(size)], object)
 
-    def __call__(self, text: str) -> tuple[list[int], list[int]] | None:
-        """The ids of both, or nothing for an empty text or one that a tokenizer changes."""
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both; none for an empty text or one that a tokenizer changes."""
         spaced = f" {text}".encode()
         a, b = self.a.encode_ordinary(f" {text}"), self.b.encode(text)
         same = text and b"".join(map(self.b_bytes.__getitem__, b)) == spaced == self.a.decode_bytes(a)
-        return (a, b) if same else None
+        return np.array(a if same else [], np.int32), np.array(b if same else [], np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -115,10 +115,10 @@ def worker_tokenizers(a: bytes, b: bytes) -> Tokenizers:
     return Tokenizers(a, b)
 
 
-def aligned(ids: list[tuple[list[int], list[int]] | None], tokenizers: Tokenizers) -> dict:
+def aligned(ids: list[tuple[np.ndarray, np.ndarray]], tokenizers: Tokenizers) -> dict:
     """The figures of each text and the linked pairs of all of them."""
-    n_a, n_b = (np.array([len(pair[side]) if pair else 0 for pair in ids]) for side in (0, 1))
-    a, b = (np.array([n for pair in ids if pair for n in pair[side]], np.int64) for side in (0, 1))
+    n_a, n_b = (np.array([len(pair[side]) for pair in ids]) for side in (0, 1))
+    a, b = (np.concatenate([pair[side] for pair in ids]).astype(np.int64) for side in (0, 1))
     length_a, length_b = tokenizers.a_lengths[a], tokenizers.b_lengths[b]
     doc_a, doc_b = np.repeat(np.arange(len(ids)), n_a), np.repeat(np.arange(len(ids)), n_b)
 
@@ -180,12 +180,12 @@ def alignment_chunks(docs: DataFrame, a_file: str, b_file: str, id_col: str = "d
 
         for batch in batches:
             for doc, text in zip(batch["id"], batch["text"]):
-                if ids and size + len(text) > CHUNK_BYTES:
-                    yield chunk_row()
-                    ids, tokens, size, chunk = [], [], 0, chunk + 1
                 ids.append(doc)
                 tokens.append(tokenizers(text))
-                size += len(text) + 64
+                size += len(text.encode()) + 64
+                if size >= CHUNK_BYTES:
+                    yield chunk_row()
+                    ids, tokens, size, chunk = [], [], 0, chunk + 1
         if ids:
             yield chunk_row()
 
