@@ -181,11 +181,6 @@ def filter_above(df: DataFrame, column: str = "value", threshold: float = 0.0) -
     return df.filter(F.col(column) > F.lit(threshold))
 
 
-def count_rows(df: DataFrame, alias: str = "count") -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def count_cells(grids: DataFrame) -> DataFrame:
     """Number of cells flattening would give, computed without flattening.
 
@@ -347,22 +342,34 @@ def transpose(grids: DataFrame) -> DataFrame:
 
 
 def indexed_cells(grids: DataFrame) -> DataFrame:
-    """Cells with their positions: id, rev, row_index, col_index, yAxis, xAxis, value.
-
-    The same cells as ``grid_to_cells`` (shape errors fail the same way), one narrow stage.
-    """
+    """The cells of ``grid_to_cells`` with their positions in the matrix, which tell apart cells
+    with equal labels: id, rev, row_index, col_index, name, yAxis, xAxis, value, updated_at."""
     rows = grids.select(
-        "id", "rev", F.col("yAxis").alias("_y"), F.col("xAxis").alias("_x"), F.posexplode("value").alias("row_index", "_row")
-    )
+        "id", "rev", "name", "updated_at", F.col("yAxis").alias("_y"), F.col("xAxis").alias("_x"),
+        F.posexplode(_checked_matrix("yAxis", "xAxis", "value")).alias("row_index", "_row"))
     row = F.col("_row")
     cells = rows.select(
-        "id",
-        "rev",
-        "row_index",
-        label_at("_y", "row_index").alias("yAxis"),
-        F.posexplode(F.transform("_x", lambda x, j: F.struct(x.alias("x"), row[j].alias("v")))).alias("col_index", "_c"),
-    )
-    return cells.select("id", "rev", "row_index", "col_index", "yAxis", F.col("_c.x").alias("xAxis"), F.col("_c.v").alias("value"))
+        "id", "rev", "row_index", "name", label_at("_y", "row_index").alias("yAxis"), "updated_at",
+        F.inline(F.transform("_x", lambda x, j: F.struct(j.alias("col_index"), x.alias("xAxis"), row[j].alias("value")))))
+    return cells.select("id", "rev", "row_index", "col_index", "name", "yAxis", "xAxis", "value", "updated_at")
+
+
+def newest_checked(grids: DataFrame) -> DataFrame:
+    """The row with the highest rev of each id, copies collapsed. A shape error in any row fails,
+    also in one that a newer revision replaces."""
+    right = F.when(shape_status() == STATUS_ERROR, F.raise_error(F.lit(SHAPE_ERROR)).cast("int")).otherwise(F.lit(0))
+    row = F.struct(*[F.col(c) for c in grids.columns])
+    # ranks are compared for every row, so every shape is checked
+    return grids.groupBy("id").agg(F.max_by(row, F.struct("rev", right.alias("right"))).alias("_row")).select("_row.*")
+
+
+def cells_or_mark(grids: DataFrame) -> DataFrame:
+    """The indexed cells of ``grids``, and for a grid without cells one row without positions."""
+    nothing = lambda kind: F.lit(None).cast(kind)
+    marks = grids.where(shape_status() == STATUS_EMPTY).select(
+        "id", "rev", nothing("int").alias("row_index"), nothing("int").alias("col_index"), "name", nothing("string").alias("yAxis"),
+        nothing("string").alias("xAxis"), nothing("double").alias("value"), "updated_at")
+    return indexed_cells(grids).unionByName(marks)
 
 
 def _changed_cells() -> Column:

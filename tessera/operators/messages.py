@@ -1,5 +1,4 @@
-"""Operators on key/value messages: building payloads, compaction, key statistics,
-de-duplication and the partition spread of round-robin publishing."""
+"""Operators on key/value messages: building and reading payloads, compaction, key statistics."""
 
 from __future__ import annotations
 
@@ -26,6 +25,33 @@ def json_text(*cols: str) -> Column:
     )
 
 
+#: White space that JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+#: How the parser names the types of JSON numbers.
+_NUMBERS = r"^(BIGINT|DOUBLE|DECIMAL.*)$"
+
+
+def json_members(value: Column, members: dict[str, str]) -> Column:
+    """The named members of a text that is one whole JSON object, as a struct; NULL for any other text.
+
+    ``members`` gives each member's kind: ``string``, ``long`` (a number without fraction or exponent
+    that fits 64 bits) or ``double`` (any number). A member that is absent or of another kind is NULL.
+    """
+    # The parser ignores what follows the first value. Text that follows it could go on either in an
+    # array or in an object, never in both, so a text that fits both has nothing after its value.
+    inside = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"":'), value, F.lit("}"))).isNotNull() & inside.isNotNull()
+    is_object = F.ltrim(value, F.lit(JSON_SPACE)).startswith("{")
+
+    def member(name: str, kind: str) -> Column:
+        path = f"$[0]['{name}']"
+        found = F.schema_of_variant(F.try_variant_get(inside, path, "variant"))
+        fits = {"string": found == "STRING", "long": found == "BIGINT", "double": found.rlike(_NUMBERS)}[kind]
+        return F.when(fits, F.try_variant_get(inside, path, kind)).alias(name)
+
+    return F.when(whole & is_object, F.struct(*[member(name, kind) for name, kind in members.items()]))
+
+
 def compact(messages: DataFrame, key: str = "key", order: tuple[str, ...] = ("created_at", "msg_id")) -> DataFrame:
     """The compacted view of a topic: per non-NULL key the latest record by ``order``;
     a key whose latest value is NULL (a tombstone) is deleted."""

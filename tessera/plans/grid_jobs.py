@@ -8,7 +8,7 @@ which reads the table once and sends at most one row per grid and task to the sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import positive
@@ -229,6 +229,32 @@ def approx_cell_value_quantiles(
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("value").cast("double"))
 
 
+def store_positive_cells(spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.0) -> DataFrame:
+    """The whole grid job in one pass: the cells above ``threshold`` are written to ``output`` (a new
+    folder), and all cells are counted on their way there. Returns one row, ``count`` of all cells
+    and ``stored`` ones."""
+    output = output or f"{fresh_dir(spark, 'positive-cells')}/cells"
+    seen = Observation()
+    cells = grid_cells(spark, data_dir).observe(seen, F.count(F.lit(1)).alias("count"))
+    G.filter_above(cells, "value", threshold).write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output).agg(F.count(F.lit(1)).alias("stored")).select(
+        F.lit(seen.get.get("count", 0)).cast("long").alias("count"), "stored")
+
+
+STORE_POSITIVE_CELLS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS count, CAST(count(*) FILTER (WHERE value > 0) AS BIGINT) AS stored FROM ({GRID_CELLS_SQL})
+"""
+
+#: The cells that the stream over all revisions leaves.
+CURRENT_GRID_CELLS_SQL = f"""
+WITH r AS (SELECT *, unnest(generate_series(1, len(value))) AS i FROM ({_LATEST_SQL})),
+     c AS (SELECT *, unnest(generate_series(1, len(xAxis))) AS j FROM r)
+SELECT id, rev, CAST(i - 1 AS INTEGER) AS row_index, CAST(j - 1 AS INTEGER) AS col_index, name,
+       yAxis[i] AS yAxis, xAxis[j] AS xAxis, value[i][j] AS value, updated_at
+FROM c
+"""
+
+
 def publish_positive_cells(
     spark: SparkSession,
     data_dir: str,

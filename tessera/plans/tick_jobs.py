@@ -140,9 +140,9 @@ def activity_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_stocks_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day, the number of distinct stocks, estimated with HyperLogLog++."""
-    ticks = _ticks(spark, data_dir).filter(F.col("stock").isNotNull())
-    return ticks.groupBy(F.to_date("timestamp").alias("day")).agg(
+    """Per UTC day with ticks, the number of distinct stocks, estimated with HyperLogLog++. Ticks
+    without a stock do not count as one; a day that has no others gives 0."""
+    return _ticks(spark, data_dir).groupBy(F.to_date("timestamp").alias("day")).agg(
         F.approx_count_distinct("stock", rsd).alias("stocks")
     )
 

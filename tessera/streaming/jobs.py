@@ -17,12 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tessera.operators import grids as G
 from tessera.operators.lines import derive_enriched
 from tessera.operators.messages import json_text, kv_messages
+from tessera.operators.numbering import numbered
 from tessera.operators.records import bind_record
 from tessera.operators.ticks import TICK_RECORD
+from tessera.session import fresh_dir
+from tessera.sinks.keyed_table import merge_by_key, read_current, replace_by_key
 from tessera.sinks.topics import topic_stream_writer
 from tessera.sources.csv_files import csv_stream
 from tessera.streaming import state as S
-from tessera.streaming.runs import BatchTable
+from tessera.streaming.runs import BatchTable, run_numbered
 
 TICK_FILE_SCHEMA = "tick_id BIGINT, timestamp TIMESTAMP, stock STRING, price BIGINT, received_at TIMESTAMP"
 # Landed files carry timestamps to the microsecond.
@@ -207,18 +210,50 @@ def publish_tick_stream(
     return writer.queryName("publish_tick_stream").trigger(processingTime=TRIGGER_EVERY)
 
 
+def _grid_files(spark: SparkSession, landing: str, files_per_trigger: int | None) -> DataFrame:
+    """The grid revisions landing as parquet files."""
+    grids = spark.readStream.schema(G.GRID_SCHEMA)
+    if files_per_trigger:
+        grids = grids.option("maxFilesPerTrigger", files_per_trigger)
+    return grids.parquet(landing)
+
+
 def stream_grid_cells(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int | None = 1, threshold: float = 0.0
 ) -> DataStreamWriter:
     """Grid revisions landing as parquet files, flattened to their positive cells with no
     state across rows, appended to a parquet table."""
-    grids = spark.readStream.schema(G.GRID_SCHEMA)
-    if files_per_trigger:
-        grids = grids.option("maxFilesPerTrigger", files_per_trigger)
-    cells = G.filter_above(G.grid_to_cells(grids.parquet(landing)), "value", threshold)
+    cells = G.filter_above(G.grid_to_cells(_grid_files(spark, landing, files_per_trigger)), "value", threshold)
     return _file_sink(cells, "stream_grid_cells", sink, checkpoint)
 
 
+def maintain_grid_cells(
+    spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_trigger: int | None = 1
+) -> DataStreamWriter:
+    """A keyed table at ``target`` with the current cells of every grid, kept in step with the
+    revisions that land as parquet files: a higher revision replaces all cells of its grid, any
+    other changes nothing, so files may come in any order and more than once. A revision without
+    cells leaves a mark in the table; ``current_grid_cells`` reads the cells."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        replace_by_key(batch.sparkSession, target, G.newest_checked(batch), ["id"], "rev", G.cells_or_mark)
+
+    return (
+        _grid_files(spark, landing, files_per_trigger).writeStream.queryName("maintain_grid_cells")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=TRIGGER_EVERY)
+    )
+
+
+def current_grid_cells(spark: SparkSession, target: str) -> DataFrame:
+    """The cells that ``maintain_grid_cells`` holds, with their positions in the matrix."""
+    table = read_current(spark, target)
+    if table is None:
+        raise FileNotFoundError(f"no grid revision was merged into {target}")
+    return table.where(F.col("row_index").isNotNull())
+
+
 def stream_enrich_number_files(
     spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int | None = 1
 ) -> DataStreamWriter:
@@ -245,37 +280,38 @@ def continuous_binding(stream: DataFrame, sink_format: str, checkpoint: str, **o
     )
 
 
-def rate_ticks(
-    spark: SparkSession,
-    rows: int,
-    rows_per_second: int = 1,
-    stock: str = "msft",
-    start_ms: int | None = None,
-) -> DataFrame:
-    """A generated stand-in for the tick feed: ``rows`` numbered rows at
-    ``rows_per_second`` (event time advances at that rate), each tagged with ``stock``
-    and bound to the tick record. Uses the rate source's micro-batch variant, so the
-    rows are generated as fast as they are read, in one batch. Each row's timestamp is the
-    time at which a feed of that rate would have made it, had it begun at ``start_ms``; by
-    default it began early enough to make its last row now."""
-    import time
-
-    start_ms = int(time.time() * 1000 - rows * 1000 / rows_per_second) if start_ms is None else start_ms
-    per_batch = max(1, rows)
-    raw = (
-        spark.readStream.format("rate-micro-batch")
-        .option("rowsPerBatch", per_batch)
-        .option("advanceMillisPerBatch", int(per_batch * 1000 / rows_per_second))
-        .option("numPartitions", max(1, spark.sparkContext.defaultParallelism))
-        .load()
-    )
-    step_us = int(1_000_000 / rows_per_second)
-    start_us = int(start_ms) * 1000
-    return raw.filter(F.col("value") < F.lit(rows)).select(
-        F.timestamp_micros(F.lit(start_us) + F.col("value") * F.lit(step_us)).alias("timestamp"),
-        F.col("value").cast("double").alias("value"),
-        F.lit(stock).alias("stock"),
-    )
+def rate_ticks(spark: SparkSession, rows: int, sink: str, checkpoint: str, rows_per_second: int = 1, stock: str = "msft") -> DataFrame:
+    """A live stand-in for the tick feed: ``rows`` rows from Spark's rate source, each with the time
+    it was generated, its number as ``value`` and the constant ``stock``, bound to the tick record.
+    They go to a per-batch table at ``sink``; the stream stops after the last one. Returns the table."""
+    table = BatchTable(sink, lambda batch: batch.select("timestamp", F.col("value").cast("double").alias("value"), F.lit(stock).alias("stock")))
+    run_numbered(rate_stream(spark, rows_per_second), rows, table, checkpoint, name="rate_ticks")
+    return table.all_rows(spark).drop("batch") if rows else spark.createDataFrame([], "timestamp timestamp, value double, stock string")
+
+
+def replay_ticks(
+    spark: SparkSession, ticks: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], rows_per_second: int = 1
+) -> None:
+    """Send recorded ticks as a live feed, in the order in which they were received.
+
+    Spark's rate source sets the pace: its rows are numbered and carry the time they were generated
+    (``emitted_at``), and each takes along the tick with its number (``seq``). ``write`` gets the
+    batches, as in ``foreachBatch``; the stream stops once every tick is sent. Only the part of the
+    recording that a batch needs is read for it.
+    """
+    recorded = bind_record(numbered(ticks, ["received_at", "tick_id"]).drop("received_at"), TICK_RECORD, {"price": "value"}, keep_extra=True)
+    path = f"{fresh_dir(spark, 'recorded-ticks')}/ticks"
+    recorded.write.parquet(path)
+    recorded = spark.read.parquet(path)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        low, high = batch.agg(F.min("value"), F.max("value")).first()
+        if low is not None:
+            due = recorded.where(F.col("seq").between(low, high))
+            write(due.join(batch.select(F.col("value").alias("seq"), F.col("timestamp").alias("emitted_at")), "seq").select(
+                "seq", "emitted_at", "tick_id", "timestamp", "stock", "value"), batch_id)
+
+    run_numbered(rate_stream(spark, rows_per_second), recorded.count(), send, checkpoint, name="replay_ticks")
 
 
 def latest_prices(
@@ -284,8 +320,6 @@ def latest_prices(
     """Each micro-batch of landed ticks merged into a table keyed by stock, holding the
     priced tick with the greatest (timestamp, tick_id): a late tick never replaces a
     newer one, and merging a file twice changes nothing."""
-    from tessera.sinks.keyed_table import merge_by_key
-
     ticks = tick_files(spark, landing, files_per_trigger).filter(
         F.col("stock").isNotNull() & F.col("price").isNotNull()
     )

@@ -1,6 +1,6 @@
 """Running stream queries to completion and an idempotent per-batch table sink.
 
-``run_available`` drains whatever input exists (``availableNow``) and stops; the same
+``run_numbered`` runs a live source for a given number of rows. ``run_available`` drains whatever input exists (``availableNow``) and stops; the same
 query started again from its checkpoint carries on with files that landed since. A
 processing-time state timeout keeps scheduling empty batches, so while draining, empty
 batches are switched off for the session and timeouts fire in batches that have data.
@@ -13,6 +13,7 @@ of the table: per key, the row of the highest batch.
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable
 
@@ -41,6 +42,38 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, timeout_s: floa
     return query
 
 
+def run_numbered(
+    stream: DataFrame, rows: int, write: Callable[[DataFrame, int], None], checkpoint: str, number: str = "value", name: str | None = None,
+    timeout_s: float = 1800.0,
+) -> None:
+    """Run a live stream whose rows are numbered from 0 by ``number`` until row ``rows - 1`` is written.
+
+    Every batch's rows below ``rows`` are handed to ``write`` with the number of the batch. Started
+    again from its checkpoint, the stream goes on where it stopped.
+    """
+    complete = threading.Event()
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write(batch.where(F.col(number) < rows), batch_id)
+        highest = batch.agg(F.max(number)).first()[0]
+        if highest is not None and highest >= rows - 1:
+            complete.set()
+
+    if rows <= 0:
+        return
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    query = (writer.queryName(name) if name else writer).start()
+    until = time.monotonic() + timeout_s
+    try:
+        while not complete.wait(0.1):
+            if query.exception() is not None:
+                raise RuntimeError(str(query.exception()))
+            if time.monotonic() > until:
+                raise TimeoutError(f"the stream did not send {rows} rows within {timeout_s} s")
+    finally:
+        query.stop()
+
+
 class BatchTable:
     """A ``foreachBatch`` target that keeps each micro-batch's rows in its own folder.
 

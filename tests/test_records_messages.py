@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import json
 
@@ -12,6 +14,7 @@ from pyspark.sql import types as T
 from tessera.operators import messages as M
 from tessera.operators.records import BindError, bind_record
 from tessera.operators.ticks import TICK_RECORD, bind_ticks
+from tessera.plans.message_jobs import payload_tables
 from tessera.sinks.keyed_table import committed_versions, merge_by_key, read_current
 from tessera.sinks.topics import publish, topic_stream_writer, topic_writer
 
@@ -123,3 +126,50 @@ def test_keyed_merge_without_order_replaces(spark, tmp_path):
     merge_by_key(spark, t, spark.createDataFrame([(1, "a"), (2, "b")], schema), ["line_id"])
     merge_by_key(spark, t, spark.createDataFrame([(1, "z")], schema), ["line_id"])
     assert sorted(tuple(r) for r in read_current(spark, t).collect()) == [(1, "z"), (2, "b")]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    t = str(tmp_path / "t")
+    rows = spark.range(500).selectExpr("id", "'old' AS v")
+    merge_by_key(spark, t, rows, ["id"], buckets=16)
+    merge_by_key(spark, t, spark.createDataFrame([(7, "new"), (7, "new")], "id bigint, v string"), ["id"], buckets=5)
+    assert len([d for d in os.listdir(f"{t}/version-000001") if "=" in d]) == 16
+    assert len([d for d in os.listdir(f"{t}/version-000002") if "=" in d]) == 1
+    assert {r.id: r.v for r in read_current(spark, t).collect()} == {n: "new" if n == 7 else "old" for n in range(500)}
+
+
+def test_merging_nothing_leaves_a_table_as_it_is(spark, tmp_path):
+    t = str(tmp_path / "t")
+    none = spark.createDataFrame([], "id bigint, v string")
+    assert merge_by_key(spark, t, none, ["id"]).count() == 0
+    merge_by_key(spark, t, spark.createDataFrame([(1, "a")], "id bigint, v string"), ["id"])
+    assert merge_by_key(spark, t, none, ["id"]).collect() == [(1, "a")]
+
+
+#: Made-up payloads: text, and its kind, seq and amount; None where the text is not one whole object.
+PAYLOADS = {
+    '{"kind":"order","seq":5,"amount":1.5}': ("order", 5, 1.5),
+    ' \n{ "amount" : 7, "other" : [1, {"kind": "inner"}], "seq" : -0, "kind" : "ü" }\t\r': ("ü", 0, 7.0),
+    '{"kind":5,"seq":"5","amount":"1.5"}': (None, None, None),
+    '{"Kind":"x","seq":1.0,"amount":1e2}': (None, None, 100.0),
+    '{"kind":null,"seq":9223372036854775807,"amount":null}': (None, 9223372036854775807, None),
+    '{"kind":"","seq":9223372036854775808,"amount":12345678901234567890123}': ("", None, 12345678901234567890123.0),
+    '{"seq":1e3,"amount":-2.5e-3}': (None, None, -0.0025),
+    '{"kind":true,"amount":false}': (None, None, None),
+    "{}": (None, None, None),
+    **dict.fromkeys([
+        "", " ", "plain text", "5", "null", '"text"', '[{"kind":"x"}]', '{"kind":"x"} x', '{"kind":"x"}{"kind":"y"}', '{"kind":"x"}] [', '{"kind":"x"}} {',
+        '{"kind":"x"}, "b"', '{"kind":"x"}, "b": 1', '{"kind":"x"},', '{"kind":"x"', "{'kind':'x'}", '{"seq":01}', '{"seq":NaN}', '{"a":1,}', '{"kind":"x"}\u00a0', '\ufeff{"kind":"x"}',
+    ]),
+}
+
+
+def test_payloads_load_or_are_set_aside_as_they_are(spark, tmp_path):
+    rows = [(n, None if n % 3 else "k", text) for n, text in enumerate(PAYLOADS)] + [(99, "k", None), (100, "k", '{"kind":"a","kind":"a"}')]
+    messages = spark.createDataFrame(rows + rows, "msg_id bigint, key string, value string").selectExpr("*", "timestamp_seconds(msg_id) AS created_at")
+    loaded, rejected = payload_tables(spark, messages, str(tmp_path / "out"))
+    want = {n: (key, *PAYLOADS[text]) for n, key, text in rows if PAYLOADS.get(text)} | {100: ("k", "a", None, None)}
+    found = loaded.collect()
+    assert len(found) == len(want) and {r.msg_id: (r.key, r.kind, r.seq, r.amount) for r in found} == want
+    assert sorted((r.msg_id, r.key, r.value) for r in rejected.collect()) == sorted(
+        ((n, key, text) for n, key, text in rows if text is not None and n not in want), key=lambda r: r[0])

@@ -11,13 +11,19 @@ from tests.sql_check import duck
 
 def test_distinct_stocks_per_day_within_five_percent(spark, odd_dir):
     exact = dict(duck(odd_dir).sql(
-        "SELECT CAST(timestamp AS DATE), count(DISTINCT stock) FROM ticks WHERE stock IS NOT NULL GROUP BY 1").fetchall())
+        "SELECT CAST(timestamp AS DATE), count(DISTINCT stock) FROM ticks GROUP BY 1").fetchall())
     got = {r.day: r.stocks for r in tick_jobs.approx_distinct_stocks_per_day(spark, odd_dir).collect()}
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
 
 
+def test_a_day_of_ticks_without_stocks_counts_none(spark, tmp_path):
+    rows = [(1, "a", 0), (2, "a", 9), (3, None, 86_400), (4, None, 86_401)]
+    spark.createDataFrame(rows, "tick_id long, stock string, s long").selectExpr("tick_id", "stock", "timestamp_seconds(s) AS timestamp").write.parquet(f"{tmp_path}/ticks.parquet")
+    assert sorted(r.stocks for r in tick_jobs.approx_distinct_stocks_per_day(spark, str(tmp_path)).collect()) == [0, 1]
+
+
 def _rank_ok(values, v, q, slack):
     values = sorted(values)
     target = math.ceil(q * len(values))

@@ -5,6 +5,7 @@ The ticks below are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -161,14 +162,32 @@ def test_ingest_resumes_without_repeats(spark, tmp_path):
     assert {r.timestamp.microsecond for r in rows} == {0}
 
 
-def test_rate_ticks_numbers_every_row(spark, tmp_path):
-    sink, cp = str(tmp_path / "s"), str(tmp_path / "c")
-    writer = SJ.rate_ticks(spark, 25, start_ms=0).writeStream.format("parquet").option("path", sink).option("checkpointLocation", cp)
-    run_available(spark, writer)
-    rows = sorted(spark.read.parquet(sink).collect(), key=lambda r: r.value)
-    assert [r.value for r in rows] == [float(i) for i in range(25)]
-    assert all(r.stock == "msft" for r in rows)
-    assert all(a.timestamp <= b.timestamp for a, b in zip(rows, rows[1:]))
+def test_rate_ticks_carry_the_time_they_were_made(spark, tmp_path):
+    begin = dt.datetime.now()
+    rows = SJ.rate_ticks(spark, 25, str(tmp_path / "s"), str(tmp_path / "c"), 10).orderBy("value").collect()
+    assert [(r.value, r.stock) for r in rows] == [(float(i), "msft") for i in range(25)]
+    times = [r.timestamp for r in rows]
+    assert times == sorted(times) and times[-1] <= dt.datetime.now() and times[0] >= begin - dt.timedelta(seconds=1)
+    assert times[-1] - times[0] >= dt.timedelta(seconds=2)
+
+
+def test_a_replay_sends_every_tick_once_in_order_of_arrival(spark, tmp_path):
+    rows = [(n, None if n % 5 == 0 else "a", n, None if n % 7 == 0 else n * 2, (n * 37) % 50) for n in range(60)]
+    rows += rows[:4]  # re-sent copies
+    ticks = spark.createDataFrame(rows, "tick_id long, stock string, t long, price long, r long").selectExpr(
+        "tick_id", "timestamp_seconds(t) AS timestamp", "stock", "price", "timestamp_seconds(r) AS received_at").repartition(5)
+    late = []
+
+    def write(batch, batch_id, table=BatchTable(str(tmp_path / "sent"))):
+        late.append(batch.where("emitted_at > current_timestamp()").count())
+        table(batch, batch_id)
+
+    SJ.replay_ticks(spark, ticks, str(tmp_path / "checkpoint"), write, 40)
+    found = BatchTable(str(tmp_path / "sent")).all_rows(spark).orderBy("seq").collect()
+    arrived = sorted(rows, key=lambda r: (r[4], r[0]))
+    assert [(r.seq, r.tick_id, r.stock, r.value) for r in found] == [(n, r[0], r[1], r[3] and float(r[3])) for n, r in enumerate(arrived)]
+    times = [r.emitted_at for r in found]
+    assert times == sorted(times) and not any(late)
 
 
 def test_bounded_history_keeps_newest_rows(spark, tmp_path):
