@@ -4,7 +4,8 @@ A window partitioned by key alone sorts each key in one task. A frame of ``frame
 current row and the ``frame - 1`` before it in the key's order) only ever looks back
 ``frame - 1`` rows, so a key with more than ``rows_per_chunk`` rows is cut into chunks of time,
 and each chunk is windowed on its own after it is given the last ``frame - 1`` rows that precede
-it. Every other key is windowed whole.
+it. Every other key is windowed whole. Spark's range partitioning sets the limits of the chunks at
+sampled quantiles, so chunks have about equally many rows however unevenly the times lie.
 
 Finding those rows uses only bounded equi-joins, and only rows of keys that are cut:
 
@@ -40,32 +41,19 @@ def _eq(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def chunk_widths(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
-    """The keys (``_key``) with more than ``rows_per_chunk`` rows, with their first time and the
-    width of a chunk in microseconds, which follows from how densely their rows lie.
-
-    Counts combine on the map side, and the table has at most one row per ``rows_per_chunk`` rows.
-    """
-    t = F.unix_micros(time_col)
-    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last"))
-    width = (F.col("_last") - F.col("_first") + 1) / F.col("_n") * F.lit(float(rows_per_chunk))
-    return counts.where(F.col("_n") > rows_per_chunk).select(
-        "_key", "_first", F.greatest(F.lit(1), width.cast("long")).alias("_width"))
+def frequent_keys(df: DataFrame, key: str, rows_per_chunk: int) -> DataFrame:
+    """The keys (``_key``) with more than ``rows_per_chunk`` rows, and their number of rows.
 
+    Counts combine on the map side, and the table has at most one row per ``rows_per_chunk`` rows."""
+    return df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
 
-def _with_chunks(df: DataFrame, key: str, time_col: str, rows_per_chunk: int) -> DataFrame:
-    """``df`` with the chunk of each row: NULL for keys that are windowed whole.
 
-    The widths are written first, so Spark knows their size when it picks the kind of join.
-    """
-    widths = chunk_widths(df, key, time_col, rows_per_chunk)
-    path = f"{fresh_dir(df.sparkSession, 'chunk-widths')}/rows"
-    widths.write.parquet(path)
-    widths = df.sparkSession.read.schema(widths.schema).parquet(path)
-    at = F.floor((F.unix_micros(time_col) - F.col("_first")) / F.col("_width"))
-    # rows without a time come first in their key's order
-    chunk = F.when(F.col("_width").isNotNull(), F.coalesce(at, F.lit(-1)))
-    return df.join(widths, F.col(key).eqNullSafe(F.col("_key")), "left").select(*df.columns, chunk.alias(_CHUNK))
+def time_chunks(df: DataFrame, key: str, time_col: str, chunks: int) -> DataFrame:
+    """``df`` with the chunk of each row, for about so many chunks of equal size; rows of a key with
+    the same time share one. It is written, so that a row's chunk stays what it is."""
+    path = f"{fresh_dir(df.sparkSession, 'chunks')}/rows"
+    df.repartitionByRange(chunks, key, time_col).withColumn(_CHUNK, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def chunked_frame(
@@ -84,22 +72,32 @@ def chunked_frame(
     """
     back = frame - 1
     cols = df.columns
-    rows = _with_chunks(df, key, order[0], rows_per_chunk)
+    frequent = frequent_keys(df, key, rows_per_chunk)
+    # written, so Spark knows their size when it picks the kind of join
+    path = f"{fresh_dir(df.sparkSession, 'frequent-keys')}/rows"
+    frequent.write.parquet(path)
+    frequent = df.sparkSession.read.schema(frequent.schema).parquet(path)
+    n = frequent.agg(F.sum("_n")).first()[0]
+    by_key = Window.partitionBy(key).orderBy(*order)
+    if not n:
+        return df.withColumns(apply(by_key))
+    is_frequent = F.col(key).eqNullSafe(F.col("_key"))
+    whole = df.join(frequent, is_frequent, "left_anti").withColumns(apply(by_key))
+    rows = time_chunks(df.join(frequent, is_frequent, "left_semi"), key, order[0], -(-n // rows_per_chunk))
 
     # 1. Last `back` rows of every (key, chunk), ranked 1 = last.
     desc = Window.partitionBy(key, _CHUNK).orderBy(*[F.col(c).desc() for c in order])
-    cut = rows.filter(F.col(_CHUNK).isNotNull())
-    tails = cut.withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= back)
+    tails = rows.withColumn("_r", F.row_number().over(desc)).filter(F.col("_r") <= back)
 
     # 2. Chunks of each key in order with running counts of their tail rows.
     per_chunk = tails.groupBy(key, _CHUNK).agg(F.count(F.lit(1)).alias("_t"))
-    by_key = Window.partitionBy(key).orderBy(_CHUNK)
+    in_order = Window.partitionBy(key).orderBy(_CHUNK)
     chunks = per_chunk.select(
         key,
         _CHUNK,
         "_t",
-        F.row_number().over(by_key).alias("_k"),
-        (F.sum("_t").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_t")).alias("_g"),
+        F.row_number().over(in_order).alias("_k"),
+        (F.sum("_t").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_t")).alias("_g"),
     )
 
     # 3. Pair each chunk with up to `back` later chunks of its key, keep the pairs that
@@ -120,4 +118,4 @@ def chunked_frame(
 
     both = rows.withColumn(_CARRY, F.lit(False)).unionByName(carried)
     w = Window.partitionBy(key, _CHUNK).orderBy(*order)
-    return both.withColumns(apply(w)).filter(~F.col(_CARRY)).drop(_CHUNK, _CARRY)
+    return both.withColumns(apply(w)).filter(~F.col(_CARRY)).drop(_CHUNK, _CARRY).unionByName(whole)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.chunked import chunk_widths, chunked_frame
+from tessera.operators.chunked import chunked_frame, frequent_keys, time_chunks
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -50,14 +50,20 @@ def test_chunked_equals_plain(spark, frame, per_chunk):
 
 
 def test_only_keys_above_the_chunk_size_are_cut(spark):
-    widths = chunk_widths(_ticks(spark), "stock", "timestamp", 600).collect()
-    assert [r["_key"] for r in widths] == ["HOT"] and 0 < widths[0]["_width"] < 7200 * 1_000_000
+    assert [r["_key"] for r in frequent_keys(_ticks(spark), "stock", 600).collect()] == ["HOT"]
+
+
+def test_chunks_are_of_equal_size_when_nearly_all_rows_lie_in_one_hour(spark):
+    hour = "if(id % 1000 = 0, id * 25, 1200000 + id / 28)"  # 99.9% of the rows in an hour of a month
+    df = spark.range(100_000).selectExpr("id AS tick_id", "'HOT' AS stock", f"timestamp_seconds({hour}) AS timestamp")
+    sizes = [r["count"] for r in time_chunks(df, "stock", "timestamp", 20).groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 100_000 and len(sizes) >= 15 and max(sizes) <= 2 * 5000
 
 
 def test_thousands_of_keys_can_be_cut(spark):
     df = spark.range(20_000).selectExpr(
         "id as tick_id", "concat('s', id % 2000) as stock", "timestamp_seconds(id) as timestamp", "id as price")
-    got = chunked_frame(df, "stock", ("timestamp", "tick_id"), 2, lambda w: {"prev": F.lag("price").over(w)}, 3)
-    assert chunk_widths(df, "stock", "timestamp", 3).count() == 2000
+    got = chunked_frame(df, "stock", ("timestamp", "tick_id"), 2, lambda w: {"prev": F.lag("price").over(w)}, 9)
+    assert frequent_keys(df, "stock", 9).count() == 2000
     wrong = F.when(F.col("tick_id") < 2000, F.col("prev").isNotNull()).otherwise(~F.col("prev").eqNullSafe(F.col("price") - 2000))
     assert got.count() == 20_000 and got.where(wrong).isEmpty()
