@@ -78,12 +78,16 @@ def tick_history(
     files_per_trigger: int | None = 1,
     idle_timeout: str = "15 seconds",
     max_rows: int | None = None,
+    spread: dict[str, int] | None = None,
+    history: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Ticks keyed by stock as written: each row is appended to its stock's history in
     state (dropped after ``idle_timeout`` without input) and emitted unchanged, in
-    update mode, to a per-batch table at ``sink``."""
+    update mode, to a per-batch table at ``sink``. ``spread`` deals the histories of hot stocks
+    into slices, and ``history`` takes over those of another stream, which may have had another
+    number of state partitions (see ``state.keyed_history``)."""
     ticks = bound_ticks(tick_files(spark, landing, files_per_trigger))
-    out = S.keyed_history(ticks, "stock", idle_timeout, max_rows)
+    out = S.keyed_history(ticks, "stock", idle_timeout, max_rows, spread=spread, history=history)
     return _batch_sink(out, "tick_history", sink, checkpoint)
 
 

@@ -17,11 +17,14 @@ mask, so that no value changes on its way through pandas.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -102,8 +105,10 @@ def _timeout_ms(duration: str | int) -> int:
     return int(float(amount) * scale[unit])
 
 
+#: A tick of a history; ``at`` is the time of the micro-batch that added it.
 HISTORY_ITEM = T.StructType(
     [
+        T.StructField("at", T.LongType()),
         T.StructField("tick_id", T.LongType()),
         T.StructField("ts_us", T.LongType()),
         T.StructField("value", T.DoubleType()),
@@ -132,14 +137,33 @@ class TickHistory(StatefulProcessor):
         self.size = handle.getValueState("size", T.StructType([T.StructField("n", T.LongType())]))
         self.timer = handle.getValueState("timer", T.StructType([T.StructField("at", T.LongType())]))
 
+    def _append(self, ticks: pd.DataFrame, at: Iterable[int]) -> None:
+        values = [None if pd.isna(v) else float(v) for v in ticks["value"]]
+        self.items.appendList(list(zip(at, ticks["tick_id"].astype("int64").tolist(), _micros(ticks["timestamp"]).tolist(), values)))
+
+    def _wait(self, now: int) -> None:
+        """Move the timer that ends the history."""
+        previous = self.timer.get()
+        if previous is not None:
+            self.handle.deleteTimer(previous[0])
+        self.timer.update((now + self.idle_ms,))
+        self.handle.registerTimer(now + self.idle_ms)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Take over what another stream held for the key."""
+        self._append(initialState, initialState["at"].astype("int64").tolist())
+        if self.timer.get() is None:
+            self._wait(timerValues.getCurrentProcessingTimeInMs())
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        added = 0
+        added, now = 0, timerValues.getCurrentProcessingTimeInMs()
         for chunk in rows:
+            if "alive" in chunk:
+                chunk = chunk[~chunk["alive"].astype(bool)]
             if chunk.empty:
                 continue
             chunk = chunk.sort_values("tick_id", kind="stable")
-            values = [None if pd.isna(v) else float(v) for v in chunk["value"]]
-            self.items.appendList(list(zip(chunk["tick_id"].astype("int64").tolist(), _micros(chunk["timestamp"]).tolist(), values)))
+            self._append(chunk, repeat(now))
             added += len(chunk)
             yield chunk[["tick_id", "timestamp", "stock", "value"]]
         if self.max_rows:
@@ -150,12 +174,7 @@ class TickHistory(StatefulProcessor):
                 self.items.put([tuple(r) for r in kept])
                 size = len(kept)
             self.size.update((size,))
-        now = timerValues.getCurrentProcessingTimeInMs()
-        previous = self.timer.get()
-        if previous is not None:
-            self.handle.deleteTimer(previous[0])
-        self.timer.update((now + self.idle_ms,))
-        self.handle.registerTimer(now + self.idle_ms)
+        self._wait(now)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.items.clear()
@@ -168,12 +187,35 @@ class TickHistory(StatefulProcessor):
         pass
 
 
+def _sliced(df: DataFrame, key: str, spread: dict[str, int]) -> DataFrame:
+    """``df`` with the ``slice`` of its key's history that each tick belongs to."""
+    slices = F.coalesce(F.create_map(*[F.lit(x) for pair in spread.items() for x in pair])[F.col(key)], F.lit(1)) if spread else F.lit(1)
+    return df.withColumn("slice", F.pmod(F.xxhash64("tick_id"), slices).cast("int"))
+
+
+def _kept_alive(stream: DataFrame, key: str, spread: dict[str, int]) -> DataFrame:
+    """``stream`` with a row ``alive`` for every slice of the spread keys that a task sees, so that all
+    slices of a key are idle only when the key is."""
+    stream = stream.withColumn("alive", F.lit(False))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            seen = set(batch.column(key).unique().to_pylist()) & set(spread)
+            if seen:
+                yield pa.RecordBatch.from_pylist([{key: k, "slice": n, "alive": True} for k in seen for n in range(spread[k])], batch.schema)
+
+    return stream.mapInArrow(add, T.StructType([T.StructField(f.name, f.dataType) for f in stream.schema]))
+
+
 def keyed_history(
     stream: DataFrame,
     key: str = "stock",
     idle_timeout: str | int = "15 seconds",
     max_rows: int | None = None,
     output_mode: str = "update",
+    spread: dict[str, int] | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Emit each new tick unchanged and append it to its key's history in state.
 
@@ -182,10 +224,21 @@ def keyed_history(
     key. Rows are never revised, so ``output_mode`` may be "update" or "append" (for file
     sinks). List state needs the RocksDB state store, which is selected for the session
     when another provider is configured; it applies to queries started afterwards.
+
+    ``spread`` names keys with very many rows and into how many slices to deal the history of
+    each, so that no task gets all of them; slices are joined when the state is read. A key must
+    not get fewer slices in a restart. ``history`` (see ``snapshots.stored_history``) starts the
+    state with the histories of another stream.
     """
+    if spread and max_rows:
+        raise ValueError("a history with a limit cannot be spread")
     mode = "Append" if output_mode.lower() == "append" else "Update"
-    return _with_rocksdb(stream).select("tick_id", "timestamp", "stock", "value").groupBy(key).transformWithStateInPandas(
-        TickHistory(_timeout_ms(idle_timeout), max_rows), TICK_OUT, mode, "ProcessingTime"
+    ticks = _sliced(_with_rocksdb(stream).select("tick_id", "timestamp", "stock", "value"), key, spread or {})
+    if spread:
+        ticks = _kept_alive(ticks, key, spread)
+    initial = None if history is None else _sliced(history, key, spread or {}).groupBy(key, "slice")
+    return ticks.groupBy(key, "slice").transformWithStateInPandas(
+        TickHistory(_timeout_ms(idle_timeout), max_rows), TICK_OUT, mode, "ProcessingTime", initial
     )
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from tessera.streaming import jobs as SJ
 from tessera.streaming.runs import BatchTable, run_available
-from tessera.streaming.snapshots import history_snapshot
+from tessera.streaming.snapshots import history_snapshot, stored_history
 from tessera.streaming.state import merge_sessions
 
 HEADER = "tick_id,timestamp,stock,price,received_at\n"
@@ -212,6 +212,57 @@ def test_history_state_does_not_depend_on_batch_cuts(spark, tmp_path):
     assert snapshots[0] == snapshots[1] == {"a": [1.0, 3.0, 6.0, 7.0], "b": [None, 5.0], None: [4.0]}
 
 
+def test_a_hot_stock_is_spread_over_tasks_with_the_same_history(spark, tmp_path):
+    rows = [_tick(i, "hot" if i % 2 else f"s{i % 9}", i, i % 60) for i in range(1, 120)]
+    files = [rows[:50], rows[50:90] + rows[85:90], rows[90:]]
+    found = []
+    for name, spread in (("whole", None), ("spread", {"hot": 6, "never seen": 3})):
+        run = Landing(tmp_path / name)
+        for file in files:
+            run.land(*file)
+            run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour", spread=spread))
+        found.append(_history(spark, run))
+        assert BatchTable(run.sink).all_rows(spark).count() == 124
+    assert found[0] == found[1] and len(found[0]["hot"]) == 62
+    state = spark.read.format("statestore").option("stateVarName", "history").load(run.checkpoint)
+    assert state.where("key.stock = 'hot'").select("key.slice").distinct().count() == 6
+    assert state.where("key.stock = 'hot'").select("partition_id").distinct().count() > 2
+
+
+def test_all_slices_live_as_long_as_their_stock_has_ticks(spark, tmp_path):
+    run = Landing(tmp_path)
+
+    def step(*ticks):
+        run.land(*ticks)
+        run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "12 seconds", spread={"a": 4, "b": 4}))
+
+    step(*[_tick(i, "ab"[i % 2], i, i) for i in range(1, 40)])
+    time.sleep(8)
+    step(_tick(50, "a", 50, 50))
+    time.sleep(8)
+    step(_tick(51, "c", 51, 51))
+    left = _history(spark, run)
+    assert len(left["a"]) == 20 and "b" not in left
+
+
+def test_histories_move_to_a_stream_with_more_partitions(spark, tmp_path):
+    rows = [_tick(i, f"s{i % 7}", i, i % 60) for i in range(1, 60)]
+    first, second, whole = (Landing(tmp_path / name) for name in ("first", "second", "whole"))
+    for run, parts in ((first, [rows[:30]]), (whole, [rows[:30], rows[30:33]])):
+        for part in parts:
+            run.land(*part)
+            run_available(spark, SJ.tick_history(spark, run.landing, run.sink, run.checkpoint, 1, "1 hour"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        second.land(*rows[30:33])  # most stocks have no more ticks
+        run_available(spark, SJ.tick_history(spark, second.landing, second.sink, second.checkpoint, 1, "1 hour", history=stored_history(spark, first.checkpoint)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert _history(spark, second) == _history(spark, whole)
+    assert BatchTable(second.sink).all_rows(spark).count() == 3
+
+
 def _late(tick_id, stock, price, day, second):
     """A tick of 2 March at ``second`` that arrives ``day`` days later."""
     return f"{tick_id},2026-03-02T00:00:{second:02d}.000000Z,{stock},{price},2026-03-{2 + day:02d}T00:00:{second:02d}.500000Z\n"
