@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.arrays import positive
+from tessera.functions.arrays import pair_to_struct, positive
 from tessera.operators import grids as G
 from tessera.operators.blobs import grid_blobs as _grid_blobs
 from tessera.session import fresh_dir
@@ -159,6 +159,19 @@ def padded_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.padded_rows(G.matrix_rows(_grids(spark, data_dir)))
 
 
+LABEL_VALUE_ROWS_SQL = """
+SELECT id, rev, CAST(i - 1 AS INTEGER) AS idx, xAxis[j] AS x, value[i][j] AS val
+FROM (SELECT *, unnest(generate_series(1, len(xAxis))) AS j FROM (SELECT *, unnest(generate_series(1, len(value))) AS i FROM grids))
+"""
+
+
+def label_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label / value text pairs of every matrix row as rows, with the value read as a number
+    again: the form for tools that take labelled numbers and no matrices."""
+    pairs = G.explode_array(zip_label_values(spark, data_dir), "zipped", "pair")
+    return pairs.select("id", "rev", "idx", pair_to_struct("pair").alias("cell")).select("id", "rev", "idx", "cell.*")
+
+
 def grid_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per grid revision: matrix rows, columns, row labels and shape status."""
     return G.shape_audit(_grids(spark, data_dir))

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import grids as G
 from tessera.operators import ticks as K
 from tessera.operators.messages import json_text, kv_messages
+from tessera.operators.records import bind_record
+from tessera.sources.csv_files import csv_scan
 from tessera.sources.tables import read_table
 
 QUANTILES = [0.5, 0.9, 0.99]
+#: A row of a tick file.
+LANDED_TICK = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("tick_id", T.LongType()), ("timestamp", T.TimestampType()), ("stock", T.StringType()), ("price", T.LongType()), ("received_at", T.TimestampType()))])
 TICK_COLUMNS = ["tick_id", "timestamp", "stock", "price", "received_at", "source_file"]
 
 
@@ -172,6 +178,13 @@ def stock_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.key_variants(_ticks(spark, data_dir))
 
 
+def scan_tick_files(spark: SparkSession, path: str) -> DataFrame:
+    """The tick files that have landed under ``path`` as one table, for a look at a feed without a
+    stream. Column types are inferred and then bound by name, so a file with prices that are not
+    whole numbers, or without one of the columns, fails."""
+    return bind_record(csv_scan(spark, path), LANDED_TICK)
+
+
 def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks as key/value messages: key the stock, value JSON of id, time and price."""
     ticks = _ticks(spark, data_dir)

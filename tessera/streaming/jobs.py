@@ -12,13 +12,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tessera.operators import grids as G
+from tessera.operators.chunked import chunked_frame
 from tessera.operators.lines import derive_enriched
 from tessera.operators.messages import json_text, kv_messages
 from tessera.operators.numbering import numbered
-from tessera.operators.records import bind_record
+from tessera.operators.records import bind_record, tag_literal
 from tessera.operators.ticks import TICK_RECORD
 from tessera.session import fresh_dir
 from tessera.sinks.keyed_table import merge_by_key, read_current, replace_by_key
@@ -31,6 +33,8 @@ TICK_FILE_SCHEMA = "tick_id BIGINT, timestamp TIMESTAMP, stock STRING, price BIG
 # Landed files carry timestamps to the microsecond.
 TICK_FILE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 NUMBER_FILE_SCHEMA = "name STRING, number INT, line_id BIGINT"
+#: A row of a generated feed, before it is tagged with a stock.
+FEED_RECORD = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.DoubleType())])
 TRIGGER_EVERY = "10 seconds"
 OPEN_SESSIONS = "1 day"
 
@@ -116,6 +120,22 @@ def arrival_moving_average(
     return _batch_sink(S.arrival_moving_average(ticks, "stock", frame), "streaming_moving_average", sink, checkpoint)
 
 
+def crossing_signals(averages: DataFrame, frame: int = 50) -> DataFrame:
+    """The ticks at which a stock's price crosses its moving average: tick_id, stock, received_at,
+    price, movingAverage and ``direction`` (``up`` or ``down``).
+
+    ``averages`` are the rows of ``arrival_moving_average``. Ticks without a price or with one equal
+    to the average are skipped, so directions alternate; a stock's first tick gives no signal.
+    Prices are whole numbers, so one that differs from the mean of at most ``frame`` prices
+    differs by 1 / ``frame`` or more, and rounding cannot make up a crossing.
+    """
+    apart = F.col("price") - F.col("movingAverage")
+    sides = averages.where(F.col("stock").isNotNull() & (F.abs(apart) > 0.5 / frame)).withColumn("_up", apart > 0)
+    last = chunked_frame(sides, "stock", ("received_at", "tick_id"), 2, lambda w: {"_before": F.lag("_up").over(w)})
+    return last.where(F.col("_up") != F.col("_before")).select(
+        "tick_id", "stock", "received_at", "price", "movingAverage", F.when(F.col("_up"), "up").otherwise("down").alias("direction"))
+
+
 def tick_sessions(
     spark: SparkSession,
     landing: str,
@@ -288,7 +308,7 @@ def rate_ticks(spark: SparkSession, rows: int, sink: str, checkpoint: str, rows_
     """A live stand-in for the tick feed: ``rows`` rows from Spark's rate source, each with the time
     it was generated, its number as ``value`` and the constant ``stock``, bound to the tick record.
     They go to a per-batch table at ``sink``; the stream stops after the last one. Returns the table."""
-    table = BatchTable(sink, lambda batch: batch.select("timestamp", F.col("value").cast("double").alias("value"), F.lit(stock).alias("stock")))
+    table = BatchTable(sink, lambda batch: tag_literal(bind_record(batch, FEED_RECORD), "stock", stock))
     run_numbered(rate_stream(spark, rows_per_second), rows, table, checkpoint, name="rate_ticks")
     return table.all_rows(spark).drop("batch") if rows else spark.createDataFrame([], "timestamp timestamp, value double, stock string")
 

@@ -133,6 +133,16 @@ def test_arrival_moving_average_revises_after_a_late_arrival(spark, tmp_path):
     assert got == pytest.approx(_brute_average([t for b in batches for t in b], frame=2))
 
 
+def test_signals_alternate_and_skip_ticks_at_the_average(spark):
+    price = [10, 10, 12, None, 9, 9, 11, 11, 7, 30]
+    average = [10.0, 10.0, 10.0 + 2 / 3, 10.0, 10.25, 9 + 1e-12, 10.0, 10.5, 8.0, 12.0]
+    rows = [(n, stock, n, p, a) for stock in ("a", None) for n, (p, a) in enumerate(zip(price, average))]
+    averages = spark.createDataFrame(rows, "tick_id long, stock string, t long, price long, movingAverage double").selectExpr(
+        "tick_id", "stock", "timestamp_seconds(t) AS received_at", "price", "movingAverage")
+    found = SJ.crossing_signals(averages).orderBy("tick_id").collect()
+    assert [(r.tick_id, r.direction) for r in found] == [(4, "down"), (6, "up"), (8, "down"), (9, "up")]
+
+
 def test_merge_sessions():
     assert merge_sessions([(0, 0, 1), (10, 10, 1), (30, 30, 1)], 15) == [(0, 10, 2), (30, 30, 1)]
     assert merge_sessions([(0, 5, 2), (20, 20, 1), (6, 19, 3)], 15) == [(0, 20, 6)]
