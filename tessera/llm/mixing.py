@@ -57,12 +57,11 @@ def mixed_order(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Seq
                 repeats: int = MOST_REPEATS) -> DataFrame:
     """Narrow rows (id, source, size, anything else) with their part in the mix.
 
-    Adds ``source_size``, ``target``, ``taken`` (words the mix takes, repeats counted) and
-    ``positions``, the times from 0 to 1 at which the document is read as a whole. A source's
+    Adds ``source_size``, ``target``, ``taken`` (the words of all its reads) and ``positions``, the times from 0 to 1 at which the document is read as a whole. A source's
     documents come in a random order that is the same in every run, and again from the start
-    when its target is larger than the source; the last pass ends at the target. A document that
-    the end cuts counts with the words before it and is read if that is at least half of it.
-    Null sources are a source of their own; null and empty texts have size 0 and are read once,
+    when its target is larger than the source. The last pass ends before the first document that
+    would exceed the target; of those it leaves out, the one whose size comes nearest to the
+    words still missing is read as the last. Null sources are a source of their own; null and empty texts have size 0 and are read once,
     at the start of their turn, if their source is read at all.
     """
     rows = stored(sizes.withColumns({
@@ -70,20 +69,26 @@ def mixed_order(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Seq
     targets = source_targets(rows, weights, ramps, repeats).withColumn(
         "_queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     order = [F.xxhash64(F.lit("order"), "id"), "id"]
-    placed = running_total(rows, "size", "_block", order, ["_queue"]).join(targets, "_queue")
+    placed = stored(running_total(rows, "size", "_block", order, ["_queue"]).join(targets, "_queue"), "queues")
 
     passes = F.array(*[F.lit(n) for n in range(repeats)])
     begins = lambda n: n * F.col("source_size") + F.col("before")
-    whole = F.round("target")
-    taken = F.aggregate(passes, F.lit(0.0), lambda sum_, n: sum_ + F.greatest(
-        F.lit(0.0), F.least(F.col("size").cast("double"), whole - begins(n))))
-    read = F.filter(passes, lambda n: begins(n) + F.col("size") / 2 < F.col("target"))
+    fits = F.filter(passes, lambda n: begins(n) + F.col("size") <= F.round("target"))
+    # after what fits of a source, the best document to end with
+    ends = F.aggregate(fits, F.lit(0).cast("long"), lambda end, n: F.greatest(end, begins(n) + F.col("size")))
+    gaps = placed.groupBy("_queue").agg(F.max(ends).alias("_end"))
+    placed = placed.join(gaps, "_queue")
+    missing = F.col("target") - F.col("_end")
+    nearest = F.struct(F.abs(F.col("size") - missing).alias("off"), F.xxhash64(F.lit("order"), "id"), "id")
+    lasts = placed.where((F.size(fits) < repeats) & (F.abs(F.col("size") - missing) < missing)).groupBy("_queue").agg(F.min(nearest)["id"].alias("_last"))
+    placed = placed.join(lasts, "_queue", "left")
+    read = F.concat(F.transform(fits, begins), F.when(F.col("id") == F.col("_last"), F.array("_end")).otherwise(F.array().cast("array<long>")))
     # demand up to time t, as a share of the target, is (2at + (b - a)t^2) / (a + b); solved for t
     a, b = F.col("start"), F.col("end")
-    share = lambda n: begins(n) / F.col("target")
+    share = lambda start: start / F.col("target")
     time = lambda n: F.coalesce((a + b) * share(n) / F.nullif(a + F.sqrt(a * a + (b * b - a * a) * share(n)), F.lit(0.0)), F.lit(0.0))
-    return placed.withColumns({"taken": taken.cast("long"), "positions": F.transform(read, time)}).drop(
-        "_queue", "_block", "before", "start", "end")
+    return placed.withColumns({"taken": F.size(read) * F.col("size"), "positions": F.transform(read, time)}).drop(
+        "_queue", "_block", "before", "start", "end", "_end", "_last")
 
 
 def words_in(text: str) -> Column:

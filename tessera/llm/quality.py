@@ -44,25 +44,26 @@ class ByteFilters:
 
     @staticmethod
     def blocks(text: str) -> np.ndarray:
-        """The bytes of a text in whole blocks, one at least, filled up at the end."""
-        data = np.frombuffer(text.encode(), np.uint8)
-        found = np.full((max(1, -(-len(data) // _BLOCK)), _BLOCK), _FILLER, np.int16)
-        found.reshape(-1)[: len(data)] = data
-        return found
+        """The bytes of a text in blocks, one at least, filled up at the end. Each block is followed by
+        the bytes that its last windows reach into, so its responses depend on no other row."""
+        data, after = np.frombuffer(text.encode(), np.uint8), _WIDTH - 1
+        found = np.full(max(1, -(-len(data) // _BLOCK)) * _BLOCK + after, _FILLER, np.int16)
+        found[: len(data)] = data
+        return np.lib.stride_tricks.sliding_window_view(found, _BLOCK + after)[::_BLOCK]
 
     def _windows(self, blocks: np.ndarray) -> np.ndarray:
-        """For every byte, the embeddings of it and the bytes after it."""
-        values = self.bytes[np.append(blocks.reshape(-1), np.full(_WIDTH - 1, _FILLER))].reshape(-1)
-        return np.lib.stride_tricks.sliding_window_view(values, _WIDTH * _VALUES)[::_VALUES]
+        """For every byte of each block, the embeddings of it and the bytes after it."""
+        values = self.bytes[blocks].reshape(len(blocks), -1)
+        return np.lib.stride_tricks.sliding_window_view(values, _WIDTH * _VALUES, axis=1)[:, ::_VALUES]
 
     def _strongest(self, blocks: np.ndarray) -> np.ndarray:
         """The highest response of each filter in each block."""
-        parts = [blocks[i: i + 64] for i in range(0, len(blocks), 64)]
-        return np.concatenate([(np.ascontiguousarray(self._windows(p)) @ self.filters).reshape(len(p), _BLOCK, _FILTERS).max(1) for p in parts])
+        parts = [np.ascontiguousarray(self._windows(blocks[i: i + 64])) for i in range(0, len(blocks), 64)]
+        return np.concatenate([(p.reshape(-1, _WIDTH * _VALUES) @ self.filters).reshape(len(p), _BLOCK, _FILTERS).max(1) for p in parts])
 
     def _chunks(self, blocks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per chunk the filter maxima with the filled share, the unit values, and the second block."""
-        strongest, filled = self._strongest(blocks), (blocks != _FILLER).mean(1)
+        strongest, filled = self._strongest(blocks), (blocks[:, :_BLOCK] != _FILLER).mean(1)
         second = np.arange(1, len(blocks) + 1)
         second[np.append(starts[1:], len(blocks)) - 1] -= 1  # the last chunk of a text ends with it
         share = (filled + np.where(second > np.arange(len(blocks)), filled[second], 0)) / 2
@@ -116,7 +117,7 @@ class ByteFilters:
 
         # of the two blocks of a chunk, the one with the higher response learns, at its strongest byte
         used, where = np.unique(np.concatenate([chunk, second[chunk]]), return_inverse=True)
-        windows = np.stack([self._windows(blocks[i: i + 1]) for i in used])
+        windows = self._windows(blocks[used])
         responses = windows @ self.filters
         at, highest = responses.argmax(1), responses.max(1)
         first, other = where[: len(chunk)], where[len(chunk):]
@@ -125,8 +126,7 @@ class ByteFilters:
         place = at[block, filters]
         seen = windows[block, place]  # chunks x filters x window
         filters_change = np.einsum("cfw,cf->wf", seen, change)
-        spots = np.minimum(place[..., None] + np.arange(_WIDTH), _BLOCK - 1)
-        codes = np.where(place[..., None] + np.arange(_WIDTH) < _BLOCK, blocks[used][block[..., None], spots], _FILLER)
+        codes = blocks[used][block[..., None], place[..., None] + np.arange(_WIDTH)]
         bytes_change = np.zeros_like(self.bytes)
         np.add.at(bytes_change, codes.reshape(-1), (change[..., None] * self.filters.T).reshape(-1, _VALUES))
         bytes_change[_FILLER] = 0

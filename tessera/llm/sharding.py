@@ -23,7 +23,7 @@ def shard_of(key: str | Column, weights: Sequence[float]) -> Column:
     """
 
     def draw(shard: int, weight: float) -> Column:
-        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        unit = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 12) + F.lit(0.5)) / F.lit(float(1 << 52))  # never 0 or 1
         return F.struct((F.lit(-float(weight)) / F.log(unit)).alias("draw"), F.lit(shard).alias("shard"))
 
     draws = [draw(n, w) for n, w in enumerate(weights)]

@@ -130,7 +130,9 @@ def test_mix_meets_its_targets(spark):
     mixed = mixing.mixed_order(sizes).toPandas()
     by_source = mixed.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
     assert len(mixed) == 611 and abs(by_source.target.sum() - mixed["size"].sum()) < 1
-    assert ((by_source.target - by_source.taken).abs() <= 0.5).all() and (mixed.taken <= 3 * mixed["size"]).all()
+    assert (mixed.taken == mixed["size"] * mixed.positions.map(len)).all() and (mixed.taken <= 3 * mixed["size"]).all()
+    largest = mixed.groupby("source", dropna=False)["size"].max()  # one source is a single long text and a few words
+    assert ((by_source.target - by_source.taken).abs() <= np.where(largest > 5000, largest / 2, 2)).all()
     free = by_source[by_source.target < 3 * by_source["size"]]
     level = free.target / pd.Series({"b": 1.0, "c": 2.0, "hot": 3.0}).reindex(free.index)
     assert level.dropna().std() < 1e-6
@@ -138,6 +140,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_order(sizes).toPandas().sort_values("id").taken.tolist() == mixed.sort_values("id").taken.tolist()
 
 
+def test_the_mix_delivers_the_words_it_reports(spark):
+    docs = spark.createDataFrame(documents(400), DOCS)
+    sizes = docs.select(F.col("doc_id").alias("id"), "source", mixing.words_in("text").alias("size"))
+    taken = {r.id: r.taken for r in mixing.mixed_order(sizes).collect() if r.taken}
+    read = mixing.mixed_documents(docs).groupBy("doc_id").agg(F.sum(mixing.words_in("text")).alias("n")).where("n > 0").collect()
+    assert {r.doc_id: r.n for r in read} == taken
+
+
 def test_rising_sources_come_late(spark):
     sizes = spark.createDataFrame([(n, "ab"[n % 2], 10) for n in range(4000)], "id long, source string, size long")
     mixed = mixing.mixed_order(sizes, weights=(1, 1), ramps=((2.0, 0.0), (0.0, 2.0))).toPandas()
@@ -182,6 +192,29 @@ def test_classifiers_tell_held_out_texts_apart(spark, bad_word):
     assert ((scored.score >= 0.7) == (scored.label == 1))[:200].mean() >= 0.95
 
 
+def test_quality_depends_on_no_other_text():
+    rng = random.Random(5)
+    network = quality.trained_quality(labelled(False, 200))
+    texts = ["", "x", *["".join(rng.choices("abc déf, 12", k=rng.choice([5, 250, 256, 257, 511, 900, 20_000]))) for _ in range(150)]]
+    alone = np.array([network.scores([t])[0] for t in texts])
+    order = rng.sample(range(len(texts)), len(texts))
+    assert np.allclose(network.scores(texts), alone, atol=1e-5)
+    assert np.allclose(network.scores([texts[i] for i in order]), alone[order], atol=1e-5)
+
+    def by_loops(text: str) -> float:
+        data, width = [*text.encode()], quality._WIDTH
+        blocks = [range(at, at + quality._BLOCK) for at in range(0, max(1, len(data)), quality._BLOCK)]
+        byte = lambda i: data[i] if i < len(data) else quality._FILLER
+        best = [np.max([np.concatenate([network.bytes[byte(i + n)] for n in range(width)]) @ network.filters for i in block], axis=0) for block in blocks]
+        filled = [np.mean([i < len(data) for i in block]) for block in blocks]
+        pairs = [(i, min(i + 1, len(blocks) - 1)) for i in range(len(blocks))]
+        units = [np.maximum(np.append(np.maximum(best[i], best[j]), (filled[i] + (filled[j] if j > i else 0)) / 2) @ network.units + network.unit_bias, 0) for i, j in pairs]
+        return 1 / (1 + np.exp(-(np.max(units, axis=0) @ network.weights + network.offset[0])))
+
+    short = [i for i, t in enumerate(texts) if len(t) < 1000][:25]
+    assert np.allclose([by_loops(texts[i]) for i in short], alone[short], atol=1e-4)
+
+
 def test_classifiers_without_labels_score_all_alike(spark):
     nothing = pd.DataFrame({"text": [], "lang": [], "label": []})
     texts = ["some text", ""]
