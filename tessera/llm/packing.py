@@ -13,19 +13,23 @@ what the order has given it up to there, so every document is sent at its own pl
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from tessera.llm.steps import BLOCKS, block_of, running_total, stored
+from tessera.llm.token_counts import _byte_letters
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -33,39 +37,77 @@ SEQUENCE_TOKENS = 4096
 MOST_WORDS = 500_000
 #: Python, but not the tokenizers library, takes these for white space.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Marks the end of a piece; no word that is cut here holds it.
+_END = "\x1f"
+#: Words of ASCII and Latin letters with accents, which lower case leaves in their normal form.
+_PLAIN = regex.compile("[!-~\u00a1-\u024f]+").fullmatch
 
 
 class Encoder:
-    """Token ids of whole texts as 16-bit numbers, for vocabularies that cut at white space."""
+    """Token ids of whole texts as 16-bit numbers, for vocabularies that cut at white space.
 
-    def __init__(self, vocabulary: str):
+    Words of plain letters and signs take a short way: they are made small, cut into pieces, and each
+    piece is merged on its own, with a mark for its end. ``exceptions`` are the pieces that the
+    vocabulary lists as one token but that its merges don't lead to. Other words go to the library.
+    """
+
+    def __init__(self, vocabulary: str, exceptions: frozenset[str] = frozenset()):
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.words: dict[str, bytes] = {}
+        self.exceptions = exceptions
+        settings = json.loads(vocabulary)
+        self.pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        ending, special = settings["model"]["end_of_word_suffix"], {t["content"] for t in settings["added_tokens"]}
+        letters, ranks = _byte_letters(), {}
+        for token, n in settings["model"]["vocab"].items():
+            if token not in special:
+                body = token.removesuffix(ending)
+                ranks[bytes(letters[c] for c in body) + (_END.encode() if body != token else b"")] = n
+        self.merged = tiktoken.Encoding("pieces", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("H", x.ids).tobytes() for x in found]
 
+    def _new_word(self, word: str) -> bytes:
+        if _PLAIN(word) and "<|" not in word:
+            pieces = self.pieces(word.lower())
+            if self.exceptions.isdisjoint(pieces):
+                return array("H", self.merged(_END.join(pieces) + _END)).tobytes()
+        return self._encoded([word])[0]
+
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         """Words are encoded once; equal words have equal ids wherever they stand."""
         texts = list(texts)
         split = [None if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        new = list(set().union(*filter(None, split)).difference(self.words))
-        self.words.update(zip(new, self._encoded(new), strict=True))
+        if len(self.words) > MOST_WORDS:  # common words come first, so the later half goes
+            self.words = dict(islice(self.words.items(), MOST_WORDS // 2))
+        for word in set().union(*filter(None, split)).difference(self.words):
+            self.words[word] = self._new_word(word)
         known = self.words.__getitem__
         return [self._encoded([t])[0] if words is None else b"".join(map(known, words))
                 for t, words in zip(texts, split, strict=True)]
 
 
+def unmerged_pieces(vocabulary: str) -> frozenset[str]:
+    """The whole pieces of a vocabulary that the library encodes as several tokens."""
+    from tokenizers import Tokenizer
+
+    model = json.loads(vocabulary)["model"]
+    ending, letters = model["end_of_word_suffix"], _byte_letters()
+    whole = [(bytes(letters[c] for c in token.removesuffix(ending)).decode(errors="ignore"), n) for token, n in model["vocab"].items() if token.endswith(ending)]
+    found = Tokenizer.from_str(vocabulary).encode_batch_fast([piece for piece, _ in whole], add_special_tokens=False)
+    return frozenset(piece for (piece, n), x in zip(whole, found, strict=True) if x.ids != [n])
+
+
 @lru_cache(maxsize=2)
-def worker_encoder(vocabulary: str) -> Encoder:
+def worker_encoder(vocabulary: str, exceptions: frozenset[str]) -> Encoder:
     """One encoder for all tasks of a worker, so that it keeps the words it knows."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, exceptions)
 
 
 def tokenised(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "text") -> DataFrame:
@@ -76,11 +118,11 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "te
     """
     with open(vocabulary, encoding="utf-8") as file:
         content = file.read()
-    end = np.array([end_id], "<u2").tobytes()
+    end, exceptions = np.array([end_id], "<u2").tobytes(), unmerged_pieces(content)
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder = worker_encoder(content)
+        encoder = worker_encoder(content, exceptions)
         return pd.Series([ids + end for at in range(0, len(texts), 500) for ids in encoder(texts[at: at + 500])])
 
     return (
@@ -89,15 +131,20 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "te
     )
 
 
-def _in_turns(documents: DataFrame, tokens: int) -> DataFrame:
-    """(row, n_tokens, position) with all sources in equal shares along the positions."""
+def _in_turns(documents: DataFrame, tokens: int, proportions: Mapping[str | None, float] | None) -> DataFrame:
+    """(row, n_tokens, position) with the sources in their proportions along the positions."""
     queued = documents.select("row", "doc_id", "n_tokens", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"),
                               block_of("doc_id").alias("block"))
-    everything = queued.agg(F.sum("n_tokens")).first()[0] or 0
-    rounds = everything // tokens + 1
-    shares = queued.groupBy("queue").agg((F.sum("n_tokens") / everything).alias("share"))
+    weight = F.col("size").cast("double")
+    if proportions:
+        named = [F.lit(x) for name, part in proportions.items() for x in ("" if name is None else f"={name}", float(part))]
+        weight = F.coalesce(F.create_map(*named)[F.col("queue")], F.lit(float(min(proportions.values()))))
+    weights = stored(queued.groupBy("queue").agg(F.sum("n_tokens").alias("size")).withColumn("weight", weight), "queues")
+    everything = weights.agg(F.sum("weight")).first()[0] or 1.0
+    shares = weights.select("queue", "size", (F.col("weight") / everything).alias("share"))
+    rounds = shares.agg(F.max(F.ceil(F.col("size") / (F.col("share") * tokens)))).first()[0] or 1
     credited = running_total(queued, "n_tokens", "block", [F.xxhash64(F.lit("queue"), "doc_id"), "doc_id", "row"], ["queue"], "ahead")
-    turns = stored(credited.join(shares, "queue").select(
+    turns = stored(credited.join(shares.drop("size"), "queue").select(
         "row", "n_tokens", "queue", "ahead",
         F.ceil((F.col("ahead") + F.col("n_tokens")) / (F.col("share") * tokens)).alias("round")), "rounds")
     part = F.floor(F.col("round") * BLOCKS / (rounds + 1))
@@ -110,19 +157,22 @@ def _in_order(documents: DataFrame, order: str) -> DataFrame:
     return running_total(stored(ranges.withColumn("part", F.spark_partition_id()), "order"), "n_tokens", "part", ["at", "row"], name="position")
 
 
-def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | None = None) -> DataFrame:
+def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | None = None,
+           proportions: Mapping[str | None, float] | None = None) -> DataFrame:
     """The pieces of tokenised documents (doc_id, source, ids, n_tokens) in their sequences.
 
     A row per piece: ``doc_id``, ``source``, ``start`` (the document's tokens before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and its ``ids``.
     Every token is in exactly one piece. Documents follow each other by the column ``order``.
-    Without one, each source has the same share all along, and its documents queue up in a random
-    order that is the same in every run; null is a source of its own. Repeated rows are packed one
-    by one.
+    Without one, each source fills its part of every sequence, and its documents queue up in a random
+    order that is the same in every run; null is a source of its own. ``proportions`` are the parts
+    by source, in any unit; a source it does not name gets the smallest of them. The others go on
+    in their proportions when a source has run out. Without it, all sources last to the end.
+    Repeated rows are packed one by one.
     """
     columns = ["doc_id", "source", "ids", "n_tokens", *([order] if order else [])]
     documents = stored(documents.select(*columns, F.monotonically_increasing_id().alias("row")), "tokens")
-    placed = _in_order(documents, order) if order else _in_turns(documents, tokens)
+    placed = _in_order(documents, order) if order else _in_turns(documents, tokens, proportions)
 
     size, begin = F.lit(tokens), F.col("position")
     last = F.floor((begin + F.col("n_tokens") - 1) / size)

@@ -68,6 +68,29 @@ def test_sources_keep_their_share_along_the_sequences(spark):
     assert len(small) == 200 and small.between(150, 350).all()
 
 
+def test_sources_fill_their_target_proportions(spark):
+    """The source with the larger part runs out first; the rest then shares the sequences."""
+    rows = [(n, ("a", "b", None)[n % 3], bytes(2 * 50), 50) for n in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, ids binary, n_tokens long")
+    pieces = packing.packed(table, tokens=1000, proportions={"a": 6, "b": 3, None: 1}).toPandas()
+    share = pieces.assign(source=pieces.source.fillna("none")).pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0) / 1000
+    assert len(pieces) >= 6000 and pieces.length.sum() == 300_000
+    assert (share[5:155] - pd.Series({"a": 0.6, "b": 0.3, "none": 0.1})).abs().max().max() <= 0.11
+    assert (share[180:220]["b"] - 0.75).abs().max() <= 0.11 and (share[250:]["none"] == 1).all()
+
+
+def test_short_way_gives_the_ids_of_the_library(vocabularies):
+    from tokenizers import Tokenizer
+
+    with open(f"{vocabularies}/word_bpe_49k.json", encoding="utf-8") as file:
+        content = file.read()
+    exceptions, library, rng = packing.unmerged_pieces(content), Tokenizer.from_str(content), random.Random(6)
+    words = [*exceptions, *(f"({x}," for x in exceptions), "<|endoftext|>", "a<|startoftext|>b", "Ünïcode", "İĲŉ", "ﬁ", "e\u0301", "\x7f", "don't", "x" * 3000]
+    words += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCéüñßÆ'-.,01", k=rng.randint(1, 14))) for _ in range(20_000)]
+    found = packing.Encoder(content, exceptions)(words)
+    assert exceptions and [np.frombuffer(x, "<u2").tolist() for x in found] == [library.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_packing_keeps_the_training_order(spark, vocabularies, tmp_path):
     """One source fades out, and documents come again in a second pass."""
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
