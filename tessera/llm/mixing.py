@@ -73,14 +73,15 @@ def mixed_order(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, ramps: Seq
 
     passes = F.array(*[F.lit(n) for n in range(repeats)])
     begins = lambda n: n * F.col("source_size") + F.col("before")
-    fits = F.filter(passes, lambda n: begins(n) + F.col("size") <= F.round("target"))
+    fits = F.filter(passes, lambda n: (begins(n) < F.col("target")) & (begins(n) + F.col("size") <= F.round("target")))
     # after what fits of a source, the best document to end with
     ends = F.aggregate(fits, F.lit(0).cast("long"), lambda end, n: F.greatest(end, begins(n) + F.col("size")))
-    gaps = placed.groupBy("_queue").agg(F.max(ends).alias("_end"))
+    # a row per source, written so that Spark knows how few there are and need not shuffle the others
+    gaps = stored(placed.groupBy("_queue").agg(F.max(ends).alias("_end")), "ends")
     placed = placed.join(gaps, "_queue")
     missing = F.col("target") - F.col("_end")
     nearest = F.struct(F.abs(F.col("size") - missing).alias("off"), F.xxhash64(F.lit("order"), "id"), "id")
-    lasts = placed.where((F.size(fits) < repeats) & (F.abs(F.col("size") - missing) < missing)).groupBy("_queue").agg(F.min(nearest)["id"].alias("_last"))
+    lasts = stored(placed.where((F.size(fits) < repeats) & (F.abs(F.col("size") - missing) < missing)).groupBy("_queue").agg(F.min(nearest)["id"].alias("_last")), "lasts")
     placed = placed.join(lasts, "_queue", "left")
     read = F.concat(F.transform(fits, begins), F.when(F.col("id") == F.col("_last"), F.array("_end")).otherwise(F.array().cast("array<long>")))
     # demand up to time t, as a share of the target, is (2at + (b - a)t^2) / (a + b); solved for t
