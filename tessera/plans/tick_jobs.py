@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import grids as G
 from tessera.operators import ticks as K
+from tessera.operators.comovement import correlated_pairs, daily_changes
 from tessera.operators.messages import json_text, kv_messages
 from tessera.operators.records import bind_record
 from tessera.sources.csv_files import csv_scan
@@ -211,6 +212,22 @@ def daily_closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.daily_closes(_distinct(spark, data_dir, "tick_id", "stock", "timestamp", "price").filter(priced), last)
 
 
+STOCKS_MOVING_TOGETHER_SQL = f"""
+WITH c AS (SELECT *, close - lag(close) OVER (PARTITION BY stock ORDER BY day) AS change FROM ({DAILY_CLOSING_PRICES_SQL})),
+     m AS (SELECT stock, day, CAST(change AS DOUBLE) AS change FROM c WHERE ticks > 0 AND change IS NOT NULL),
+     p AS (SELECT a.stock AS stock_a, b.stock AS stock_b, count(*) AS days, corr(a.change, b.change) AS correlation,
+                  min(a.change) < max(a.change) AND min(b.change) < max(b.change) AS moves
+           FROM m a JOIN m b ON a.day = b.day AND a.stock < b.stock GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT stock_a, stock_b, days, correlation FROM p WHERE moves AND correlation >= 0.7
+"""
+
+
+def stocks_moving_together(spark: SparkSession, data_dir: str, least_days: int = 10, least: float = 0.7) -> DataFrame:
+    """The pairs of stocks whose closing prices rise and fall together: their daily changes correlate
+    by ``least`` or more over at least ``least_days`` days on which both have one."""
+    return correlated_pairs(daily_changes(daily_closing_prices(spark, data_dir)), least_days, least)
+
+
 TICK_LATENESS_SQL = """
 SELECT CAST(timestamp AS DATE) AS day, CAST(count(*) AS BIGINT) AS ticks,
        CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(timestamp) > 60000000) AS BIGINT) AS late_ticks,
