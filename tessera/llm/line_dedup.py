@@ -1,64 +1,151 @@
-"""Passages that repeat across documents, found wherever they begin and end.
+"""Passages that repeat across documents, found by winnowing, wherever they begin and end.
 
 A stretch of words repeats if the same words stand earlier, whatever the lines and spaces around
-them. Looking up every stretch of a corpus would shuffle a row per word. So each stretch first has
-a landmark, a shorter run of words inside it that depends on its words alone: it begins at the
-first word picked by its hash. Equal stretches have equal landmarks, neighbouring ones mostly share
-theirs, and only stretches whose landmark occurs more than once are looked up as a whole. Each is
-compared with its own first occurrence, so no other document that shares a part can hide it.
+them. Looking up every stretch of a corpus would shuffle a row per word. Winnowing needs far fewer:
+of the short runs of words inside a stretch, the one with the smallest hash is its fingerprint.
+Neighbouring stretches mostly share theirs, and equal stretches always have equal ones, so only
+fingerprints that occur more than once matter.
+
+A match is extended both ways as far as a fingerprint stands for: a second hash covers all words of
+its stretches. Where that is equal too, one row settles them all. Only where copies begin, end or differ
+are stretches looked up one by one. Each is compared with its own first occurrence, so no other
+document that shares a part can hide it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.steps import stored
+from tessera.llm.words import WHITE_SPACE, hashed_words, mixed, powers
 from tessera.sources.tables import read_table
 
 #: Passages of so many words or more are deleted when they repeat.
 LEAST_WORDS = 50
-#: One word in so many can begin a landmark.
-PICKED = 8
+#: Texts are hashed together up to about so many bytes; a longer text is hashed alone.
+TOGETHER_BYTES = 1 << 22
 _SPACE = r"\x20\x09-\x0D"
 
+_values = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_values[list(WHITE_SPACE)] = 0
 
-def _hashed_words(text: str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), F.lit(0)), lambda word: F.xxhash64(word))
 
+class _Words:
+    """The words of several texts in one row, with hashes of any run of them."""
 
-def _hash_at(values: str, begin: Column, offsets: Iterable[int]) -> Column:
-    return F.xxhash64(*[F.get(values, begin + n) for n in offsets])
+    def __init__(self, texts: list[bytes]):
+        hashes, begins = hashed_words(b" ".join(texts), _values)
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        #: The words at which each text begins, and the end of the last.
+        self.bounds = np.concatenate(([0], np.searchsorted(begins, ends)))
+        power, self._inverse = powers(len(hashes) + 1)
+        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)])))
 
+    def runs(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words from ``begin`` up to ``end``."""
+        return mixed((self._sums[end] - self._sums[begin]) * self._inverse[begin])
 
-def landmarks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The landmarks of all stretches of ``least_words`` words in documents (doc, version, text).
 
-    A row per landmark: ``mark``, a hash of every third of its words, and ``first`` and ``last``, the words at which the
-    stretches with this landmark begin. A stretch without a picked word in its first half has the
-    landmark that begins in its middle. Every stretch has exactly one.
-    """
-    length = (least_words + 1) // 2
-    reach = least_words - length  # a landmark begins at most so many words after its stretch
-    final = F.size("words") - least_words
-    picked = F.filter(F.sequence(F.lit(0), final + reach), lambda n: F.get("words", n) % PICKED == 0)
-    mark = lambda at, first, last: F.struct(_hash_at("words", at, range(0, length, 3)).alias("mark"), first.alias("first"), last.alias("last"))
-
-    def up_to(at: Column, n: Column) -> Column:
-        """Landmarks of the stretches that begin after the picked word before ``at``, up to ``at``."""
-        begin = F.coalesce(F.get("picked", n - 1), F.lit(-1)) + 1
-        near = F.greatest(begin, at - reach)
-        far = F.when(begin < near, F.transform(F.sequence(begin, near - 1), lambda i: mark(i + reach, i, i)))
-        own = F.when(near <= F.least(at, final), F.array(mark(at, near, F.least(at, final))))
-        return F.concat(F.coalesce(far, F.array()), F.coalesce(own, F.array()))
+def _together(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Words]]:
+    """The rows of ``batches`` in parts of bounded length, with their words."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        part = np.cumsum([len(t) for t in texts]) // TOGETHER_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+        for begin, end in zip(cuts, cuts[1:]):
+            if begin < end:
+                yield batch.slice(begin, end - begin), _Words(texts[begin:end])
+
+
+def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        x = np.minimum(x[:-step], x[step:])
+        done += step
+    return x
+
+
+def _rows(part: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """``columns`` beside doc and version of the texts that they come from."""
+    own = {name: part.column(name).take(pa.array(row)) for name in ("doc", "version")}
+    return pa.RecordBatch.from_pydict(own | {name: pa.array(values) for name, values in columns.items()})
 
-    return (
-        docs.select("doc", "version", _hashed_words("text").alias("words"))
-        .withColumn("picked", F.when(final >= 0, F.concat(picked, F.array(final + reach + 1))))
-        .select("doc", "version", F.explode(F.flatten(F.transform("picked", up_to))).alias("found"))
-        .select("doc", "version", "found.*")
-    )
+
+def _place_types(docs: DataFrame) -> str:
+    return f"doc {docs.schema['doc'].dataType.simpleString()}, version int"
+
+
+def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The fingerprints of all stretches of ``least_words`` words in documents (doc, version, text).
+
+    A row per fingerprint: ``mark``, its hash, ``first`` and ``last``, the words at which its stretches begin, and
+    ``region``, a hash of all words of these stretches. Every stretch has exactly one.
+    """
+    length = (least_words + 3) // 4
+    width = least_words - length + 1
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in _together(batches):
+            count = np.maximum(np.diff(words.bounds) - least_words + 1, 0)
+            if not count.any():
+                continue
+            at = np.arange(words.bounds[-1] - length + 1)
+            marks = words.runs(at, at + length)
+            # the upper half of a hash and its place: the first of equal ones is the smallest
+            ranked = (marks & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+            row = np.repeat(np.arange(len(count)), count)
+            stretch = np.arange(count.sum()) + np.repeat(words.bounds[:-1] - np.cumsum(count) + count, count)
+            chosen = (_least_in_windows(ranked, width)[stretch] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            begin = np.flatnonzero(np.diff(chosen, prepend=-1))
+            end = np.append(begin[1:], len(chosen)) - 1
+            first, last, mark, row = stretch[begin], stretch[end], chosen[begin], row[begin]
+            region = mixed(words.runs(first, last + least_words) + (mark - first).astype(np.uint64))
+            start = words.bounds[row]
+            yield _rows(part, row, mark=marks[mark].view(np.int64), region=region.astype(np.uint32).view(np.int32),
+                        first=(first - start).astype(np.int32), last=(last - start).astype(np.int32))
+
+    texts = docs.where("text is not null").select("doc", "version", F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(select, f"{_place_types(docs)}, mark long, region int, first int, last int")
+
+
+def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
+    """A row with a hash in two parts, ``mark`` and ``region``, for each stretch of the ``spans`` of documents."""
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in _together(batches):
+            spans = part.column("spans")
+            row = np.repeat(np.arange(len(part)), spans.value_lengths().to_numpy())
+            first, last = (spans.flatten().field(n).to_numpy().astype(np.int64) for n in range(2))
+            count = last - first + 1
+            row, at = np.repeat(row, count), np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            begin = words.bounds[row] + at
+            half = begin + least_words // 2
+            yield _rows(part, row, mark=words.runs(begin, begin + least_words).view(np.int64),
+                        region=words.runs(begin, half).astype(np.uint32).view(np.int32), first=at.astype(np.int32), last=at.astype(np.int32))
+
+    texts = docs.select("doc", "version", F.col("text").cast("binary").alias("text"), "spans")
+    return texts.mapInArrow(look_up, f"{_place_types(docs)}, mark long, region int, first int, last int")
+
+
+def _with_sources(found: DataFrame, least_words: int) -> DataFrame:
+    """``found`` with ``state``: how each row relates to the first with the same words.
+
+    It is that row itself ("first"), overlaps it ("overlaps") or repeats it ("repeats"). First places are
+    combined before they are shuffled and written, so that Spark can split a frequent passage when it joins them.
+    """
+    place = F.struct("doc", "first", "version")
+    sources = stored(found.groupBy("mark", "region").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
+    same = F.col("doc").eqNullSafe(F.col("source.doc")) & (F.col("version") == F.col("source.version"))
+    ahead = F.col("first") - F.col("source.first")
+    state = F.when(F.col("source").isNull() | (same & (ahead == 0)), "first").when(same & (ahead < least_words), "overlaps").otherwise("repeats")
+    return found.join(sources, ["mark", "region"], "left").withColumn("state", state).drop("source")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -68,33 +155,26 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Earlier is a smaller ``doc`` or a word further up. A stretch that overlaps its own first
     occurrence stays, so one round of a text that goes in circles is left.
     """
-    marks = landmarks(docs, least_words).withColumn("n", F.count("*").over(Window.partitionBy("mark"))).where("n > 1")
-    asked = marks.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-
-    # hashes of ever longer runs of words, each made of four shorter ones
-    runs = docs.join(asked, ["doc", "version"]).select("doc", "version", "spans", _hashed_words("text").alias("words"))
-    length = 1
-    while length * 4 < least_words:
-        offsets = [length * n for n in range(4)]
-        runs = runs.withColumn("words", F.transform("words", lambda _, at: _hash_at("words", at, offsets)))
-        length *= 4
-    offsets = [*range(0, least_words - length, length), least_words - length]
-    begins = F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))
-    stretch = lambda at: F.struct(at.alias("at"), _hash_at("words", at, offsets).alias("h"), F.hash(*[F.get("words", at + n) for n in offsets]).alias("check"))
-    stretches = runs.select("doc", "version", F.explode(F.transform(begins, stretch)).alias("found")).select("doc", "version", "found.*")
-    earlier = Window.partitionBy("h", "check").orderBy("doc", "at", "version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.struct("doc", "at", "version")
-    overlaps = (F.col("doc") == F.col("source.doc")) & (F.col("version") == F.col("source.version")) & (F.col("at") < F.col("source.at") + least_words)
-    later = stretches.withColumn("source", F.first(place).over(earlier)).where((place != F.col("source")) & ~overlaps)
+    marks = stored(fingerprints(docs, least_words), "fingerprints")
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n"), (F.min("region") != F.max("region")).alias("varied")).where("n > 1").drop("n")
+    regions = stored(_with_sources(marks.join(stored(shared, "shared-fingerprints"), "mark"), least_words), "regions")
+
+    # Whole regions that repeat an earlier one are settled. The first of each may still hold stretches
+    # that stand earlier in other surroundings.
+    unsettled = regions.where("varied and state != 'repeats'")
+    asked = stored(unsettled.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
+    texts = docs.join(asked.toDF("_doc", "_version", "spans"), F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
+    single = _with_sources(stored(_stretches(texts, least_words), "stretches"), least_words)
 
     # stretches that overlap or touch are one passage
-    gap = lambda a, b: F.coalesce(b - a > least_words, F.lit(True))
-    firsts = F.filter("begins", lambda x, n: gap(F.get("begins", n - 1), x))
-    lasts = F.filter("begins", lambda x, n: gap(x, F.get("begins", n + 1)))
+    later = regions.drop("varied").unionByName(single).where("state = 'repeats'")
+    gap = lambda a, b: F.coalesce(b["first"] - a["last"] > least_words, F.lit(True))
+    begins = F.filter("spans", lambda x, n: gap(F.get("spans", n - 1), x))
+    ends = F.filter("spans", lambda x, n: gap(x, F.get("spans", n + 1)))
     return (
-        later.groupBy("doc", "version").agg(F.sort_array(F.collect_set("at")).alias("begins"))
-        .select("doc", "version", F.zip_with(firsts, lasts, lambda a, b: F.struct(
-            a.alias("first_word"), (b + (least_words - 1)).alias("last_word"))).alias("removed"))
+        later.groupBy("doc", "version").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
+        .select("doc", "version", F.zip_with(begins, ends, lambda a, b: F.struct(
+            a["first"].alias("first_word"), (b["last"] + (least_words - 1)).alias("last_word"))).alias("removed"))
     )
 
 
@@ -128,11 +208,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts stay as they are. Rows that repeat an id with the same text are one document and lose the
     same words.
     """
-    version = F.xxhash64(text_col)
-    passages = repeated_passages(docs.select(F.col(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text")), least_words)
+    version = F.hash(text_col)
+    texts = docs.select(F.col(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
+    passages = stored(repeated_passages(texts, least_words), "passages")
     rows = docs.drop("removed")
     matched = rows.withColumn("_version", version).join(
-        passages.toDF("_doc", "_of", "removed"), (F.col(id_col) == F.col("_doc")) & (F.col("_version") == F.col("_of")), "left")
+        passages.toDF("_doc", "_of", "removed"), F.col(id_col).eqNullSafe(F.col("_doc")) & (F.col("_version") == F.col("_of")), "left")
     words = F.when(F.col("removed").isNotNull(), F.regexp_extract_all(text_col, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), F.lit(0)))
     return (
         matched.withColumn("_words", words)

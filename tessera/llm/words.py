@@ -12,7 +12,7 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def _grown(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, at least ``n`` of each."""
     global _powers
     if len(_powers[0]) < n:
@@ -42,9 +42,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: str, values: np.ndarray) -> np.ndarray:
-    """A 64-bit hash for each word of ``text``, in order; ``values`` must take a space as separator."""
-    data, at, found = text.encode(), 0, []
+def hashed_words(data: bytes, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of a text in UTF-8, and the byte at which it starts.
+
+    ``values`` must take a space as separator.
+    """
+    at, found, begins = 0, [], []
     while at < len(data):
         cut = data.find(b" ", at + BLOCK_BYTES)
         end = len(data) if cut < 0 else cut
@@ -54,7 +57,15 @@ def word_hashes(text: str, values: np.ndarray) -> np.ndarray:
         if inside[0]:
             starts = np.concatenate(([0], starts))
         if len(starts):
-            power, inverse = _grown(len(v))
+            power, inverse = powers(len(v))
             found.append(np.add.reduceat(v * power[: len(v)], starts) * inverse[starts])
+            begins.append(starts + at)
         at = end
-    return mixed(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return mixed(np.concatenate(found)), np.concatenate(begins)
+
+
+def word_hashes(text: str, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each word of ``text``, in order."""
+    return hashed_words(text.encode(), values)[0]
