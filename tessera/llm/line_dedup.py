@@ -18,7 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.steps import stored
@@ -29,6 +30,8 @@ from tessera.sources.tables import read_table
 LEAST_WORDS = 50
 #: Texts are hashed together up to about so many bytes; a longer text is hashed alone.
 TOGETHER_BYTES = 1 << 22
+#: What orders equal stretches: the first of them stays.
+PLACE = ("doc", "first", "version")
 _SPACE = r"\x20\x09-\x0D"
 
 _values = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
@@ -54,7 +57,7 @@ class _Words:
 def _together(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Words]]:
     """The rows of ``batches`` in parts of bounded length, with their words."""
     for batch in batches:
-        texts = batch.column("text").to_pylist()
+        texts = batch.column("content").to_pylist()
         part = np.cumsum([len(t) for t in texts]) // TOGETHER_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
         for begin, end in zip(cuts, cuts[1:]):
@@ -83,7 +86,7 @@ def _place_types(docs: DataFrame) -> str:
 
 
 def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The fingerprints of all stretches of ``least_words`` words in documents (doc, version, text).
+    """The fingerprints of all stretches of ``least_words`` words in documents (doc, version, content).
 
     A row per fingerprint: ``mark``, its hash, ``first`` and ``last``, the words at which its stretches begin, and
     ``region``, a hash of all words of these stretches. Every stretch has exactly one.
@@ -111,12 +114,16 @@ def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             yield _rows(part, row, mark=marks[mark].view(np.int64), region=region.astype(np.uint32).view(np.int32),
                         first=(first - start).astype(np.int32), last=(last - start).astype(np.int32))
 
-    texts = docs.where("text is not null").select("doc", "version", F.col("text").cast("binary").alias("text"))
+    texts = docs.where("content is not null").select("doc", "version", F.col("content").cast("binary"))
     return texts.mapInArrow(select, f"{_place_types(docs)}, mark long, region int, first int, last int")
 
 
 def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
-    """A row with a hash in two parts, ``mark`` and ``region``, for each stretch of the ``spans`` of documents."""
+    """A row with a hash in two parts, ``mark`` and ``region``, for each stretch of the ``spans`` of documents.
+
+    ``later`` tells those that repeat another one of the same part of the input, so that of a very
+    frequent stretch only the first of each part still has to be compared.
+    """
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in _together(batches):
@@ -126,48 +133,71 @@ def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
             count = last - first + 1
             row, at = np.repeat(row, count), np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             begin = words.bounds[row] + at
-            half = begin + least_words // 2
-            yield _rows(part, row, mark=words.runs(begin, begin + least_words).view(np.int64),
-                        region=words.runs(begin, half).astype(np.uint32).view(np.int32), first=at.astype(np.int32), last=at.astype(np.int32))
+            mark, region = words.runs(begin, begin + least_words), words.runs(begin, begin + least_words // 2).astype(np.uint32)
 
-    texts = docs.select("doc", "version", F.col("text").cast("binary").alias("text"), "spans")
-    return texts.mapInArrow(look_up, f"{_place_types(docs)}, mark long, region int, first int, last int")
+            doc = pc.rank(part.column("doc"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)[row]
+            version = part.column("version").to_numpy()[row]
+            order = np.lexsort((version, at, doc, region, mark))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(mark[order]) != 0) | (np.diff(region[order]) != 0)
+            source = np.empty_like(order)
+            source[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+            near = (doc == doc[source]) & (version == version[source]) & (at < at[source] + least_words)
+            yield _rows(part, row, mark=mark.view(np.int64), region=region.view(np.int32), first=at.astype(np.int32), later=~near)
 
+    texts = docs.withColumn("content", F.col("content").cast("binary"))
+    return texts.mapInArrow(look_up, f"{_place_types(docs)}, mark long, region int, first int, later boolean")
 
-def _with_sources(found: DataFrame, least_words: int) -> DataFrame:
-    """``found`` with ``state``: how each row relates to the first with the same words.
 
-    It is that row itself ("first"), overlaps it ("overlaps") or repeats it ("repeats"). First places are
-    combined before they are shuffled and written, so that Spark can split a frequent passage when it joins them.
-    """
-    place = F.struct("doc", "first", "version")
-    sources = stored(found.groupBy("mark", "region").agg(F.min(place).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-places")
+def _state(least_words: int) -> Column:
+    """How a row relates to ``source``, the first place with the same words: it is that row itself
+    ("first"), overlaps it ("overlaps") or repeats it ("repeats")."""
     same = F.col("doc").eqNullSafe(F.col("source.doc")) & (F.col("version") == F.col("source.version"))
     ahead = F.col("first") - F.col("source.first")
-    state = F.when(F.col("source").isNull() | (same & (ahead == 0)), "first").when(same & (ahead < least_words), "overlaps").otherwise("repeats")
-    return found.join(sources, ["mark", "region"], "left").withColumn("state", state).drop("source")
+    return F.when(F.col("source").isNull() | (same & (ahead == 0)), "first").when(same & (ahead < least_words), "overlaps").otherwise("repeats")
+
+
+def _repeated_regions(docs: DataFrame, least_words: int) -> DataFrame:
+    """The fingerprints that occur more than once, with ``state`` and whether their regions are ``varied``.
+
+    What is known of a fingerprint or region is combined before it is shuffled, and written, so that Spark
+    can split a frequent one when it joins them.
+    """
+    marks = stored(fingerprints(docs, least_words), "fingerprints")
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n"), (F.min("region") != F.max("region")).alias("varied")).where("n > 1").drop("n")
+    found = marks.join(stored(shared, "shared-fingerprints"), "mark")
+    sources = found.groupBy("mark", "region").agg(F.min(F.struct(*PLACE)).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return stored(found.join(stored(sources, "sources"), ["mark", "region"], "left").withColumn("state", _state(least_words)).drop("source"), "regions")
+
+
+def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` with what was ``found`` for each doc and version; a null ``doc`` is a document as well."""
+    other = found.withColumnsRenamed({"doc": "_doc", "version": "_version"})
+    return docs.join(other, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")), how).drop("_doc", "_version")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of documents (doc, version, text) that repeat earlier ones: doc, version and
+    """Passages of documents (doc, version, content) that repeat earlier ones: doc, version and
     ``removed``, an array of ``first_word`` and ``last_word``, counted from 0.
 
     Earlier is a smaller ``doc`` or a word further up. A stretch that overlaps its own first
-    occurrence stays, so one round of a text that goes in circles is left.
+    occurrence stays, so one round of a text that goes in circles is left. Other columns of ``docs`` are read
+    along, so that Spark can use one shuffle of the texts here and where the passages are joined to ``docs``.
     """
-    marks = stored(fingerprints(docs, least_words), "fingerprints")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("n"), (F.min("region") != F.max("region")).alias("varied")).where("n > 1").drop("n")
-    regions = stored(_with_sources(marks.join(stored(shared, "shared-fingerprints"), "mark"), least_words), "regions")
+    regions = _repeated_regions(docs, least_words)
 
     # Whole regions that repeat an earlier one are settled. The first of each may still hold stretches
     # that stand earlier in other surroundings.
     unsettled = regions.where("varied and state != 'repeats'")
     asked = stored(unsettled.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
-    texts = docs.join(asked.toDF("_doc", "_version", "spans"), F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version")))
-    single = _with_sources(stored(_stretches(texts, least_words), "stretches"), least_words)
+    settled = F.when(F.col("later"), F.struct("doc", "first"))
+    earlier = Window.partitionBy("mark", "region", settled).orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    single = _stretches(_joined(docs, asked, "inner"), least_words).withColumn("source", F.first(F.struct(*PLACE)).over(earlier))
+    single = single.where(F.col("later") | (_state(least_words) == "repeats"))
 
     # stretches that overlap or touch are one passage
-    later = regions.drop("varied").unionByName(single).where("state = 'repeats'")
+    columns = ["doc", "version", "first", "last"]
+    later = regions.where("state = 'repeats'").select(columns).union(single.withColumn("last", F.col("first")).select(columns))
     gap = lambda a, b: F.coalesce(b["first"] - a["last"] > least_words, F.lit(True))
     begins = F.filter("spans", lambda x, n: gap(F.get("spans", n - 1), x))
     ends = F.filter("spans", lambda x, n: gap(x, F.get("spans", n + 1)))
@@ -208,17 +238,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts stay as they are. Rows that repeat an id with the same text are one document and lose the
     same words.
     """
-    version = F.hash(text_col)
-    texts = docs.select(F.col(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text"))
-    passages = stored(repeated_passages(texts, least_words), "passages")
     rows = docs.drop("removed")
-    matched = rows.withColumn("_version", version).join(
-        passages.toDF("_doc", "_of", "removed"), F.col(id_col).eqNullSafe(F.col("_doc")) & (F.col("_version") == F.col("_of")), "left")
-    words = F.when(F.col("removed").isNotNull(), F.regexp_extract_all(text_col, F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), F.lit(0)))
+    # new names throughout: Spark shares the shuffle of two branches only if both rename the same columns
+    texts = rows.select(F.col(id_col).alias("doc"), F.hash(text_col).alias("version"), F.col(text_col).alias("content"),
+                        F.struct(*[c for c in rows.columns if c != text_col]).alias("others"))
+    words = F.when(F.col("removed").isNotNull(), F.regexp_extract_all("content", F.lit(f"[^{_SPACE}]+[{_SPACE}]*"), F.lit(0)))
+    rest = F.when(F.col("removed").isNull(), F.col("content")).otherwise(_remaining("content", "words", "removed"))
     return (
-        matched.withColumn("_words", words)
-        .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(_remaining(text_col, "_words", "removed")))
-        .select(*rows.columns, "removed")
+        _joined(texts, repeated_passages(texts, least_words), "left").withColumn("words", words)
+        .select(*[rest.alias(c) if c == text_col else F.col("others")[c].alias(c) for c in rows.columns], "removed")
     )
 
 
