@@ -10,143 +10,102 @@ A match is extended both ways as far as a fingerprint stands for: a second hash
 its stretches. Where that is equal too, one row settles them all. Only where copies begin, end or differ
 are stretches looked up one by one. Each is compared with its own first occurrence, so no other
 document that shares a part can hide it.
+
+All of it is Spark's own functions: a text's words stay one array, and its fingerprints come from a few passes over it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.steps import stored
-from tessera.llm.words import WHITE_SPACE, hashed_words, mixed, powers
 from tessera.sources.tables import read_table
 
 #: Passages of so many words or more are deleted when they repeat.
 LEAST_WORDS = 50
-#: Texts are hashed together up to about so many bytes; a longer text is hashed alone.
-TOGETHER_BYTES = 1 << 22
+#: Equal stretches that occur more often are compared in parts of about so many rows first.
+PART_ROWS = 1000
 #: What orders equal stretches: the first of them stays.
 PLACE = ("doc", "first", "version")
 _SPACE = r"\x20\x09-\x0D"
 
-_values = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
-_values[list(WHITE_SPACE)] = 0
-
-
-class _Words:
-    """The words of several texts in one row, with hashes of any run of them."""
-
-    def __init__(self, texts: list[bytes]):
-        hashes, begins = hashed_words(b" ".join(texts), _values)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        #: The words at which each text begins, and the end of the last.
-        self.bounds = np.concatenate(([0], np.searchsorted(begins, ends)))
-        power, self._inverse = powers(len(hashes) + 1)
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)])))
 
-    def runs(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the words from ``begin`` up to ``end``."""
-        return mixed((self._sums[end] - self._sums[begin]) * self._inverse[begin])
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is evaluated once however often it is used, also inside lambdas."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def _together(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Words]]:
-    """The rows of ``batches`` in parts of bounded length, with their words."""
-    for batch in batches:
-        texts = batch.column("content").to_pylist()
-        part = np.cumsum([len(t) for t in texts]) // TOGETHER_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-        for begin, end in zip(cuts, cuts[1:]):
-            if begin < end:
-                yield batch.slice(begin, end - begin), _Words(texts[begin:end])
+def _words(text: str) -> Column:
+    return F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), f"[{_SPACE}]+")
 
 
-def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` neighbouring values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        x = np.minimum(x[:-step], x[step:])
-        done += step
-    return x
+def _hash_of(words: Column, first: Column, count: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, first + 1, F.lit(count)))
 
 
-def _rows(part: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """``columns`` beside doc and version of the texts that they come from."""
-    own = {name: part.column(name).take(pa.array(row)) for name in ("doc", "version")}
-    return pa.RecordBatch.from_pydict(own | {name: pa.array(values) for name, values in columns.items()})
-
-
-def _place_types(docs: DataFrame) -> str:
-    return f"doc {docs.schema['doc'].dataType.simpleString()}, version int"
+def _least_in_windows(x: Column, width: int, done: int = 1) -> Column:
+    """The smallest of each ``width`` values from every place of the array ``x`` on, where ``x`` has those of ``done``."""
+    if done == width:
+        return x
+    steps = sorted({min(done * n, width - done) for n in (1, 2, 3)})
+    wider = F.transform(x, lambda value, at: F.least(value, *[F.get(x, at + step) for step in steps]))
+    return _let(wider, lambda y: _least_in_windows(y, width, done + steps[-1]))
 
 
 def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The fingerprints of all stretches of ``least_words`` words in documents (doc, version, content).
+    """The fingerprints of all stretches of ``least_words`` words, 5 at least, in documents (doc, version, content).
 
     A row per fingerprint: ``mark``, its hash, ``first`` and ``last``, the words at which its stretches begin, and
     ``region``, a hash of all words of these stretches. Every stretch has exactly one.
     """
     length = (least_words + 3) // 4
     width = least_words - length + 1
+    place = lambda ranked: ranked.bitwiseAND(F.lit(0xFFFFFFFF))
+
+    def ranks(words: Column) -> Column:
+        """A hash of two words above their place: the first of equal ones is the smallest."""
+        return F.transform(words, lambda word, at: F.shiftleft(F.xxhash64(word, F.get(words, at + 1)), 32) + at)
+
+    def rows(words: Column, chosen: Column) -> Column:
+        """``chosen`` has the smallest rank of each window once, in order."""
 
-    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in _together(batches):
-            count = np.maximum(np.diff(words.bounds) - least_words + 1, 0)
-            if not count.any():
-                continue
-            at = np.arange(words.bounds[-1] - length + 1)
-            marks = words.runs(at, at + length)
-            # the upper half of a hash and its place: the first of equal ones is the smallest
-            ranked = (marks & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-            row = np.repeat(np.arange(len(count)), count)
-            stretch = np.arange(count.sum()) + np.repeat(words.bounds[:-1] - np.cumsum(count) + count, count)
-            chosen = (_least_in_windows(ranked, width)[stretch] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            begin = np.flatnonzero(np.diff(chosen, prepend=-1))
-            end = np.append(begin[1:], len(chosen)) - 1
-            first, last, mark, row = stretch[begin], stretch[end], chosen[begin], row[begin]
-            region = mixed(words.runs(first, last + least_words) + (mark - first).astype(np.uint64))
-            start = words.bounds[row]
-            yield _rows(part, row, mark=marks[mark].view(np.int64), region=region.astype(np.uint32).view(np.int32),
-                        first=(first - start).astype(np.int32), last=(last - start).astype(np.int32))
-
-    texts = docs.where("content is not null").select("doc", "version", F.col("content").cast("binary"))
-    return texts.mapInArrow(select, f"{_place_types(docs)}, mark long, region int, first int, last int")
+        def begin(n: Column) -> Column:
+            """The first stretch of a fingerprint: a smaller rank has come into the window, or the one before has left it."""
+            own, before = F.get(chosen, n), F.get(chosen, n - 1)
+            return F.when(n == 0, F.lit(0)).when(own < before, place(own) - (width - 1)).otherwise(place(before) + 1).cast("int")
+
+        def row(ranked: Column, n: Column) -> Column:
+            end = F.when(n + 1 < F.size(chosen), begin(n + 1)).otherwise(F.size(words) - least_words + 1)
+            return _let(F.struct(place(ranked).cast("int").alias("at"), begin(n).alias("first"), (end - 1).alias("last")), lambda r: F.struct(
+                _hash_of(words, r["at"], length).alias("mark"),
+                F.hash(_hash_of(words, r["first"], r["last"] - r["first"] + least_words), r["at"] - r["first"]).alias("region"),
+                r["first"].alias("first"), r["last"].alias("last")))
+
+        return F.transform(chosen, row)
+
+    def marks(words: Column) -> Column:
+        stretches = F.greatest(F.size(words) - (least_words - 1), F.lit(0))
+        least = _let(ranks(words), lambda x: _least_in_windows(x, width))
+        return _let(F.array_distinct(F.slice(least, F.lit(1), stretches)), lambda chosen: rows(words, chosen))
+
+    return docs.where("content is not null").select("doc", "version", F.inline(_let(_words("content"), marks)))
 
 
 def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
     """A row with a hash in two parts, ``mark`` and ``region``, for each stretch of the ``spans`` of documents.
 
-    ``later`` tells those that repeat another one of the same part of the input, so that of a very
-    frequent stretch only the first of each part still has to be compared.
+    ``part`` deals the documents with a frequent stretch out, and is null for others.
     """
 
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words in _together(batches):
-            spans = part.column("spans")
-            row = np.repeat(np.arange(len(part)), spans.value_lengths().to_numpy())
-            first, last = (spans.flatten().field(n).to_numpy().astype(np.int64) for n in range(2))
-            count = last - first + 1
-            row, at = np.repeat(row, count), np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-            begin = words.bounds[row] + at
-            mark, region = words.runs(begin, begin + least_words), words.runs(begin, begin + least_words // 2).astype(np.uint32)
-
-            doc = pc.rank(part.column("doc"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)[row]
-            version = part.column("version").to_numpy()[row]
-            order = np.lexsort((version, at, doc, region, mark))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(mark[order]) != 0) | (np.diff(region[order]) != 0)
-            source = np.empty_like(order)
-            source[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-            near = (doc == doc[source]) & (version == version[source]) & (at < at[source] + least_words)
-            yield _rows(part, row, mark=mark.view(np.int64), region=region.view(np.int32), first=at.astype(np.int32), later=~near)
-
-    texts = docs.withColumn("content", F.col("content").cast("binary"))
-    return texts.mapInArrow(look_up, f"{_place_types(docs)}, mark long, region int, first int, later boolean")
+    def rows(words: Column) -> Column:
+        return F.flatten(F.transform("spans", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda at: F.struct(
+            _hash_of(words, at, least_words).alias("mark"), F.hash(F.slice(words, at + 1, F.lit(least_words))).alias("region"),
+            at.alias("first"), F.when(s["parts"] > 1, F.pmod(F.hash("doc", "version"), s["parts"])).alias("part")))))
+
+    return docs.select("doc", "version", F.inline(_let(_words("content"), rows)))
 
 
 def _state(least_words: int) -> Column:
@@ -157,6 +116,13 @@ def _state(least_words: int) -> Column:
     return F.when(F.col("source").isNull() | (same & (ahead == 0)), "first").when(same & (ahead < least_words), "overlaps").otherwise("repeats")
 
 
+def _repeats_in(stretches: DataFrame, least_words: int, *keys: str) -> DataFrame:
+    """``stretches`` with their ``state`` among those of equal ``keys``."""
+    earlier = Window.partitionBy(*keys).orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = ("doc", "version", "first", "mark", "region", "part")
+    return stretches.withColumn("source", F.first(F.struct(*PLACE)).over(earlier)).select(*columns, _state(least_words).alias("state"))
+
+
 def _repeated_regions(docs: DataFrame, least_words: int) -> DataFrame:
     """The fingerprints that occur more than once, with ``state`` and whether their regions are ``varied``.
 
@@ -164,8 +130,9 @@ def _repeated_regions(docs: DataFrame, least_words: int) -> DataFrame:
     can split a frequent one when it joins them.
     """
     marks = stored(fingerprints(docs, least_words), "fingerprints")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("n"), (F.min("region") != F.max("region")).alias("varied")).where("n > 1").drop("n")
-    found = marks.join(stored(shared, "shared-fingerprints"), "mark")
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n"), (F.min("region") != F.max("region")).alias("varied")).where("n > 1")
+    shared = shared.select("mark", "varied", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    found = stored(marks.join(stored(shared, "shared-fingerprints"), "mark"), "repeated-fingerprints")
     sources = found.groupBy("mark", "region").agg(F.min(F.struct(*PLACE)).alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
     return stored(found.join(stored(sources, "sources"), ["mark", "region"], "left").withColumn("state", _state(least_words)).drop("source"), "regions")
 
@@ -189,11 +156,12 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     # Whole regions that repeat an earlier one are settled. The first of each may still hold stretches
     # that stand earlier in other surroundings.
     unsettled = regions.where("varied and state != 'repeats'")
-    asked = stored(unsettled.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
-    settled = F.when(F.col("later"), F.struct("doc", "first"))
-    earlier = Window.partitionBy("mark", "region", settled).orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    single = _stretches(_joined(docs, asked, "inner"), least_words).withColumn("source", F.first(F.struct(*PLACE)).over(earlier))
-    single = single.where(F.col("later") | (_state(least_words) == "repeats"))
+    asked = stored(unsettled.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last", "parts")).alias("spans")), "spans")
+    single = _repeats_in(_stretches(_joined(docs, asked, "inner"), least_words), least_words, "mark", "region", "part")
+    # what is not a repeat in its own part may still be one of another part
+    single = stored(single.where("part is not null or state = 'repeats'"), "stretches")
+    across = _repeats_in(single.where("state != 'repeats'"), least_words, "mark", "region")
+    single = single.where("state = 'repeats'").union(across.where("state = 'repeats'"))
 
     # stretches that overlap or touch are one passage
     columns = ["doc", "version", "first", "last"]

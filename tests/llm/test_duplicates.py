@@ -136,9 +136,13 @@ def left_by_brute_force(texts: list[str], least: int) -> list[list[str]]:
     return left
 
 
-@pytest.mark.parametrize("least", [7, 50])
-def test_passages_inside_lines_equal_brute_force(spark, least):
-    """Passages begin and end mid-line, are just long enough, and share a part with an unrelated text."""
+@pytest.mark.parametrize(("least", "part_rows"), [(7, 1000), (50, 1000), (7, 2)])
+def test_passages_inside_lines_equal_brute_force(spark, monkeypatch, least, part_rows):
+    """Passages begin and end mid-line, are just long enough, and share a part with an unrelated text.
+
+    With parts of two rows, nearly every repeated stretch counts as a frequent one.
+    """
+    monkeypatch.setattr(line_dedup, "PART_ROWS", part_rows)
     rng = random.Random(least)
     own = lambda: words(rng, rng.randint(0, 30))
     shared = [words(rng, least + n % 3) for n in range(20)]
