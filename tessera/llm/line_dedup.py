@@ -38,12 +38,30 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _words(text: str) -> Column:
-    return F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), f"[{_SPACE}]+")
+def _run_words(least_words: int) -> int:
+    """The words that are hashed together; longer runs are hashed from these hashes."""
+    return min(4, _mark_words(least_words))
 
 
-def _hash_of(words: Column, first: Column, count: Column | int) -> Column:
-    return F.xxhash64(F.slice(words, first + 1, F.lit(count)))
+def _with_runs(text: str, least_words: int, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the hashes of the next few words from every word of ``text`` on."""
+    size = _run_words(least_words)
+    words = F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), f"[{_SPACE}]+")
+    return _let(_let(words, lambda words: F.transform(
+        words, lambda word, at: F.xxhash64(word, *[F.get(words, at + n) for n in range(1, size)]))), use)
+
+
+def _covering(runs: Column, size: int, first: Column, last: Column, most: int) -> list[Column]:
+    """Those of ``runs``, hashes of ``size`` words, that together cover the words from ``first`` on, up to the run at ``last``.
+
+    These are ``most`` words at most.
+    """
+    return [F.get(runs, F.least(first + at, last)) for at in range(0, most, size)]
+
+
+def _mark_words(least_words: int) -> int:
+    """The words of a fingerprint."""
+    return least_words // 8 + 2
 
 
 def _least_in_windows(x: Column, width: int, done: int = 1) -> Column:
@@ -61,15 +79,11 @@ def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     A row per fingerprint: ``mark``, its hash, ``first`` and ``last``, the words at which its stretches begin, and
     ``region``, a hash of all words of these stretches. Every stretch has exactly one.
     """
-    length = (least_words + 3) // 4
+    length, size = _mark_words(least_words), _run_words(least_words)
     width = least_words - length + 1
     place = lambda ranked: ranked.bitwiseAND(F.lit(0xFFFFFFFF))
 
-    def ranks(words: Column) -> Column:
-        """A hash of two words above their place: the first of equal ones is the smallest."""
-        return F.transform(words, lambda word, at: F.shiftleft(F.xxhash64(word, F.get(words, at + 1)), 32) + at)
-
-    def rows(words: Column, chosen: Column) -> Column:
+    def rows(runs: Column, chosen: Column) -> Column:
         """``chosen`` has the smallest rank of each window once, in order."""
 
         def begin(n: Column) -> Column:
@@ -78,20 +92,25 @@ def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
             return F.when(n == 0, F.lit(0)).when(own < before, place(own) - (width - 1)).otherwise(place(before) + 1).cast("int")
 
         def row(ranked: Column, n: Column) -> Column:
-            end = F.when(n + 1 < F.size(chosen), begin(n + 1)).otherwise(F.size(words) - least_words + 1)
-            return _let(F.struct(place(ranked).cast("int").alias("at"), begin(n).alias("first"), (end - 1).alias("last")), lambda r: F.struct(
-                _hash_of(words, r["at"], length).alias("mark"),
-                F.hash(_hash_of(words, r["first"], r["last"] - r["first"] + least_words), r["at"] - r["first"]).alias("region"),
+            end = F.when(n + 1 < F.size(chosen), begin(n + 1)).otherwise(F.size(runs) - least_words + 1)
+            known = F.struct(place(ranked).cast("int").alias("at"), begin(n).alias("first"), (end - 1).alias("last"),
+                             (end - 1 + least_words - size).alias("last_run"))
+            return _let(known, lambda r: F.struct(
+                F.xxhash64(*_covering(runs, size, r["at"], r["at"] + (length - size), length)).alias("mark"),
+                F.hash(r["at"] - r["first"], r["last"] - r["first"], *_covering(
+                    runs, size, r["first"], r["last_run"], least_words + width - 1)).alias("region"),
                 r["first"].alias("first"), r["last"].alias("last")))
 
         return F.transform(chosen, row)
 
-    def marks(words: Column) -> Column:
-        stretches = F.greatest(F.size(words) - (least_words - 1), F.lit(0))
-        least = _let(ranks(words), lambda x: _least_in_windows(x, width))
-        return _let(F.array_distinct(F.slice(least, F.lit(1), stretches)), lambda chosen: rows(words, chosen))
+    def marks(runs: Column) -> Column:
+        stretches = F.greatest(F.size(runs) - (least_words - 1), F.lit(0))
+        # a hash above its place: the first of equal ones is the smallest
+        ranks = F.transform(runs, lambda x, at: F.shiftleft(x, 32) + at)
+        least = _let(ranks, lambda x: _least_in_windows(x, width))
+        return _let(F.array_distinct(F.slice(least, F.lit(1), stretches)), lambda chosen: rows(runs, chosen))
 
-    return docs.where("content is not null").select("doc", "version", F.inline(_let(_words("content"), marks)))
+    return docs.where("content is not null").select("doc", "version", F.inline(_with_runs("content", least_words, marks)))
 
 
 def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
@@ -100,12 +119,17 @@ def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
     ``part`` deals the documents with a frequent stretch out, and is null for others.
     """
 
-    def rows(words: Column) -> Column:
-        return F.flatten(F.transform("spans", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda at: F.struct(
-            _hash_of(words, at, least_words).alias("mark"), F.hash(F.slice(words, at + 1, F.lit(least_words))).alias("region"),
-            at.alias("first"), F.when(s["parts"] > 1, F.pmod(F.hash("doc", "version"), s["parts"])).alias("part")))))
+    size = _run_words(least_words)
+
+    def rows(runs: Column) -> Column:
+        def row(at: Column, parts: Column) -> Column:
+            hashes = _covering(runs, size, at, at + (least_words - size), least_words)
+            return F.struct(F.xxhash64(*hashes).alias("mark"), F.hash(*hashes).alias("region"), at.alias("first"),
+                            F.when(parts > 1, F.pmod(F.hash("doc", "version"), parts)).alias("part"))
+
+        return F.flatten(F.transform("spans", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda at: row(at, s["parts"]))))
 
-    return docs.select("doc", "version", F.inline(_let(_words("content"), rows)))
+    return docs.select("doc", "version", F.inline(_with_runs("content", least_words, rows)))
 
 
 def _state(least_words: int) -> Column:
