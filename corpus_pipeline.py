@@ -43,7 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of all documents in sequences of equal length, in the order ``docs`` was written."""
+    """The token ids of all documents in sequences of equal length.
+
+    Each source's documents stay in the order ``docs`` was written, and the sources take turns as their shares change along it.
+    """
     return packed_texts(docs.withColumn("order", written_order()), order="order")
 
 

@@ -7,13 +7,15 @@ document follows from the tokens queued before it, and every task can compute it
 credits carry over from sequence to sequence and from partition to partition. The documents in
 order of their rounds are then cut at the ends of the sequences, so only the last one is padded.
 
-Documents that come in a training order keep it: at any point of the order, a source's credit is
-what the order has given it up to there, so every document is sent at its own place.
+Documents that come in a training order queue up in it, and the order also sets the credits: it is
+cut into stretches of one or more rounds, and in each of these a source is credited with an equal part
+of the tokens that it has in the stretch. So sources come and go as the order has it, and evenly.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 from array import array
 from collections.abc import Iterable, Mapping
@@ -24,7 +26,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -33,6 +35,8 @@ from tessera.llm.token_counts import _byte_letters
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
+#: The shares of the sources are taken from a training order in so many stretches at most, a sequence long at least.
+STRETCHES = 1024
 #: A worker forgets the words it has seen when it knows so many.
 MOST_WORDS = 500_000
 #: Python, but not the tokenizers library, takes these for white space.
@@ -131,10 +135,14 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "te
     )
 
 
+def _queue() -> Column:
+    """The queue of a document's source; null has its own."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue")
+
+
 def _in_turns(documents: DataFrame, tokens: int, proportions: Mapping[str | None, float] | None) -> DataFrame:
     """(row, n_tokens, position) with the sources in their proportions along the positions."""
-    queued = documents.select("row", "doc_id", "n_tokens", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("queue"),
-                              block_of("doc_id").alias("block"))
+    queued = documents.select("row", "doc_id", "n_tokens", _queue(), block_of("doc_id").alias("block"))
     weight = F.col("size").cast("double")
     if proportions:
         named = [F.lit(x) for name, part in proportions.items() for x in ("" if name is None else f"={name}", float(part))]
@@ -151,10 +159,23 @@ def _in_turns(documents: DataFrame, tokens: int, proportions: Mapping[str | None
     return running_total(turns.withColumn("part", part), "n_tokens", "part", ["round", "queue", "ahead"], name="position")
 
 
-def _in_order(documents: DataFrame, order: str) -> DataFrame:
-    """(row, n_tokens, position) with the documents in the order of a column."""
-    ranges = documents.select("row", "n_tokens", F.col(order).alias("at")).repartitionByRange("at")
-    return running_total(stored(ranges.withColumn("part", F.spark_partition_id()), "order"), "n_tokens", "part", ["at", "row"], name="position")
+def _in_ordered_turns(documents: DataFrame, tokens: int, order: str) -> DataFrame:
+    """(row, n_tokens, position) with queues in the order of a column, and credits that follow the sources along it."""
+    ranges = documents.select("row", "n_tokens", _queue(), F.col(order).alias("at")).repartitionByRange("at")
+    ranges = stored(ranges.withColumn("part", F.spark_partition_id()), "order")
+    listed = stored(running_total(ranges, "n_tokens", "part", ["at", "row"], name="begin").drop("part", "at"), "listed")
+    rounds = max(1, math.ceil((listed.agg(F.sum("n_tokens")).first()[0] or 0) / (tokens * STRETCHES)))
+
+    size, end = F.lit(rounds * tokens), F.col("begin") + F.col("n_tokens")
+    last = F.floor((end - 1) / size)
+    # a document that goes on in the next stretch brings its source credit in both, and is sent in the later one
+    parts = listed.withColumn("stretch", F.explode(F.sequence(F.floor(F.col("begin") / size), last))).withColumn(
+        "part", F.least(end, (F.col("stretch") + 1) * size) - F.greatest("begin", F.col("stretch") * size))
+    own = Window.partitionBy("stretch", "queue")
+    needed = F.sum("part").over(own.orderBy("begin", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    turns = parts.withColumns({"needed": needed, "credit": F.sum("part").over(own)}).where(F.col("stretch") == last).select(
+        "row", "n_tokens", "queue", "begin", "stretch", F.expr(f"(needed * {rounds} + credit - 1) div credit").alias("round"))
+    return running_total(stored(turns, "rounds"), "n_tokens", "stretch", ["round", "queue", "begin", "row"], name="position")
 
 
 def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | None = None,
@@ -163,7 +184,8 @@ def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | Non
 
     A row per piece: ``doc_id``, ``source``, ``start`` (the document's tokens before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and its ``ids``.
-    Every token is in exactly one piece. Documents follow each other by the column ``order``.
+    Every token is in exactly one piece. Each source's documents follow each other by the column
+    ``order``, and the sources take turns with the shares that they have along it.
     Without one, each source fills its part of every sequence, and its documents queue up in a random
     order that is the same in every run; null is a source of its own. ``proportions`` are the parts
     by source, in any unit; a source it does not name gets the smallest of them. The others go on
@@ -172,7 +194,7 @@ def packed(documents: DataFrame, tokens: int = SEQUENCE_TOKENS, order: str | Non
     """
     columns = ["doc_id", "source", "ids", "n_tokens", *([order] if order else [])]
     documents = stored(documents.select(*columns, F.monotonically_increasing_id().alias("row")), "tokens")
-    placed = _in_order(documents, order) if order else _in_turns(documents, tokens, proportions)
+    placed = _in_ordered_turns(documents, tokens, order) if order else _in_turns(documents, tokens, proportions)
 
     size, begin = F.lit(tokens), F.col("position")
     last = F.floor((begin + F.col("n_tokens") - 1) / size)

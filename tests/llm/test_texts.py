@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,33 @@ def test_packing_keeps_the_training_order(spark, vocabularies, tmp_path):
     assert [(p.doc_id, p.source) for p in pieces] == [(n, source) for _, n, source, _ in rows]
 
 
+@pytest.mark.parametrize("stretches", [3, 1000])
+def test_sources_take_turns_along_the_training_order(spark, monkeypatch, stretches):
+    """The same as crediting the sources and emptying their queues round by round."""
+    monkeypatch.setattr(packing, "STRETCHES", stretches)
+    rng, size = random.Random(7), 500
+    rows = [(n, rng.choice(["early", None, "b"] if n < 300 else ["late", "late", "b"]), rng.choice([1, 20, 70, 150])) for n in range(600)]
+    rows[200] = (200, "b", 9000)
+    table = spark.createDataFrame([(n, source, bytes(2 * k), k, n) for n, source, k in rows], "doc_id long, source string, ids binary, n_tokens long, at long")
+    pieces = packing.packed(table.repartition(5), tokens=size, order="at").where("start = 0").orderBy("sequence_id", "offset").collect()
+
+    tokens = [source for _, source, k in rows for _ in range(k)]
+    rounds = -(-len(tokens) // (size * stretches))
+    queues, credit, sent = defaultdict(deque), Counter(), []
+    for n, source, k in rows:
+        queues[source].append((n, k))
+    for at in range(0, len(tokens), rounds * size):
+        shares = Counter(tokens[at: at + rounds * size])
+        for _ in range(rounds):
+            for source in sorted(queues, key=lambda name: name or ""):
+                credit[source] += Fraction(shares[source], rounds)
+                while queues[source] and queues[source][0][1] <= credit[source]:
+                    n, k = queues[source].popleft()
+                    credit[source] -= k
+                    sent.append(n)
+    assert [p.doc_id for p in pieces] == sent and len(sent) == 600
+
+
 def test_pipeline_ends_in_token_ids(spark, vocabularies, tmp_path):
     from tokenizers import Tokenizer
 
