@@ -54,11 +54,21 @@ def are_similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(a) + len(b) - common)
 
 
+def _small(counts: np.ndarray) -> np.ndarray:
+    """The same numbers, none below 0, in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
+def _slice_of(counts: bytes) -> np.ndarray:
+    """A slice of the counters from its bytes; their number tells how many each counter has."""
+    return np.frombuffer(counts, f"u{len(counts) * _SLICES // _COUNTERS}")
+
+
 def hashed_counts(rows: DataFrame, hashes) -> np.ndarray:
     """How many of the 64-bit hashes fall on each of a fixed number of counters.
 
     ``hashes`` makes them from a pandas frame of ``rows``. Every task adds up its own; the sums
-    have the same size however many rows there are.
+    have the same size however many rows there are. Counters travel in as few bytes as they need.
     """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
@@ -66,21 +76,19 @@ def hashed_counts(rows: DataFrame, hashes) -> np.ndarray:
         for batch in batches:
             for found in hashes(batch):
                 total += np.bincount(found >> np.uint64(44), minlength=_COUNTERS)
-        yield pd.DataFrame({"slice": range(_SLICES), "counts": [x.tobytes() for x in total.reshape(_SLICES, -1)]})
+        yield pd.DataFrame({"slice": range(_SLICES), "counts": [_small(x).tobytes() for x in total.reshape(_SLICES, -1)]})
 
     def add(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for n, counts in zip(batch["slice"], batch["counts"], strict=True):
-                sums[n] = sums.get(n, 0) + np.frombuffer(counts, np.int64)
-        yield pd.DataFrame({"slice": list(sums), "counts": [x.tobytes() for x in sums.values()]})
+                sums[n] = sums.get(n, 0) + _slice_of(counts).astype(np.int64)
+        yield pd.DataFrame({"slice": list(sums), "counts": [_small(x).tobytes() for x in sums.values()]})
 
     schema = "slice int, counts binary"
     parts = rows.mapInPandas(count, schema).repartition(_SLICES, "slice").mapInPandas(add, schema).collect()
-    total = np.zeros((_SLICES, _COUNTERS // _SLICES), np.int64)
-    for n, counts in parts:
-        total[n] = np.frombuffer(counts, np.int64)
-    return total.reshape(-1)
+    slices = {n: _slice_of(counts) for n, counts in parts}
+    return np.concatenate([slices.get(n, np.zeros(_COUNTERS // _SLICES, np.uint8)) for n in range(_SLICES)])
 
 
 def _texts_in_parts(texts: pd.Series, size: int = 200) -> Iterable[np.ndarray]:
@@ -94,9 +102,8 @@ def signatures(texts: DataFrame, frequency: np.ndarray) -> DataFrame:
     A task gives the n-grams of a set once, however many copies it sees. ``place`` says how common
     the n-grams of the set are, then its size.
     """
-    common_by_counter = np.log2(frequency + 1)
-
     def sign(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        common_by_counter = np.log2(frequency.astype(np.int64) + 1)
         seen: set[int] = set()
         for batch in batches:
             rows = []
@@ -206,14 +213,13 @@ def _recent_shingles(text: str) -> np.ndarray:
     return shingles(text)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose texts are similar.
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose texts, those of ``doc_a`` and ``doc_b``, are similar.
 
     Texts are shuffled once for both sides, and only those that a pair may need: many others fall
     through a filter over hashed ids that has the same size for any number of pairs.
     """
-    doc = lambda side: sets.select(F.col("set").alias(side), F.col("doc").alias(f"doc_{side}"))
-    pairs = stored(pairs.join(doc("a"), "a").join(doc("b"), "b"), "pairs")
+    pairs = stored(pairs, "pairs")
     docs = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
     present = hashed_counts(docs.select(F.xxhash64("doc").alias("h")), lambda rows: [rows["h"].to_numpy().view(np.uint64)]) > 0
 
@@ -259,10 +265,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     near = shared.where(_may_link(size("place"), size("centre_place"), F.col("rest"), F.col("centre_rest"))).select(
         F.col("centre_set").alias("a"), F.col("set").alias("b")).distinct()
-    sketch = lambda side: sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    of = lambda side, *columns: sets.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
-    near = near.join(sketch("a"), "a").join(sketch("b"), "b").where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
-    links = stored(verified(near.select("a", "b"), sets, texts), "links")
+    near = near.join(of("a", "doc", "n", "sketch"), "a").join(of("b", "doc", "n", "sketch"), "b").where((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
+    links = stored(verified(near.select("a", "b", "doc_a", "doc_b"), texts), "links")
     groups = connected(links)
 
     more = shared.where("not alone")
@@ -277,7 +283,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("gram", "pair.low", "pair.high", "block", "set", "root", "rest", "n", "sketch")
     )
     apart = blocked.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInPandas(_block_pairs, "a long, b long").distinct()
-    all_links = stored(links.union(verified(apart, sets, texts)), "links")
+    all_links = stored(links.union(verified(apart.join(of("a", "doc"), "a").join(of("b", "doc"), "b"), texts)), "links")
 
     rows = signed.select("doc", "n", "set").join(connected(all_links).withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc").alias("component_id"))

@@ -104,8 +104,12 @@ def unmerged_pieces(vocabulary: str) -> frozenset[str]:
     model = json.loads(vocabulary)["model"]
     ending, letters = model["end_of_word_suffix"], _byte_letters()
     whole = [(bytes(letters[c] for c in token.removesuffix(ending)).decode(errors="ignore"), n) for token, n in model["vocab"].items() if token.endswith(ending)]
-    found = Tokenizer.from_str(vocabulary).encode_batch_fast([piece for piece, _ in whole], add_special_tokens=False)
-    return frozenset(piece for (piece, n), x in zip(whole, found, strict=True) if x.ids != [n])
+    library, unmerged = Tokenizer.from_str(vocabulary), set()
+    for at in range(0, len(whole), 1000):  # what the library returns is large
+        part = whole[at: at + 1000]
+        found = library.encode_batch_fast([piece for piece, _ in part], add_special_tokens=False)
+        unmerged.update(piece for (piece, n), x in zip(part, found, strict=True) if x.ids != [n])
+    return frozenset(unmerged)
 
 
 @lru_cache(maxsize=2)

@@ -70,6 +70,15 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {group for _, group in groups_by_brute_force(rows).values()}
 
 
+def test_counters_take_few_bytes_and_lose_no_count(spark):
+    """Many rows on one counter, few on others, and none in most slices."""
+    hashes = [5 << 44] * 70_000 + [6 << 44] * 3 + [(1 << 63) + 1] * 300
+    rows = spark.createDataFrame([(h - (1 << 64) if h >> 63 else h,) for h in hashes], "h long").repartition(3)
+    counts = ngram_join.hashed_counts(rows, lambda batch: [batch["h"].to_numpy().view("u8")])
+    assert {int(n): int(counts[n]) for n in counts.nonzero()[0]} == {5: 70_000, 6: 3, 1 << 19: 300}
+    assert len(counts) == 1 << 20 and counts.itemsize == 4
+
+
 def test_components_of_a_chain_and_a_star(spark):
     numbers = random.Random(4).sample(range(10**9), 300)
     links = [(numbers[i], numbers[i + 1]) for i in range(150)] + [(numbers[200], numbers[i]) for i in range(201, 300)]
