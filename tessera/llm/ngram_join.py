@@ -283,9 +283,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("gram", "pair.low", "pair.high", "block", "set", "root", "rest", "n", "sketch")
     )
     apart = blocked.repartition("gram", "low", "high").sortWithinPartitions("gram", "low", "high").mapInPandas(_block_pairs, "a long, b long").distinct()
-    all_links = stored(links.union(verified(apart.join(of("a", "doc"), "a").join(of("b", "doc"), "b"), texts)), "links")
+    # links found now are followed between the groups known so far, not from the start again
+    to_root = lambda pairs, side: pairs.join(groups, F.col(side) == F.col("node"), "left").withColumn(side, F.coalesce("root", side)).drop("node", "root")
+    merged = connected(to_root(to_root(verified(apart.join(of("a", "doc"), "a").join(of("b", "doc"), "b"), texts), "a"), "b"))
+    moved = merged.select(F.col("node").alias("root"), F.col("root").alias("moved"))
+    groups = groups.join(moved, "root", "left").select("node", F.coalesce("moved", "root").alias("root")).union(merged).distinct()
 
-    rows = signed.select("doc", "n", "set").join(connected(all_links).withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    rows = signed.select("doc", "n", "set").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = rows.where("root is not null").groupBy("root").agg(F.min("doc").alias("component_id"))
     return rows.join(least, "root", "left").select(
         F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))

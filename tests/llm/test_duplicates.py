@@ -63,6 +63,22 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, seed, block):
     assert len(found) == len(rows)
 
 
+def test_links_are_followed_only_once(spark, monkeypatch):
+    """The links found last join groups that are known by then; earlier ones are not followed again."""
+    followed = []
+
+    def recorded(links):
+        followed.append({tuple(sorted(r)) for r in links.where("a != b").collect()})
+        return connected(links)
+
+    monkeypatch.setattr(ngram_join, "connected", recorded)
+    rows = near_copies(2)
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows)
+    first, last = followed
+    assert first and not first & last
+
+
 def test_one_of_each_group_stays_with_its_columns(spark):
     rows = near_copies(3)
     kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, DOCS))
